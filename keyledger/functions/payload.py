@@ -13,10 +13,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyledger.functions import javaser
 
-PAYLOAD_STRUCT = "status string, id string, name string"
+PAYLOAD_STRUCT = T.StructType([T.StructField(n, T.StringType()) for n in ("status", "id", "name")])
 
 # Lead bytes of 4-byte UTF-8 sequences; modified UTF-8 never contains them.
 _FOUR_BYTE_LEADS = [b"\xf0", b"\xf1", b"\xf2", b"\xf3", b"\xf4"]
@@ -167,7 +168,7 @@ def decode_payload(df: DataFrame, value: str = "value", class_name: str = "",
     return df.select(*kept, F.inline(F.array(decoded)))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def _modified_utf8(texts: pd.Series) -> pd.Series:
     """Modified UTF-8 bytes of the few strings that need them; null stays null."""
     return texts.map(lambda t: None if t is None else javaser.encode_modified_utf8(t))
