@@ -5,11 +5,14 @@ That layout is parsed here with built-in expressions (``substring``, ``hex``/``c
 ``is_valid_utf8``), so it runs inside whole-stage codegen. Only payloads the JVM expression cannot settle
 exactly -- another layout, dirty bytes, or text that needs modified UTF-8 (U+0000, characters above
 U+FFFF) -- are sent to a pandas UDF, and only their bytes are: every other row passes a null, which costs
-nothing in the Arrow batch.
+almost nothing in the Arrow batch. The UDF runs directly after the scan, before the parse, so the rows it
+buffers are narrow.
 """
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +22,10 @@ from keyledger.functions import javaser
 
 PAYLOAD_STRUCT = T.StructType([T.StructField(n, T.StringType()) for n in ("status", "id", "name")])
 
-# Lead bytes of 4-byte UTF-8 sequences; modified UTF-8 never contains them.
-_FOUR_BYTE_LEADS = [b"\xf0", b"\xf1", b"\xf2", b"\xf3", b"\xf4"]
+# Bytes where modified UTF-8 (as Java reads it) and UTF-8 can disagree: C0 and C1 start overlong 2-byte
+# forms (C0 80 is U+0000), E0 may start an overlong 3-byte form, ED starts surrogates, F0 to F4 start
+# 4-byte sequences, which modified UTF-8 rejects.
+_SPECIAL_BYTES = [b"\xc0", b"\xc1", b"\xe0", b"\xed", b"\xf0", b"\xf1", b"\xf2", b"\xf3", b"\xf4"]
 # Regex that finds text modified UTF-8 writes differently from UTF-8: U+0000 and supplementary characters.
 _NEEDS_MODIFIED_UTF8 = "[\\x{0}\\x{10000}-\\x{10FFFF}]"
 
@@ -35,12 +40,9 @@ def _unsigned(chunk: Column) -> Column:
 
 
 def _plain_text(data: Column) -> Column:
-    """Text of a field when its bytes read the same as UTF-8 and modified UTF-8, else null."""
+    """Text of a field without special bytes (``_SPECIAL_BYTES``), or null when the bytes are not UTF-8."""
     as_text = data.cast("string")
-    four_byte = F.lit(False)
-    for lead in _FOUR_BYTE_LEADS:
-        four_byte = four_byte | F.contains(data, _binary(lead))
-    return F.when(F.is_valid_utf8(as_text) & ~four_byte, as_text)
+    return F.when(F.is_valid_utf8(as_text), as_text)
 
 
 def _field(value: Column, tag_pos: Column):
@@ -57,25 +59,16 @@ def _field(value: Column, tag_pos: Column):
     return tag, header, length
 
 
-@F.pandas_udf(PAYLOAD_STRUCT)
-def _decode_rest(values: pd.Series, class_name: pd.Series, uid: pd.Series) -> pd.DataFrame:
-    """Exact decode of the payloads the JVM expression left open; null input gives null output."""
-    status, ids, names = [], [], []
-    uid_value = None
-    if len(uid) and uid.iloc[0] is not None and not pd.isna(uid.iloc[0]):
-        uid_value = int(str(uid.iloc[0]), 16)
-    cls = class_name.iloc[0] if len(class_name) else None
-    for value in values:
-        if value is None:
-            status.append(None)
-            ids.append(None)
-            names.append(None)
-            continue
-        s, i, n = javaser.decode_user(value, cls, uid_value)
-        status.append(s)
-        ids.append(i)
-        names.append(n)
-    return pd.DataFrame({"status": status, "id": ids, "name": names})
+@functools.lru_cache(maxsize=None)
+def _rest_decoder(class_name: str, uid: int | None):
+    """Pandas UDF that decodes exactly the payloads the JVM expression left open; null gives null."""
+
+    @F.pandas_udf(PAYLOAD_STRUCT)
+    def decode_rest(values: pd.Series) -> pd.DataFrame:
+        out = [(None, None, None) if v is None else javaser.decode_user(v, class_name, uid) for v in values]
+        return pd.DataFrame(out, columns=["status", "id", "name"], dtype=object)
+
+    return decode_rest
 
 
 def decode_payload(df: DataFrame, value: str = "value", class_name: str = "",
@@ -85,10 +78,14 @@ def decode_payload(df: DataFrame, value: str = "value", class_name: str = "",
     ``status`` is ``ok``, ``null_payload`` (SQL null, or a serialized null), ``empty`` (zero bytes),
     ``wrong_class`` (one complete object of another class) or ``malformed`` (not exactly one complete
     object). ``uid`` is checked only when given. id and name are null unless the status is ``ok``.
-
-    The parse is staged over a few projections so that each offset is computed once; Catalyst keeps the
-    stages apart because their expressions are reused and not cheap. Only the three output columns are
-    added to ``df``.
+    Only the three output columns are added to ``df``.
+
+    Plan shape: a cheap check first picks the payloads the JVM parse cannot settle exactly -- another
+    header, an unusual field tag, or a byte after the header where modified UTF-8 and UTF-8 may differ
+    (C0, C1, E0, ED, F0-F4) -- and only those go through the Python decoder, right after the scan. The
+    full parse of everything else then runs in one codegen stage. Any such payload the parse rejects is
+    malformed. The parse is staged over projections so each offset is computed once; Catalyst keeps the
+    stages apart because their expressions are reused and not cheap.
     """
     v = F.col(value)
     header = javaser.class_header(class_name, uid or 0)
@@ -102,69 +99,71 @@ def decode_payload(df: DataFrame, value: str = "value", class_name: str = "",
     t = "__payload_"
     id_pos = len(header) + 1
 
-    # stage 1: size, header check and the id field's tag, header size and length
+    def c(name: str) -> Column:
+        return F.col(t + name)
+
+    # stage 1: size, header check, the id field's tag, header size and length, and the bytes to watch
     id_tag, id_header, id_len = _field(v, F.lit(id_pos))
+    body = F.substring(v, id_pos, F.length(v))
+    special = F.lit(False)
+    for byte in _SPECIAL_BYTES:
+        special = special | F.contains(body, _binary(byte))
     df = df.withColumns({
         t + "size": F.length(v).cast("bigint"),
         t + "header_ok": header_ok,
         t + "id_null": id_tag == _binary(b"\x70"),
         t + "id_header": id_header,
         t + "id_len": id_len,
+        t + "special": special,
     })
-    size = F.col(t + "size")
-    # stage 2: the id bytes and where the name field starts
-    name_pos = F.lit(id_pos) + F.col(t + "id_header") + F.col(t + "id_len")
-    df = df.withColumns({
-        t + "id_data": F.substring(v, F.lit(id_pos) + F.col(t + "id_header"),
-                                   F.when(F.col(t + "id_len") <= size, F.col(t + "id_len")).cast("int")),
-        t + "name_pos": F.when(name_pos <= size, name_pos).cast("int"),
-    })
-    # stage 3: the name field; it may be a back-reference (handle 0x7E0003) to the id string
-    name_at = F.col(t + "name_pos")
+    size = c("size")
+    # stage 2: where the name field starts, and its tag
+    name_pos = F.lit(id_pos) + c("id_header") + c("id_len")
+    df = df.withColumn(t + "name_pos", F.when(name_pos <= size, name_pos).cast("int"))
+    name_at = c("name_pos")
     name_tag, name_header, name_len_ = _field(v, name_at)
-    name_is_id = ((F.substring(v, name_at, 5) == _binary(b"\x71\x00\x7e\x00\x03"))
-                  & ~F.col(t + "id_null"))
+    # the name may be a back-reference (handle 0x7E0003) to the id string
+    name_is_id = ((F.substring(v, name_at, 5) == _binary(b"\x71\x00\x7e\x00\x03")) & ~c("id_null"))
     df = df.withColumns({
         t + "name_is_id": F.coalesce(name_is_id, F.lit(False)),
         t + "name_null": name_tag == _binary(b"\x70"),
         t + "name_header": F.when(name_is_id, F.lit(5)).otherwise(name_header),
         t + "name_len": F.when(name_is_id, F.lit(0).cast("bigint")).otherwise(name_len_),
-        t + "id_text": _plain_text(F.col(t + "id_data")),
-    })
-    name_len_ = F.col(t + "name_len")
-    end = name_at + F.col(t + "name_header") + name_len_
-    structure_ok = (F.col(t + "header_ok") & F.col(t + "id_header").isNotNull()
-                    & F.col(t + "name_header").isNotNull() & (size == end - 1))
-    # stage 4: the name text and whether the JVM parse settles the payload
-    df = df.withColumns({
-        t + "name_text": F.when(F.col(t + "name_is_id"), F.col(t + "id_text")).otherwise(_plain_text(
-            F.substring(v, name_at + F.col(t + "name_header"),
-                        F.when(name_len_ <= size, name_len_).cast("int")))),
-        t + "structure_ok": F.coalesce(structure_ok, F.lit(False)),
     })
-    id_ok = F.col(t + "id_null") | F.col(t + "id_text").isNotNull()
-    name_ok = (F.col(t + "name_null") & ~F.col(t + "name_is_id")) | F.col(t + "name_text").isNotNull()
-    df = df.withColumn(t + "fast", F.col(t + "structure_ok") & F.coalesce(id_ok & name_ok, F.lit(False)))
-    fast = F.col(t + "fast")
-    # stage 5: exact decode of what is left, then the three output columns
+    simple = F.coalesce(c("header_ok") & c("id_header").isNotNull() & c("name_header").isNotNull()
+                        & ~c("special"), F.lit(False))
     null_payload = v.isNull() | (v == _binary(javaser.SERIALIZED_NULL))
     empty = size == 0
-    rest = _decode_rest(F.when(~null_payload & ~empty & ~fast, v),
-                        F.lit(class_name),
-                        F.lit(None).cast("string") if uid is None else F.lit("%016X" % uid))
-    df = df.withColumn(t + "rest", rest)
-    rest = F.col(t + "rest")
+    # stage 3: the exact decoder for what the JVM parse cannot settle
+    df = df.withColumn(t + "rest", _rest_decoder(class_name, uid)(F.when(~null_payload & ~empty & ~simple, v)))
+    # stage 4: the JVM parse of the simple payloads
+    name_len_ = c("name_len")
+    end = name_at + c("name_header") + name_len_
+    id_data = F.substring(v, F.lit(id_pos) + c("id_header"), F.when(c("id_len") <= size, c("id_len")).cast("int"))
+    name_data = F.substring(v, name_at + c("name_header"), F.when(name_len_ <= size, name_len_).cast("int"))
+    df = df.withColumns({
+        t + "id_text": _plain_text(id_data),
+        t + "name_text": _plain_text(name_data),
+        t + "exact": F.coalesce(size == end - 1, F.lit(False)),
+    })
+    id_ok = c("id_null") | c("id_text").isNotNull()
+    name_ok = c("name_null") | c("name_is_id") | c("name_text").isNotNull()
+    parsed = F.coalesce(c("exact") & id_ok & name_ok, F.lit(False))
+    rest = c("rest")
     status = (F.when(null_payload, F.lit(javaser.NULL_PAYLOAD))
               .when(empty, F.lit(javaser.EMPTY))
-              .when(fast, F.lit(javaser.OK))
-              .otherwise(rest["status"]))
-    id_out = F.when(fast, F.when(~F.col(t + "id_null"), F.col(t + "id_text"))).otherwise(rest["id"])
-    name_out = F.when(fast, F.when(~F.col(t + "name_null"), F.col(t + "name_text"))).otherwise(rest["name"])
+              .when(~simple, rest["status"])
+              .when(parsed, F.lit(javaser.OK))
+              .otherwise(F.lit(javaser.MALFORMED)))
+    fast = simple & parsed
+    id_out = F.when(fast, F.when(~c("id_null"), c("id_text"))).when(~simple, rest["id"])
+    name_out = (F.when(fast, F.when(c("name_is_id"), c("id_text")).when(~c("name_null"), c("name_text")))
+                .when(~simple, rest["name"]))
     # The outputs leave through a one-row generator. Catalyst pushes a filter through a projection by
     # inlining the projected expressions, which would copy the staged parse into the filter many times
     # over; a filter on generated columns stays above the generator, so the parse is computed once.
     decoded = F.struct(status.alias(prefix + "status"), id_out.alias(prefix + "id"), name_out.alias(prefix + "name"))
-    kept = [c for c in df.columns if not c.startswith(t) and c not in (prefix + "status", prefix + "id", prefix + "name")]
+    kept = [x for x in df.columns if not x.startswith(t) and x not in (prefix + "status", prefix + "id", prefix + "name")]
     return df.select(*kept, F.inline(F.array(decoded)))
 
 
