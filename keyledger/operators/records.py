@@ -60,6 +60,18 @@ def quarantine_records(raw: DataFrame, class_name: str, uid: int | None = None)
     return df.where(F.col("status") != "ok").select(*RAW_COLUMNS, "status")
 
 
+def status_by_partition(raw: DataFrame, class_name: str, uid: int | None = None) -> DataFrame:
+    """Per topic, partition and payload status: how many records, and the lowest and highest offset.
+
+    A report that locates corrupt stretches of a topic without moving any record: the aggregation is
+    partial per task, so each task sends a handful of rows to the shuffle.
+    """
+    df = with_status(raw, class_name, uid)
+    return (df.groupBy("topic", "partition", "status")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset")))
+
+
 def split_by_status(raw: DataFrame, class_name: str, uid: int | None = None) -> DataFrame:
     """One frame holding both outcomes, for a single partitioned write: ``table`` is ``records`` for
     decodable rows (typed columns) and ``quarantine`` for the rest (raw bytes and status)."""

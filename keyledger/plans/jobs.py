@@ -309,6 +309,11 @@ def ingest_user_archive(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select(*records.RECORD_COLUMNS)
 
 
+def payload_status_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload status counts per partition of topics user and user-eu, with the offsets they span."""
+    return records.status_by_partition(topic_log(spark, folder, [USER_TOPIC, EU_TOPIC]), USER_CLASS, USER_UID)
+
+
 def verify_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every row to publish; counts the rows that do not come back unchanged."""
     return records.verify_roundtrip(table(spark, folder, "publish_rows", schemas.PUBLISH_ROWS), USER_CLASS, USER_UID)

@@ -11,7 +11,7 @@ is deterministic: a replayed micro-batch gets the same positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions.payload import decode_payload
@@ -35,16 +35,22 @@ def end_offsets(existing: DataFrame, topic: str, max_partitions: int = MAX_PARTI
     return {int(r["partition"]): int(r["end"]) for r in rows}
 
 
+def end_before(ends: dict[int, int]) -> Column:
+    """The end offset a record's partition had before publishing (-1 for an empty partition)."""
+    base = F.lit(-1).cast("bigint")
+    if ends:
+        table = F.create_map(*[x for p, e in sorted(ends.items()) for x in (F.lit(p), F.lit(e).cast("bigint"))])
+        base = F.coalesce(table[F.col("partition")], base)
+    return base
+
+
 def assign_positions(encoded: DataFrame, topic: str, partitions: int, ends: dict[int, int],
                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Encoded rows (``row_no, key, value``) as records of ``topic`` with partition and offset; columns
     named in ``keep`` are carried along."""
     partition = F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))) \
         .otherwise(F.pmod(F.col("row_no"), F.lit(partitions))).cast("int")
-    base = F.lit(-1).cast("bigint")
-    if ends:
-        table = F.create_map(*[x for p, e in sorted(ends.items()) for x in (F.lit(p), F.lit(e).cast("bigint"))])
-        base = F.coalesce(table[F.col("partition")], base)
+    base = end_before(ends)
     return (encoded.withColumn("partition", partition)
             .select("row_no", F.lit(topic).alias("topic"), "partition",
                     (base + 1 + F.col("row_no")).alias("offset"),
@@ -59,14 +65,17 @@ def published_rows(rows: DataFrame, topic: str, partitions: int, ends: dict[int,
 
 
 def check_published(spark: SparkSession, rows: DataFrame, expected: DataFrame, topic_table: str,
-                    topic: str, class_name: str, uid: int, result_table: str) -> DataFrame:
+                    topic: str, class_name: str, uid: int, result_table: str, ends: dict[int, int]) -> DataFrame:
     """Read the records back from ``topic_table``, compare them with ``expected`` (the records to publish,
     with the source ``id`` and ``name``), and fail on any
     difference: a missing or repeated record, other bytes, or a payload that does not decode to the row.
 
-    The joined result is written to ``result_table`` once; the check and the returned frame both read it.
+    Only records past the ``ends`` the positions were assigned from are read back, so the check reads what
+    was appended, not the whole topic. The joined result is written to ``result_table`` once; the check and
+    the returned frame both read it.
     """
-    readback = (spark.read.schema(RAW).parquet(topic_table).where(F.col("topic") == topic)
+    readback = (spark.read.schema(RAW).parquet(topic_table)
+                .where((F.col("topic") == topic) & (F.col("offset") > end_before(ends)))
                 .select("partition", "offset", F.col("timestamp").alias("read_timestamp"),
                         F.col("key").alias("read_key"), F.col("value").alias("read_value"),
                         F.lit(True).alias("found")))
@@ -99,4 +108,4 @@ def publish(spark: SparkSession, rows: DataFrame, existing: DataFrame, topic_tab
     ends = end_offsets(existing, topic)
     expected = published_rows(rows, topic, partitions, ends, class_name, uid, keep=("id", "name"))
     write_topic_table(expected.select(*RAW_COLUMNS), topic_table)
-    return check_published(spark, rows, expected, topic_table, topic, class_name, uid, result_table)
+    return check_published(spark, rows, expected, topic_table, topic, class_name, uid, result_table, ends)

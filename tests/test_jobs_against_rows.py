@@ -151,3 +151,16 @@ def test_user_count_app_stops_on_bad_payload(spark, case):
     text = str(info.value)
     assert "unreadable payload at topic user" in text
     assert any("partition %d, offset %d:" % (p, o) in text for _, p, o in bad)
+
+
+def test_payload_status_by_partition(spark, data_dir):
+    folder = data_dir + "/odd"
+    want = {}
+    for r in brute.rows(folder, "topic_log"):
+        if r["topic"] in ("user", "user-eu"):
+            status = brute.javaser.decode_user(r["value"], brute.USER_CLASS, brute.USER_UID)[0]
+            n, lo, hi = want.get((r["topic"], r["partition"], status), (0, r["offset"], r["offset"]))
+            want[(r["topic"], r["partition"], status)] = (n + 1, min(lo, r["offset"]), max(hi, r["offset"]))
+    got = {(r["topic"], r["partition"], r["status"]): (r["records"], r["first_offset"], r["last_offset"])
+           for r in jobs.payload_status_by_partition(spark, folder).collect()}
+    assert got == want
