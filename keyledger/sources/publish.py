@@ -88,7 +88,7 @@ def check_published(spark: SparkSession, rows: DataFrame, expected: DataFrame, t
     (joined.select("row_no", "topic", "partition", "offset", F.col("read_timestamp").alias("timestamp"),
                    F.col("read_key").alias("key"), F.col("read_value").alias("value"),
                    mismatch.alias("mismatch"))
-     .write.mode("overwrite").parquet(result_table))
+     .write.parquet(result_table))
     result = spark.read.parquet(result_table)
     summary = result.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("mismatch"), 1)).alias("bad")).first()
     source_rows = rows.count()

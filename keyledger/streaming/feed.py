@@ -2,17 +2,22 @@
 
 Layout under the feed's root::
 
-    batch=<N>/        rows (key, count, batch_id) of micro-batch N: the new totals of keys that changed
-    compacted=<N>/    one row per key with its latest total through batch N (see ``compact``)
-    _checkpoint/      the streaming checkpoint that wrote the batches; it belongs with the table
-
-Each batch is written with ``mode("overwrite")`` into its own folder, so writing a batch again (a replayed
-micro-batch) leaves the table unchanged. Readers take only folders whose write finished (they hold the
-``_SUCCESS`` marker), the newest compaction, and the batches after it.
+    batch=<N>/attempt=<id>/       rows (key, count, batch_id) of micro-batch N: the new totals of keys
+                                  that changed
+    compacted=<N>/attempt=<id>/   one row per key with its latest total through batch N (see ``compact``)
+    _checkpoint/                  the streaming checkpoint that wrote the batches; it belongs with the table
+
+Nothing is ever overwritten or deleted. A batch is written into a fresh attempt folder, and only when the
+batch has no finished attempt yet: a replayed micro-batch computes the same rows, so writing it again
+leaves the table unchanged, and an attempt cut short by a failure is simply never read. Readers take one
+finished attempt (one holding the ``_SUCCESS`` marker) per batch, the newest compaction, and the batches
+after it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +37,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first finished ``attempt=<id>`` folder under ``folder`` (its write holds ``_SUCCESS``), or None."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return None
+    attempts = sorted(st.getPath().toString() for st in fs.listStatus(jpath)
+                      if st.isDirectory() and st.getPath().getName().startswith("attempt="))
+    for path in attempts:
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+            return path
+    return None
+
+
+def write_once(spark: SparkSession, df: DataFrame, folder: str) -> str:
+    """Write ``df`` into a fresh attempt folder under ``folder`` unless an attempt already finished there.
+
+    For writes that produce the same rows every time (a replayed batch); returns the attempt readers use.
+    """
+    done = finished_attempt(spark, folder)
+    if done is not None:
+        return done
+    path = "%s/attempt=%s" % (folder, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return path
+
+
 def finished_folders(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-    """``{number: path}`` of the folders ``<prefix>=<number>`` under ``root`` whose write has finished."""
+    """``{number: path}``: the finished attempt of each folder ``<prefix>=<number>`` under ``root``."""
     fs, jpath = _fs(spark, root)
     if not fs.exists(jpath):
         return {}
@@ -41,9 +72,9 @@ def finished_folders(spark: SparkSession, root: str, prefix: str) -> dict[int, s
     for status in fs.listStatus(jpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix + "="):
-            path = status.getPath().toString()
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
-                found[int(name.split("=", 1)[1])] = path
+            attempt = finished_attempt(spark, status.getPath().toString())
+            if attempt is not None:
+                found[int(name.split("=", 1)[1])] = attempt
     return found
 
 
@@ -58,9 +89,9 @@ class ChangeFeed:
         return self.root + "/_checkpoint"
 
     def write_batch(self, counts: DataFrame, batch_id: int) -> None:
-        """Write the new totals (``key, count``) of batch ``batch_id``; a rewrite replaces the same rows."""
-        (counts.select("key", "count", F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").parquet("%s/batch=%d" % (self.root, batch_id)))
+        """Write the new totals (``key, count``) of batch ``batch_id``; a batch already written is kept."""
+        rows = counts.select("key", "count", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        write_once(self.spark, rows, "%s/batch=%d" % (self.root, batch_id))
 
     def read(self) -> DataFrame:
         """All rows a reader needs: the newest compaction and the batches written after it."""
@@ -94,4 +125,4 @@ class ChangeFeed:
 
     def write_compacted(self, rows: DataFrame, upto: int) -> None:
         """Store ``rows`` (one ``key, count, batch_id`` per key) as the state through batch ``upto``."""
-        rows.select(*UPDATE_COLUMNS).write.mode("overwrite").parquet("%s/compacted=%d" % (self.root, upto))
+        write_once(self.spark, rows.select(*UPDATE_COLUMNS), "%s/compacted=%d" % (self.root, upto))

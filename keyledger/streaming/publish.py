@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyledger.sources.publish import end_offsets, published_rows
 from keyledger.sources.topics import RAW_COLUMNS
-from keyledger.streaming.feed import path_exists
+from keyledger.streaming.feed import finished_attempt, write_once
 
 
 def fixed_end_offsets(spark: SparkSession, existing: DataFrame, topic: str, path: str) -> dict[int, int]:
@@ -17,11 +17,12 @@ def fixed_end_offsets(spark: SparkSession, existing: DataFrame, topic: str, path
     Positions of published rows derive from these and ``row_no`` alone, so a replayed micro-batch writes
     the very same records.
     """
-    if not path_exists(spark, path + "/_SUCCESS"):
+    stored = finished_attempt(spark, path)
+    if stored is None:
         ends = end_offsets(existing, topic)
-        spark.createDataFrame(sorted(ends.items()), "partition int, end bigint") \
-            .coalesce(1).write.mode("overwrite").parquet(path)
-    return {int(r["partition"]): int(r["end"]) for r in spark.read.parquet(path).collect()}
+        table = spark.createDataFrame(sorted(ends.items()), "partition int, end bigint").coalesce(1)
+        stored = write_once(spark, table, path)
+    return {int(r["partition"]): int(r["end"]) for r in spark.read.parquet(stored).collect()}
 
 
 def start_publisher(rows: DataFrame, ends: dict[int, int], topic_table: str, topic: str, partitions: int,

@@ -107,3 +107,15 @@ def test_audit_trail_restarts_without_gaps_or_repeats(spark, work):
 def test_counts_match_latest_of_feed(spark):
     feed = spark.createDataFrame([("a", 1, 0), ("a", 3, 2), ("a", 3, 2), ("b", 2, 1)], schemas.UPDATES)
     assert sorted(tuple(r) for r in latest_counts(feed).collect()) == [("a", 3, 2), ("b", 2, 1)]
+
+
+def test_feed_keeps_finished_batches_and_ignores_cut_short_attempts(spark, work):
+    feed = ChangeFeed(spark, work + "/feed")
+    feed.write_batch(spark.createDataFrame([("a", 1)], "key string, count bigint"), 0)
+    feed.write_batch(spark.createDataFrame([("a", 99)], "key string, count bigint"), 0)
+    # an attempt that died before its commit: files but no _SUCCESS marker
+    spark.createDataFrame([("b", 7, 1)], schemas.UPDATES).write.parquet(work + "/feed/batch=1/attempt=zz")
+    spark.createDataFrame([("b", 7, 1)], schemas.UPDATES).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(work + "/feed/batch=2/attempt=00")
+    assert counts_of(feed) == {"a": 1, "b": 7}
+    assert sorted(r["batch_id"] for r in feed.read().collect()) == [0, 1]
