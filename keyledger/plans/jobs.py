@@ -12,6 +12,8 @@ The deployment these jobs serve: records of topic ``user`` carry payloads of cla
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -153,11 +155,10 @@ def user_count_app(spark: SparkSession, folder: str) -> DataFrame:
 
 def _bad_record_cause(exc: Exception) -> Exception:
     """The ``BadRecordError`` a failed stream carries in its message, rebuilt for the caller."""
-    text = str(exc)
-    marker = "unreadable payload at topic "
-    if marker in text:
-        return RuntimeError(text[text.index(marker):].splitlines()[0])
-    return exc
+    found = re.search(r"unreadable payload at topic (.*?), partition (-?\d+), offset (-?\d+): (\w+)", str(exc))
+    if found is None:
+        return exc
+    return records.BadRecordError(found.group(1), int(found.group(2)), int(found.group(3)), found.group(4))
 
 
 def resume_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,11 +146,10 @@ def test_publish_appends_after_existing_records(spark, case, job):
 def test_user_count_app_stops_on_bad_payload(spark, case):
     folder, rows = case
     bad = {(r["topic"], r["partition"], r["offset"]) for r in rows if r["status"] != "ok"}
-    with pytest.raises(Exception) as info:
+    with pytest.raises(BadRecordError) as info:
         jobs.user_count_app(spark, folder)
-    text = str(info.value)
-    assert "unreadable payload at topic user" in text
-    assert any("partition %d, offset %d:" % (p, o) in text for _, p, o in bad)
+    err = info.value
+    assert (err.topic, err.partition, err.offset) in bad
 
 
 def test_payload_status_by_partition(spark, data_dir):
