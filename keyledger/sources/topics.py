@@ -35,7 +35,7 @@ def read_topic_table(spark: SparkSession, path: str, topics: str | Iterable[str]
         reader = spark.readStream.schema(RAW)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if path.endswith(".parquet"):
+        if not _is_folder(spark, path):
             folder, name = os.path.split(path)
             df = reader.option("pathGlobFilter", name).parquet(folder)
         else:
@@ -48,6 +48,12 @@ def read_topic_table(spark: SparkSession, path: str, topics: str | Iterable[str]
     return df
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def read_kafka(spark: SparkSession, topics: str | Iterable[str], options: dict[str, str],
                stream: bool = True, starting_offsets: str = "earliest") -> DataFrame:
     """Records of ``topics`` from Kafka with the ``RAW`` columns; ``options`` pass through (``kafka.*``).

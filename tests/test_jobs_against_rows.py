@@ -1,5 +1,6 @@
 """Jobs that decode payloads, checked against a row-by-row Python version over whole tables."""
 
+import uuid
 from collections import Counter
 
 import pytest
@@ -163,3 +164,15 @@ def test_payload_status_by_partition(spark, data_dir):
     got = {(r["topic"], r["partition"], r["status"]): (r["records"], r["first_offset"], r["last_offset"])
            for r in jobs.payload_status_by_partition(spark, folder).collect()}
     assert got == want
+
+
+def test_user_count_app_counts_clean_topic(spark, data_dir):
+    folder = data_dir + "/odd"
+    rows = brute.decoded_user_rows(folder)
+    clean = "%s/tests-clean-%s" % (spark.conf.get("spark.checkpoint.dir").rstrip("/"), uuid.uuid4().hex)
+    # a topic holding only the decodable records of the odd tables, derived with Spark
+    ok = jobs.user_records(spark, folder).where("status = 'ok'").select("offset", "partition")
+    (jobs.topic_log(spark, folder).join(ok.distinct(), ["offset", "partition"], "left_semi")
+     .write.parquet(clean + "/topic_log.parquet"))
+    got = {r["key"]: r["count"] for r in jobs.user_count_app(spark, clean).collect()}
+    assert got == dict(brute.count(r["key_text"] for r in rows if r["status"] == "ok"))
