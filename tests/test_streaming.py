@@ -119,3 +119,35 @@ def test_feed_keeps_finished_batches_and_ignores_cut_short_attempts(spark, work)
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(work + "/feed/batch=2/attempt=00")
     assert counts_of(feed) == {"a": 1, "b": 7}
     assert sorted(r["batch_id"] for r in feed.read().collect()) == [0, 1]
+
+
+def test_routed_sink_restarts_without_repeats(spark, work):
+    from keyledger.operators.routing import Rule
+    from keyledger.streaming.route import start_routed_sink
+    landing, table = work + "/landing", work + "/routed"
+    rules = [Rule(1, "ann", "t-ann"), Rule(2, None, "t-rest")]
+    enc = [javaser.encode_user("i", n, CLS, UID) for n in ("ANN", "bob", "ann", "x")]
+    land(spark, landing, [b"k1", b"k2"], values=enc[:2])
+    run_to_end(start_routed_sink(read_topic_table(spark, landing, "user", stream=True), rules, CLS, UID, table, "r"))
+    land(spark, landing, [b"k3", None, b"k5"], start=2, values=enc[2:] + [b"junk"])
+    for _ in range(2):
+        run_to_end(start_routed_sink(read_topic_table(spark, landing, "user", stream=True), rules, CLS, UID, table, "r"))
+    got = sorted((r["target_topic"], r["source_offset"]) for r in spark.read.parquet(table).collect())
+    assert got == [("t-ann", 0), ("t-ann", 2), ("t-rest", 1), ("t-rest", 3)]
+
+
+def test_publish_stream_restarts_without_loss_or_repeats(spark, work):
+    from keyledger.streaming.publish import fixed_end_offsets, start_publisher
+    landing, topic = work + "/rows", work + "/topic"
+    existing = spark.createDataFrame([("user", 0, 41, dt.datetime(2026, 3, 1), None, None)], schemas.RAW)
+    ends = fixed_end_offsets(spark, existing, "user", work + "/ends")
+    assert fixed_end_offsets(spark, existing.limit(0), "user", work + "/ends") == ends == {0: 41}
+    batches = [[(1, "a", "n1"), (2, "b", "n2")], [(3, "a", "n3"), (4, None, "n4")]]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.PUBLISH_ROWS).coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):
+            stream = spark.readStream.schema(schemas.PUBLISH_ROWS).parquet(landing)
+            run_to_end(start_publisher(stream, ends, topic, "user", 1, CLS, UID, work + "/ckpt", "pub"))
+    got = sorted((r["offset"], bytes(r["value"])) for r in spark.read.parquet(topic).collect())
+    assert [o for o, _ in got] == [43, 44, 45, 46]
+    assert got[2][1] == javaser.encode_user("a", "n3", CLS, UID)
