@@ -83,6 +83,7 @@ def test_first_match_wins_and_unmatched_is_null(spark):
 H = javaser.class_header(CLS, UID)
 
 
+# Payloads made up for the test, several of them deliberately corrupted (truncated, junk, trailing bytes).
 @pytest.mark.parametrize("value,status,id_,name", [
     (H + bytes.fromhex("74000469642D38740003416461"), "ok", "id-8", "Ada"),
     (H + bytes.fromhex("7070"), "ok", None, None),

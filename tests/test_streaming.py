@@ -85,6 +85,7 @@ def test_checked_count_stops_on_bad_payload_and_publishes_nothing(spark, work, b
     landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
     land(spark, landing, [b"k1", b"k2"])
     run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), feed, CLS, UID, "gate"))
+    # the second payload is made-up junk, corrupted on purpose
     land(spark, landing, [b"k1", bad_key], start=2, values=[GOOD, b"\xde\xad"])
     with pytest.raises(Exception) as info:
         run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), feed, CLS, UID, "gate"))
@@ -97,6 +98,7 @@ def test_audit_trail_restarts_without_gaps_or_repeats(spark, work):
     landing, table = work + "/landing", work + "/audit"
     land(spark, landing, [b"a", None])
     run_to_end(start_audit_trail(read_topic_table(spark, landing, "user", stream=True), table, "audit"))
+    # made-up records: an invalid UTF-8 key byte and empty or missing payloads
     land(spark, landing, [b"a\xff", b"b"], start=2, values=[b"", None])
     run_to_end(start_audit_trail(read_topic_table(spark, landing, "user", stream=True), table, "audit"))
     run_to_end(start_audit_trail(read_topic_table(spark, landing, "user", stream=True), table, "audit"))
@@ -129,6 +131,7 @@ def test_routed_sink_restarts_without_repeats(spark, work):
     enc = [javaser.encode_user("i", n, CLS, UID) for n in ("ANN", "bob", "ann", "x")]
     land(spark, landing, [b"k1", b"k2"], values=enc[:2])
     run_to_end(start_routed_sink(read_topic_table(spark, landing, "user", stream=True), rules, CLS, UID, table, "r"))
+    # the last payload is made-up junk, corrupted on purpose
     land(spark, landing, [b"k3", None, b"k5"], start=2, values=enc[2:] + [b"junk"])
     for _ in range(2):
         run_to_end(start_routed_sink(read_topic_table(spark, landing, "user", stream=True), rules, CLS, UID, table, "r"))
