@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keyledger.functions.payload import decode_payload
 from keyledger.operators.records import encode_records
 from keyledger.schemas import RAW
-from keyledger.sources.topics import RAW_COLUMNS, write_topic_table
+from keyledger.sources.topics import RAW_COLUMNS, write_kafka, write_topic_table
 
 MAX_PARTITIONS = 100_000
 
@@ -109,3 +109,10 @@ def publish(spark: SparkSession, rows: DataFrame, existing: DataFrame, topic_tab
     expected = published_rows(rows, topic, partitions, ends, class_name, uid, keep=("id", "name"))
     write_topic_table(expected.select(*RAW_COLUMNS), topic_table)
     return check_published(spark, rows, expected, topic_table, topic, class_name, uid, result_table, ends)
+
+
+def publish_kafka(rows: DataFrame, topic: str, class_name: str, uid: int, options: dict[str, str]) -> None:
+    """Publish ``rows`` (``row_no, id, name``) to a Kafka topic, keyed by id; the broker assigns partitions
+    (by key hash) and offsets. Read the records back with ``read_kafka`` to compare them with the rows."""
+    encoded = encode_records(rows, class_name, uid).select(F.lit(topic).alias("topic"), "key", "value")
+    write_kafka(encoded, options)

@@ -31,3 +31,18 @@ def start_routed_sink(raw: DataFrame, rules: list[Rule], class_name: str, uid: i
               .format("parquet").outputMode("append").partitionBy("target_topic")
               .option("path", table).option("checkpointLocation", table + "/_checkpoint"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_routed_kafka(raw: DataFrame, rules: list[Rule], class_name: str, uid: int | None,
+                       options: dict[str, str], checkpoint: str, query_name: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """One streaming write to Kafka for all routes: each row's ``topic`` column is its target topic.
+
+    Key and value bytes are unchanged. Kafka writes are at least once: a replayed micro-batch can repeat
+    records, which consumers must tolerate (or deduplicate by source partition and offset).
+    """
+    routed = routed_records(raw, rules, class_name, uid).select(
+        F.col("target_topic").alias("topic"), "key", "value")
+    writer = (routed.writeStream.queryName(query_name).format("kafka").options(**options)
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
