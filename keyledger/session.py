@@ -20,9 +20,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "keyledger", **conf: str) -> SparkSession:
-    """A session with the recommended settings; extra settings override them."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "keyledger", **conf: str) -> SparkSession:
+    """A session with the recommended settings; extra settings override them. ``master=None`` leaves the
+    master to the cluster's launcher."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
