@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.operators.sizing import broadcast_if_small
+from keyledger.operators.sizing import is_small
 
 
 def group_by_selector(df: DataFrame, selector: Column) -> DataFrame:
@@ -24,21 +24,26 @@ def count_by_key(records: DataFrame) -> DataFrame:
     return group_by_selector(records, F.col("key"))
 
 
-def lookup_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
-    """The count of each probed key (null for a null or unseen key), one answer per probe row.
+def _only_probed(rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """``rows`` restricted to probed keys when the probe keys are few enough to broadcast.
 
-    Only records of probed keys are counted: a semi join against the distinct probe keys runs before the
-    aggregation (broadcast when their number is small), so unrelated keys never reach the shuffle.
+    The broadcast semi join drops other keys inside each task, before any shuffle. With more probe keys
+    than that, ``rows`` stay whole: a shuffled semi join would send every record of a hot key to one task,
+    while aggregating first sends one partial count per key and task.
     """
-    wanted = broadcast_if_small(probes.select("key").where(F.col("key").isNotNull()).distinct())
-    counts = count_by_key(records.join(wanted, "key", "left_semi"))
+    wanted = probes.select("key").where(F.col("key").isNotNull()).distinct()
+    return rows.join(F.broadcast(wanted), "key", "left_semi") if is_small(wanted) else rows
+
+
+def lookup_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
+    """The count of each probed key (null for a null or unseen key), one answer per probe row."""
+    counts = count_by_key(_only_probed(records, probes))
     return probes.join(counts, "key", "left").select("probe_no", "key", "count")
 
 
 def lookup_latest(probes: DataFrame, feed: DataFrame) -> DataFrame:
     """The current count of each probed key from a change feed, one answer per probe row."""
-    wanted = broadcast_if_small(probes.select("key").where(F.col("key").isNotNull()).distinct())
-    current = latest_counts(feed.join(wanted, "key", "left_semi"))
+    current = latest_counts(_only_probed(feed, probes))
     return probes.join(current.select("key", "count"), "key", "left").select("probe_no", "key", "count")
 
 

@@ -132,3 +132,19 @@ def test_audit_line_prints_real_partition_and_null_key(spark):
     lines = sorted(r["line"] for r in records.audit_log_lines(raw).collect())
     assert lines == ["Offset: 0 for topic: user and key: null at partition: 7",
                      "Offset: 1 for topic: user and key: k at partition: 7"]
+
+
+def test_publish_one_record_keyed_by_payload_id_and_read_it_back(spark):
+    import uuid
+
+    from keyledger.sources.publish import publish
+    work = "%s/tests-%s" % (spark.conf.get("spark.checkpoint.dir").rstrip("/"), uuid.uuid4().hex)
+    rows = spark.createDataFrame([(1, "id-8", "Saurabhqq")], schemas.PUBLISH_ROWS)
+    existing = spark.createDataFrame([], schemas.RAW)
+    got = publish(spark, rows, existing, work + "/topic", "user", 3, CLS, UID, work + "/published").collect()
+    assert len(got) == 1
+    r = got[0]
+    assert r["offset"] is not None and r["timestamp"] is not None and 0 <= r["partition"] < 3
+    assert bytes(r["key"]) == b"id-8"
+    back = decode_payload(spark.read.parquet(work + "/topic"), "value", CLS, UID).first()
+    assert (back["status"], back["id"], back["name"], back["offset"]) == ("ok", "id-8", "Saurabhqq", r["offset"])
