@@ -41,13 +41,20 @@ def first_bad_record(decoded: DataFrame):
     return found[0] if found else None
 
 
-def validate_records(raw: DataFrame, class_name: str, uid: int | None = None) -> DataFrame:
-    """Quality gate: raise ``BadRecordError`` naming a bad record, else return the decoded records.
-
-    Every payload is checked, null keys included, in a Spark job that runs before the records are
-    returned; later steps cannot skip the check by not reading the payload.
+def validate_records(raw: DataFrame, class_name: str, uid: int | None = None,
+                     on_error: str = "fail") -> DataFrame:
+    """Quality gate over every payload, null keys included.
+
+    ``on_error="fail"`` raises ``BadRecordError`` naming a bad record, else returns the decoded records;
+    the check is a Spark job that runs before the records are returned, so later steps cannot skip it by
+    not reading the payload. ``on_error="report"`` returns the decoded records with their ``status``
+    instead of failing.
     """
     decoded = decode_records(raw, class_name, uid)
+    if on_error == "report":
+        return decoded
+    if on_error != "fail":
+        raise ValueError("on_error must be 'fail' or 'report'")
     bad = first_bad_record(decoded)
     if bad is not None:
         raise BadRecordError(bad["topic"], bad["partition"], bad["offset"], bad["status"])

@@ -68,6 +68,11 @@ def route(df: DataFrame, rules: list[Rule], column: str = "name") -> DataFrame:
     return df.withColumn("route", target)
 
 
+def branch(df: DataFrame, rules: list[Rule], target_topic: str, column: str = "name") -> DataFrame:
+    """The rows of one route: those whose first matching rule sends them to ``target_topic``."""
+    return route(df, rules, column).where(F.col("route") == target_topic)
+
+
 def branch_first_match(records: DataFrame, rules: list[Rule]) -> DataFrame:
     """Each record with the route of the first rule its name satisfies (null when none does)."""
     return route(records, rules).select("partition", "offset", "key", "name", "route")

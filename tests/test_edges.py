@@ -148,3 +148,21 @@ def test_publish_one_record_keyed_by_payload_id_and_read_it_back(spark):
     assert bytes(r["key"]) == b"id-8"
     back = decode_payload(spark.read.parquet(work + "/topic"), "value", CLS, UID).first()
     assert (back["status"], back["id"], back["name"], back["offset"]) == ("ok", "id-8", "Saurabhqq", r["offset"])
+
+
+def test_validate_reports_or_fails(spark):
+    bad = raw_frame(spark, [b"k", None], values=[javaser.encode_user("a", "b", CLS, UID), b"\x00"])
+    reported = {r["offset"]: r["status"] for r in records.validate_records(bad, CLS, UID, on_error="report").collect()}
+    assert reported == {0: "ok", 1: "malformed"}
+    with pytest.raises(records.BadRecordError) as info:
+        records.validate_records(bad, CLS, UID)
+    assert (info.value.partition, info.value.offset, info.value.status) == (0, 1, "malformed")
+    good = raw_frame(spark, [b"k", None])
+    assert records.validate_records(good, CLS, UID).count() == 2
+
+
+def test_branch_selects_one_route(spark):
+    rules = [routing.Rule(1, "ann", "a"), routing.Rule(2, None, "rest")]
+    df = spark.createDataFrame([("ANN",), ("bob",), (None,)], "name string")
+    assert [r["name"] for r in routing.branch(df, rules, "a").collect()] == ["ANN"]
+    assert sorted(r["name"] or "" for r in routing.branch(df, rules, "rest").collect()) == ["", "bob"]

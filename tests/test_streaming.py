@@ -154,3 +154,18 @@ def test_publish_stream_restarts_without_loss_or_repeats(spark, work):
     got = sorted((r["offset"], bytes(r["value"])) for r in spark.read.parquet(topic).collect())
     assert [o for o, _ in got] == [43, 44, 45, 46]
     assert got[2][1] == javaser.encode_user("a", "n3", CLS, UID)
+
+
+def test_state_store_and_hook_see_the_same_records(spark, work):
+    from keyledger.streaming.audit import start_audit_hook
+    from keyledger.streaming.counts import state_counts
+    landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
+    land(spark, landing, [b"a", b"b", b"a", None])
+    run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), feed, "state"))
+    assert {r["key"]: r["count"] for r in state_counts(spark, feed.checkpoint).collect()} == counts_of(feed)
+
+    def hook(entries, batch_id):
+        entries.write.parquet("%s/hooked/batch=%d" % (work, batch_id))
+
+    run_to_end(start_audit_hook(read_topic_table(spark, landing, "user", stream=True), hook, work + "/hook_ckpt", "hook"))
+    assert sorted(r["offset"] for r in spark.read.parquet(work + "/hooked").collect()) == [0, 1, 2, 3]
