@@ -1,4 +1,4 @@
-"""Hand-built inputs: the reference's own keyed-count case, key edge cases, case folding and payloads."""
+"""Hand-built inputs: one payload under several keys, key edge cases, case folding and payloads."""
 
 import datetime as dt
 import struct
@@ -17,7 +17,7 @@ TS = dt.datetime(2026, 3, 1)
 
 
 def raw_frame(spark, keys, values=None):
-    values = values or [javaser.encode_user("id-8", "Saurabhqq", CLS, UID)] * len(keys)
+    values = values or [javaser.encode_user("id-8", "Sabineqq", CLS, UID)] * len(keys)
     data = [("user", 0, i, TS, None if k is None else bytearray(k), None if v is None else bytearray(v))
             for i, (k, v) in enumerate(zip(keys, values))]
     return spark.createDataFrame(data, schemas.RAW)
@@ -49,18 +49,18 @@ def test_no_records_and_unseen_lookups(spark):
 
 
 @pytest.mark.parametrize("name,literal,matches", [
-    ("SAURABH", "saurabh", True),
-    ("Saurabhqq", "saurabh", False),
-    ("\u017faurabh", "saurabh", True),   # long s
-    ("saurabh\n", "saurabh", False),
-    ("saurabh ", "saurabh", False),
+    ("SABINE", "sabine", True),
+    ("Sabineqq", "sabine", False),
+    ("\u017fabine", "sabine", True),   # long s
+    ("sabine\n", "sabine", False),
+    ("sabine ", "sabine", False),
     ("straße", "strasse", False),        # sharp s does not expand
     ("\u0130d", "id", True),            # dotted capital I
     ("\u0131d", "id", True),            # dotless small i
     ("\u212aessa", "kessa", True),      # Kelvin sign
     ("\uff4bessa", "kessa", False),     # fullwidth k
     ("ke\u0301ssa", "kessa", False),    # combining accent
-    (None, "saurabh", False),
+    (None, "sabine", False),
     ("a.c", "a.c", True),
     ("abc", "a.c", False),                    # regex characters are literal
     ("x\\Ey", "x\\Ey", True),
@@ -139,7 +139,7 @@ def test_publish_one_record_keyed_by_payload_id_and_read_it_back(spark):
 
     from keyledger.sources.publish import publish
     work = "%s/tests-%s" % (spark.conf.get("spark.checkpoint.dir").rstrip("/"), uuid.uuid4().hex)
-    rows = spark.createDataFrame([(1, "id-8", "Saurabhqq")], schemas.PUBLISH_ROWS)
+    rows = spark.createDataFrame([(1, "id-8", "Sabineqq")], schemas.PUBLISH_ROWS)
     existing = spark.createDataFrame([], schemas.RAW)
     got = publish(spark, rows, existing, work + "/topic", "user", 3, CLS, UID, work + "/published").collect()
     assert len(got) == 1
@@ -147,7 +147,7 @@ def test_publish_one_record_keyed_by_payload_id_and_read_it_back(spark):
     assert r["offset"] is not None and r["timestamp"] is not None and 0 <= r["partition"] < 3
     assert bytes(r["key"]) == b"id-8"
     back = decode_payload(spark.read.parquet(work + "/topic"), "value", CLS, UID).first()
-    assert (back["status"], back["id"], back["name"], back["offset"]) == ("ok", "id-8", "Saurabhqq", r["offset"])
+    assert (back["status"], back["id"], back["name"], back["offset"]) == ("ok", "id-8", "Sabineqq", r["offset"])
 
 
 def test_validate_reports_or_fails(spark):

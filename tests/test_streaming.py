@@ -16,7 +16,7 @@ from keyledger.streaming.counts import run_to_end, start_checked_counts, start_c
 from keyledger.streaming.feed import ChangeFeed
 
 CLS, UID = "example.User", 1
-GOOD = javaser.encode_user("id-8", "Saurabhqq", CLS, UID)
+GOOD = javaser.encode_user("id-8", "Sabineqq", CLS, UID)
 
 
 @pytest.fixture()
