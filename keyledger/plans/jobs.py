@@ -41,6 +41,9 @@ AUDIT_APP = "acct-audit"
 NAME_LITERAL = "kessa"
 # Batch that ``counts_as_of_batch`` and ``count_changes_since`` read the feed at.
 AS_OF_BATCH = 23
+# Files per micro-batch when a stream works through an archive: a backfill becomes a series of bounded
+# batches (``availableNow`` honours the limit) instead of one batch over the whole archive.
+FILES_PER_BATCH = 1000
 
 
 def table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
@@ -49,7 +52,8 @@ def table(spark: SparkSession, folder: str, name: str, schema: StructType) -> Da
 
 
 def topic_log(spark: SparkSession, folder: str, topics=USER_TOPIC, stream: bool = False) -> DataFrame:
-    return read_topic_table(spark, "%s/topic_log.parquet" % folder.rstrip("/"), topics, stream=stream)
+    return read_topic_table(spark, "%s/topic_log.parquet" % folder.rstrip("/"), topics, stream=stream,
+                            max_files_per_trigger=FILES_PER_BATCH if stream else None)
 
 
 def user_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +249,7 @@ def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "publish_stream")
     ends = publish_streams.fixed_end_offsets(spark, topic_log(spark, folder), USER_TOPIC, work + "/end_offsets")
     source = (spark.readStream.schema(schemas.PUBLISH_ROWS).option("pathGlobFilter", "publish_rows.parquet")
-              .parquet(folder))
+              .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(folder))
     query = publish_streams.start_publisher(source, ends, work + "/topic", USER_TOPIC, USER_PARTITIONS,
                                             USER_CLASS, USER_UID, work + "/_checkpoint", "user_publisher")
     count_streams.run_to_end(query)
