@@ -32,11 +32,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first finished ``attempt=<id>`` folder under ``folder`` (its write holds ``_SUCCESS``), or None."""
     fs, jpath = _fs(spark, folder)
