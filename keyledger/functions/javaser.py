@@ -241,6 +241,9 @@ class _Reader:
 
     def object(self):
         tc = self.u8()
+        while tc == TC_RESET:
+            self.handles = []
+            tc = self.u8()
         if tc == TC_NULL:
             return None
         if tc == TC_REFERENCE:
@@ -272,9 +275,6 @@ class _Reader:
                 raise _Malformed("enum constant is not a string")
             self.handles[slot] = ("enum", desc, constant)
             return self.handles[slot]
-        if tc == TC_RESET:
-            self.handles = []
-            return self.object()
         raise _Malformed("unexpected type code %#x" % tc)
 
     def class_desc(self):
@@ -383,7 +383,7 @@ def decode_user(value: bytes | None, class_name: str, uid: int | None = None):
         obj = reader.object()
         if reader.pos != len(value):
             raise _Malformed("trailing bytes")
-    except (_Malformed, struct.error, IndexError, OverflowError, MemoryError):
+    except (_Malformed, struct.error, IndexError, OverflowError, MemoryError, RecursionError):
         return MALFORMED, None, None
     if obj is None:
         return NULL_PAYLOAD, None, None
