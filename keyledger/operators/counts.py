@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyledger.functions.keys import key_text
 from keyledger.operators.sizing import is_small
 
 
@@ -35,6 +36,19 @@ def _only_probed(rows: DataFrame, probes: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), "key", "left_semi") if is_small(wanted) else rows
 
 
+def key_text_collisions(raw: DataFrame) -> DataFrame:
+    """Text keys that more than one distinct byte key reads as: ``key``, how many byte keys, how many records.
+
+    Two aggregations, each partial before its shuffle: first per (text, bytes), then per text.
+    """
+    per_bytes = (raw.where(F.col("key").isNotNull())
+                 .groupBy(key_text("key").alias("text"), F.col("key").alias("bytes"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    return (per_bytes.groupBy(F.col("text").alias("key"))
+            .agg(F.count(F.lit(1)).alias("byte_keys"), F.sum("n").alias("records"))
+            .where(F.col("byte_keys") > 1))
+
+
 def lookup_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
     """The count of each probed key (null for a null or unseen key), one answer per probe row."""
     counts = count_by_key(_only_probed(records, probes))

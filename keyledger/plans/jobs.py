@@ -97,6 +97,11 @@ def lookup_count(spark: SparkSession, folder: str) -> DataFrame:
     return counts.lookup_counts(probes, records.audit_records(topic_log(spark, folder)))
 
 
+def key_text_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of topic user whose text stands for several byte keys, which the counts merge."""
+    return counts.key_text_collisions(topic_log(spark, folder))
+
+
 def scan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every key of the change feed with its current count, also as a ``key:count`` line."""
     return counts.scan_counts(count_changes(spark, folder))
