@@ -49,9 +49,12 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str) -> str:
     """Write ``df`` into a fresh attempt folder under ``folder`` unless an attempt already finished there.
 
     For writes that produce the same rows every time (a replayed batch); returns the attempt readers use.
+    A replay still runs ``df`` to the end, into Spark's ``noop`` sink: a streaming micro-batch commits its
+    state only once its whole output has been consumed.
     """
     done = finished_attempt(spark, folder)
     if done is not None:
+        df.write.format("noop").mode("overwrite").save()
         return done
     path = "%s/attempt=%s" % (folder, uuid.uuid4().hex)
     df.write.parquet(path)

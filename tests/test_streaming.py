@@ -169,3 +169,28 @@ def test_state_store_and_hook_see_the_same_records(spark, work):
 
     run_to_end(start_audit_hook(read_topic_table(spark, landing, "user", stream=True), hook, work + "/hook_ckpt", "hook"))
     assert sorted(r["offset"] for r in spark.read.parquet(work + "/hooked").collect()) == [0, 1, 2, 3]
+
+
+class CrashAfterWrite(ChangeFeed):
+    """A feed whose first batch write succeeds and then fails, as a process would die before the commit."""
+
+    crashed = False
+
+    def write_batch(self, counts, batch_id):
+        super().write_batch(counts, batch_id)
+        if not CrashAfterWrite.crashed:
+            CrashAfterWrite.crashed = True
+            raise RuntimeError("lost before the commit")
+
+
+def test_crash_between_write_and_commit_counts_once(spark, work):
+    landing = work + "/landing"
+    land(spark, landing, [b"a", b"b", b"a"])
+    crashing = CrashAfterWrite(spark, work + "/feed")
+    with pytest.raises(Exception):
+        run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), crashing, "crash"))
+    land(spark, landing, [b"a"], start=3)
+    feed = ChangeFeed(spark, work + "/feed")
+    run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), feed, "crash"))
+    assert counts_of(feed) == {"a": 3, "b": 1}
+    assert sorted(tuple(r) for r in feed.read().collect()) == [("a", 2, 0), ("a", 3, 1), ("b", 1, 0)]
