@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyledger.functions import javaser
+from keyledger.functions.columns import settle
 
 PAYLOAD_STRUCT = T.StructType([T.StructField(n, T.StringType()) for n in ("status", "id", "name")])
 
@@ -159,12 +160,9 @@ def decode_payload(df: DataFrame, value: str = "value", class_name: str = "",
     id_out = F.when(fast, F.when(~c("id_null"), c("id_text"))).when(~simple, rest["id"])
     name_out = (F.when(fast, F.when(c("name_is_id"), c("id_text")).when(~c("name_null"), c("name_text")))
                 .when(~simple, rest["name"]))
-    # The outputs leave through a one-row generator. Catalyst pushes a filter through a projection by
-    # inlining the projected expressions, which would copy the staged parse into the filter many times
-    # over; a filter on generated columns stays above the generator, so the parse is computed once.
-    decoded = F.struct(status.alias(prefix + "status"), id_out.alias(prefix + "id"), name_out.alias(prefix + "name"))
-    kept = [x for x in df.columns if not x.startswith(t) and x not in (prefix + "status", prefix + "id", prefix + "name")]
-    return df.select(*kept, F.inline(F.array(decoded)))
+    # the outputs leave through a one-row generator, so filters on the status do not copy the parse
+    settled = settle(df, {prefix + "status": status, prefix + "id": id_out, prefix + "name": name_out})
+    return settled.drop(*[x for x in settled.columns if x.startswith(t)])
 
 
 @F.pandas_udf(T.BinaryType())
@@ -205,5 +203,4 @@ def with_encoded_payload(df: DataFrame, id_: str, name: str, class_name: str, ui
     The bytes come out of a one-row generator, so later expressions refer to the computed column instead of
     copying the whole encoding into each place that reads it.
     """
-    payload = F.struct(encode_payload(id_, name, class_name, uid).alias(out))
-    return df.select(*[c for c in df.columns if c != out], F.inline(F.array(payload)))
+    return settle(df, {out: encode_payload(id_, name, class_name, uid)})

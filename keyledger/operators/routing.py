@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.functions.casefold import equals_ignore_case
+from keyledger.functions.columns import settle
 
 # Rules are a configuration table; each becomes one comparison in the plan.
 MAX_RULES = 10_000
@@ -59,9 +60,12 @@ def first_matching_rule(rules: list[Rule], column: str = "name") -> Column:
 
 
 def route(df: DataFrame, rules: list[Rule], column: str = "name") -> DataFrame:
-    """Add ``rule_no`` and ``route`` (the target topic) of the first rule each row satisfies."""
+    """Add ``rule_no`` and ``route`` (the target topic) of the first rule each row satisfies.
+
+    The rule is matched once per row, even where a later filter reads the route (see ``settle``).
+    """
     target = F.lit(None).cast("string")
-    df = df.withColumn("rule_no", first_matching_rule(rules, column))
+    df = settle(df, {"rule_no": first_matching_rule(rules, column)})
     if rules:
         mapping = F.create_map(*[x for r in rules for x in (F.lit(r.rule_no), F.lit(r.target_topic))])
         target = mapping[F.col("rule_no")]
