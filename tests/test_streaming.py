@@ -186,6 +186,7 @@ class CrashAfterWrite(ChangeFeed):
 def test_crash_between_write_and_commit_counts_once(spark, work):
     landing = work + "/landing"
     land(spark, landing, [b"a", b"b", b"a"])
+    CrashAfterWrite.crashed = False
     crashing = CrashAfterWrite(spark, work + "/feed")
     with pytest.raises(Exception):
         run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), crashing, "crash"))
@@ -194,3 +195,17 @@ def test_crash_between_write_and_commit_counts_once(spark, work):
     run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), feed, "crash"))
     assert counts_of(feed) == {"a": 3, "b": 1}
     assert sorted(tuple(r) for r in feed.read().collect()) == [("a", 2, 0), ("a", 3, 1), ("b", 1, 0)]
+
+
+def test_checked_count_recovers_from_a_crash_between_write_and_commit(spark, work):
+    landing = work + "/landing"
+    land(spark, landing, [b"k1", None, b"k1"])
+    CrashAfterWrite.crashed = False
+    with pytest.raises(Exception):
+        run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True),
+                                        CrashAfterWrite(spark, work + "/feed"), CLS, UID, "checked_crash"))
+    feed = ChangeFeed(spark, work + "/feed")
+    run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), feed, CLS, UID,
+                                    "checked_crash"))
+    assert counts_of(feed) == {"k1": 2}
+    assert sorted(tuple(r) for r in feed.read().collect()) == [("k1", 2, 0)]
