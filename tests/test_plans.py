@@ -46,3 +46,14 @@ def test_positions_are_broadcast_and_the_log_is_not_shuffled(spark, folder):
     exchange = text.splitlines()[[i for i, line in enumerate(text.splitlines()) if "Exchange hashpartitioning" in line][0]]
     assert "partition" in exchange and "topic" in exchange
     assert "partial_max(next_offset" in text
+
+
+def test_point_lookup_on_the_feed_reaches_the_scan(spark, folder):
+    import uuid
+
+    from keyledger.streaming.feed import ChangeFeed
+    root = "%s/tests-feed-%s" % (spark.conf.get("spark.checkpoint.dir").rstrip("/"), uuid.uuid4().hex)
+    feed = ChangeFeed(spark, root)
+    feed.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "key string, count bigint"), 0)
+    text = plan(feed.current().where("key = 'a'"))
+    assert "EqualTo(key,a)" in text
