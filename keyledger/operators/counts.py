@@ -49,6 +49,19 @@ def key_text_collisions(raw: DataFrame) -> DataFrame:
             .where(F.col("byte_keys") > 1))
 
 
+def key_twins(records: DataFrame) -> DataFrame:
+    """Keys that differ only in case or in surrounding spaces, which the counts keep apart.
+
+    One row per folded key (``lower(trim(key))``) that more than one key text folds to: ``folded``, the
+    number of distinct ``variants``, and the ``records`` they hold together. Two partial aggregations.
+    """
+    per_key = (records.where(F.col("key").isNotNull()).groupBy("key")
+               .agg(F.count(F.lit(1)).alias("n")))
+    return (per_key.groupBy(F.lower(F.trim(F.col("key"))).alias("folded"))
+            .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("records"))
+            .where(F.col("variants") > 1))
+
+
 def lookup_counts(probes: DataFrame, records: DataFrame) -> DataFrame:
     """The count of each probed key (null for a null or unseen key), one answer per probe row."""
     counts = count_by_key(_only_probed(records, probes))

@@ -102,6 +102,11 @@ def key_text_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return counts.key_text_collisions(topic_log(spark, folder))
 
 
+def key_twins(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of topic user that differ only in case or surrounding spaces."""
+    return counts.key_twins(records.audit_records(topic_log(spark, folder)))
+
+
 def scan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every key of the change feed with its current count, also as a ``key:count`` line."""
     return counts.scan_counts(count_changes(spark, folder))

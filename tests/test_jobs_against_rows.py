@@ -176,3 +176,15 @@ def test_user_count_app_counts_clean_topic(spark, data_dir):
      .write.parquet(clean + "/topic_log.parquet"))
     got = {r["key"]: r["count"] for r in jobs.user_count_app(spark, clean).collect()}
     assert got == dict(brute.count(r["key_text"] for r in rows if r["status"] == "ok"))
+
+
+def test_key_twins(spark, case):
+    folder, rows = case
+    per_key = brute.count(r["key_text"] for r in rows)
+    groups = {}
+    for key, n in per_key.items():
+        variants, records = groups.get(key.strip(" ").lower(), (0, 0))
+        groups[key.strip(" ").lower()] = (variants + 1, records + n)
+    want = {k: v for k, v in groups.items() if v[0] > 1}
+    got = {r["folded"]: (r["variants"], r["records"]) for r in jobs.key_twins(spark, folder).collect()}
+    assert want and got == want
