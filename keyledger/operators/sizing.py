@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``); counts at most
+    ``max_rows + 1`` of them, so the check stays cheap on a large table."""
+    limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged (shuffle join).
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large table.
-    """
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when ``is_small``, else unchanged (a shuffle join)."""
     return F.broadcast(df) if is_small(df, max_rows) else df

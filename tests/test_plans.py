@@ -57,3 +57,17 @@ def test_point_lookup_on_the_feed_reaches_the_scan(spark, folder):
     feed.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "key string, count bigint"), 0)
     text = plan(feed.current().where("key = 'a'"))
     assert "EqualTo(key,a)" in text
+
+
+@pytest.mark.parametrize("job", ["lookup_count", "lookup_materialized_count", "read_from_commits"])
+def test_results_do_not_depend_on_the_broadcast_bound(spark, folder, job, monkeypatch):
+    from keyledger.operators import sizing
+    broadcast = sorted(tuple(r) for r in getattr(jobs, job)(spark, folder).collect())
+    monkeypatch.setattr(sizing, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled_df = getattr(jobs, job)(spark, folder)
+        assert "BroadcastExchange" not in plan(shuffled_df)
+        assert sorted(tuple(r) for r in shuffled_df.collect()) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
