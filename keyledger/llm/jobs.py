@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm.decontaminate import find_items, hit_words, is_contaminated
+from keyledger.llm.quality import fit_quality, is_held_out, score_quality
 from keyledger.llm.repeats import cut_repeated_passages
 from keyledger.llm.similar import similar_documents
 
@@ -40,3 +41,14 @@ def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its class of equal texts, how many documents share at least 0.8 of their five-word
     shingles with it, and the group of documents these links connect."""
     return similar_documents(_table(spark, folder, "documents"))
+
+
+GOOD_SCORE = 0.3
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that its text is good, and whether its label was kept from the model."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, fit_quality(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
