@@ -3,10 +3,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm.decontaminate import find_items, hit_words, is_contaminated
+from keyledger.llm.pieces import decode_pieces, encode_pieces
 from keyledger.llm.quality import fit_quality, is_held_out, score_quality
 from keyledger.llm.repeats import cut_repeated_passages
 from keyledger.llm.similar import similar_documents
@@ -52,3 +55,19 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(docs, fit_quality(docs, _table(spark, folder, "labels")))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score",
                          (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the number of its SentencePiece ids and digests of the ids and of the text decoded from
+    them."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = decode_pieces(encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model)
+                          .drop("text"), model)
+    ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
