@@ -4,7 +4,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,8 @@ from keyledger.llm.pieces import decode_pieces, encode_pieces
 from keyledger.llm.quality import fit_quality, is_held_out, score_quality
 from keyledger.llm.repeats import cut_repeated_passages
 from keyledger.llm.similar import similar_documents
+from keyledger.llm.token_files import read_token_files, write_token_files
+from keyledger.session import new_work_dir
 
 _WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
@@ -71,3 +76,22 @@ def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
                         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _id_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = batch.column(2)
+        ids = memoryview(lists.flatten().to_numpy().astype("<u4")).cast("B")
+        ends = [0, *pa.compute.cumulative_sum(lists.value_lengths().cast(pa.int64())).to_pylist()]
+        yield pa.record_batch({
+            "doc_id": batch.column(0), "start": batch.column(1), "n_tokens": lists.value_lengths().cast(pa.int64()),
+            "ids_crc32": [crc32(ids[4 * a:4 * b]) for a, b in zip(ends, ends[1:])]})
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents' word-piece ids to Simple-8b files, reads them back, and returns where each
+    document's ids start, how many there are, and their checksum."""
+    target = new_work_dir(spark, "token_files")
+    write_token_files(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), target)
+    return read_token_files(spark, target).mapInArrow(
+        _id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
