@@ -22,7 +22,7 @@ def new_file(folder: str, suffix: str) -> str:
 def writing(path: str):
     store, name = _located(path)
     store.create_dir(name.rsplit("/", 1)[0], recursive=True)
-    with store.open_output_stream(name) as out:
+    with store.open_output_stream(name, compression=None) as out:
         yield out
 
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.llm.archive import read_archives, write_archives
 from keyledger.llm.decontaminate import find_items, hit_words, is_contaminated
 from keyledger.llm.pieces import decode_pieces, encode_pieces
 from keyledger.llm.quality import fit_quality, is_held_out, score_quality
@@ -95,3 +96,12 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     write_token_files(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), target)
     return read_token_files(spark, target).mapInArrow(
         _id_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages to WARC archives, reads them back, and returns what each page's record says: its
+    payload's size and digest, and which page holds the payload where it is stored once for several."""
+    target = new_work_dir(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), target)
+    return read_archives(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                               "refers_to")
