@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyledger.llm.archive import read_archives, write_archives
 from keyledger.llm.decontaminate import find_items, hit_words, is_contaminated
+from keyledger.llm.extract import main_text
 from keyledger.llm.pieces import decode_pieces, encode_pieces
 from keyledger.llm.quality import fit_quality, is_held_out, score_quality
 from keyledger.llm.repeats import cut_repeated_passages
@@ -105,3 +106,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(_table(spark, folder, "pages"), target)
     return read_archives(spark, target).select("page_id", "payload_bytes", "payload_digest", "record_type",
                                                "refers_to")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its main text and how many characters that has."""
+    return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
