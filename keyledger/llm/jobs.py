@@ -19,6 +19,7 @@ from keyledger.llm.quality import fit_quality, is_held_out, score_quality
 from keyledger.llm.repeats import cut_repeated_passages
 from keyledger.llm.similar import similar_documents
 from keyledger.llm.token_files import read_token_files, write_token_files
+from keyledger.llm.vectors import near_vectors
 from keyledger.session import new_work_dir
 
 _WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
@@ -111,3 +112,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, its main text and how many characters that has."""
     return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, how many others of its label have a cosine of 0.98 or more with it, the group these links
+    connect, and whether it is the one of its group to keep."""
+    return near_vectors(_table(spark, folder, "embeddings"))
