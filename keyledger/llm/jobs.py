@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyledger.llm.archive import read_archives, write_archives
 from keyledger.llm.decontaminate import find_items, hit_words, is_contaminated
 from keyledger.llm.extract import main_text
+from keyledger.llm.perspectives import rotate_perspectives
 from keyledger.llm.pieces import decode_pieces, encode_pieces
 from keyledger.llm.quality import fit_quality, is_held_out, score_quality
 from keyledger.llm.repeats import cut_repeated_passages
@@ -118,3 +119,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per embedding, how many others of its label have a cosine of 0.98 or more with it, the group these links
     connect, and whether it is the one of its group to keep."""
     return near_vectors(_table(spark, folder, "embeddings"))
+
+
+def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation written out once for each of its speakers, with the stretches to learn from."""
+    return rotate_perspectives(_table(spark, folder, "conversations"))
