@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from keyledger.llm.remembered import RememberedWords, gather
+
 SPACE = "▁"
-# A worker forgets its words beyond this many, which bounds its memory.
-REMEMBERED_WORDS = 500_000
 # Longer words are merged one by one, as every round looks at all of a word's symbols.
 LONG_WORD = 96
 _WORD = re.compile("%s(%s*[^%s]*)" % (SPACE, SPACE, SPACE))
@@ -32,26 +32,6 @@ _NONE = np.iinfo(np.int64).max
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
 
-def gather(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Concatenate the runs ``bounds[i]:bounds[i + 1]`` of ``values`` for every chosen i; returns the result
-    and its own bounds."""
-    lengths = bounds[chosen + 1] - bounds[chosen]
-    ends = np.concatenate(([0], np.cumsum(lengths)))
-    return values[np.repeat(bounds[chosen] - ends[:-1], lengths) + np.arange(ends[-1])], ends
-
-
-class _Words(dict):
-    """Numbers words as they are first looked up."""
-
-    def __init__(self) -> None:
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.new.append(word)
-        return number
-
-
 class PieceCoder:
     """Encodes and decodes with one model, given as the bytes of its file."""
 
@@ -73,7 +53,7 @@ class PieceCoder:
         self._bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
         self._load_merges(proto, normal)
         self._load_surfaces(proto, kinds)
-        self._forget()
+        self._remembered = RememberedWords(lambda words: self._encode_words([SPACE + w for w in words]))
 
     def _load_merges(self, proto, normal: dict[str, int]) -> None:
         """Symbols are the normal pieces and any further characters that occur in them."""
@@ -99,26 +79,10 @@ class PieceCoder:
         self._silent = np.array([p.type == kinds.CONTROL for p in proto.pieces])
         self._spaced = np.array([p.type == kinds.NORMAL and p.piece.startswith(SPACE) for p in proto.pieces])
 
-    def _forget(self) -> None:
-        self._words = _Words()
-        self._ids, self._id_bounds = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and each text's bounds in them. Null reads as empty."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        split = []
-        for text in texts:
-            text = self._normalize(text) if text else ""
-            split.append(_WORD.findall(text) if SPACE * 2 in text else text.split(SPACE)[1:])
-        numbers = np.fromiter(map(self._words.__getitem__, chain.from_iterable(split)), dtype=np.int64)
-        if self._words.new:
-            ids, bounds = self._encode_words([SPACE + w for w in self._words.new])
-            self._words.new = []
-            self._id_bounds = np.concatenate((self._id_bounds, bounds[1:] + len(self._ids)))
-            self._ids = np.concatenate((self._ids, ids))
-        ids, ends = gather(self._ids, self._id_bounds, numbers)
-        return ids, ends[np.concatenate(([0], np.cumsum([len(s) for s in split], dtype=np.int64)))]
+        texts = [self._normalize(text) if text else "" for text in texts]
+        return self._remembered.ids([_WORD.findall(t) if SPACE * 2 in t else t.split(SPACE)[1:] for t in texts])
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         symbol, lone = self._symbols.get, self._width - 1

@@ -25,14 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.llm.files import new_file, reading, writing
-from keyledger.llm.pieces import _Words, gather
+from keyledger.llm.remembered import RememberedWords
 from keyledger.llm.simple8b import BLOCK, pack, unpack
 
 MAGIC = b"S8BIDS01"
-REMEMBERED_WORDS = 500_000
 # A word of its own that is coded as one id; texts that hold it are coded without the memory of words.
 _MARK = "\0"
-_IDS_AT_ONCE = BLOCK * 1024
+_IDS_AT_ONCE = BLOCK * 256
 
 
 class WordTokenizer:
@@ -49,41 +48,27 @@ class WordTokenizer:
         self._mark = self._encode(_MARK)
         if len(self._mark) != 1 or self._encode("a b\nc") != [i for w in "abc" for i in self._encode(w)]:
             raise ValueError("this tokenizer does not code words one by one")
-        self._forget()
+        self._remembered = RememberedWords(self._encode_words)
 
     def _encode(self, text: str) -> list[int]:
         return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _forget(self) -> None:
-        self._words = _Words()
-        self._ids, self._bounds = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
-
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and each text's bounds in them. Null reads as empty."""
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
-        split = [text.replace("\n", " ").split(" ") if text else [] for text in texts]
-        numbers = np.fromiter(map(self._words.__getitem__, chain.from_iterable(split)), dtype=np.int64)
-        if self._words.new:
-            self._learn(self._words.new)
-            self._words.new = []
-        ids, ends = gather(self._ids, self._bounds, numbers)
-        return ids, ends[np.concatenate(([0], np.cumsum([len(s) for s in split], dtype=np.int64)))]
-
-    def _learn(self, words: list[str]) -> None:
+        return self._remembered.ids([text.replace("\n", " ").split(" ") if text else [] for text in texts])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = [w if _MARK not in w else "" for w in words]
         ids = np.array(self._encode((" %s " % _MARK).join([*plain, ""])), dtype=np.int64)
         marks = np.flatnonzero(ids == self._mark[0])
-        ids, ends = np.delete(ids, marks), marks - np.arange(len(marks))
-        lengths = np.diff(np.concatenate(([0], ends)))
+        ids, bounds = np.delete(ids, marks), np.concatenate(([0], marks - np.arange(len(marks))))
         odd = [i for i, w in enumerate(words) if _MARK in w]
         if odd:
-            parts = np.split(ids, ends[:-1])
+            parts = np.split(ids, bounds[1:-1])
             for i in odd:
                 parts[i] = np.array(self._encode(words[i]), dtype=np.int64)
-            ids, lengths = np.concatenate(parts), np.array([len(p) for p in parts])
-        self._bounds = np.concatenate((self._bounds, len(self._ids) + np.cumsum(lengths)))
-        self._ids = np.concatenate((self._ids, ids))
+            ids, bounds = np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+        return ids, bounds
 
 
 @lru_cache(maxsize=2)
