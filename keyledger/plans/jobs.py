@@ -276,7 +276,8 @@ def route_user_topics(spark: SparkSession, folder: str) -> DataFrame:
     query = route_streams.start_routed_sink(topic_log(spark, folder, stream=True), rule_list, USER_CLASS, USER_UID,
                                             work + "/routed", "user_router")
     count_streams.run_to_end(query)
-    return spark.read.parquet(work + "/routed").select(*route_streams.ROUTED_COLUMNS)
+    # a declared schema: topic names such as 0042 stay text, and an empty table can be read
+    return spark.read.schema(schemas.ROUTED).parquet(work + "/routed").select(*route_streams.ROUTED_COLUMNS)
 
 
 def audit_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,20 +306,28 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.validate_records(topic_log(spark, folder), USER_CLASS, USER_UID)
 
 
+def ingested(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Writes topic user in one pass as a typed table and a quarantine table, and reads both back."""
+    work = new_work_dir(spark, job)
+    log = records.split_by_status(topic_log(spark, folder), USER_CLASS, USER_UID)
+    log.write.partitionBy("table").parquet(work)
+    return spark.read.schema(log.schema).parquet(work)
+
+
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of topic user whose payload cannot be decoded, raw bytes kept, with the reason."""
-    return records.quarantine_records(topic_log(spark, folder), USER_CLASS, USER_UID)
+    """Sets aside the records of topic user whose payload cannot be decoded, raw bytes kept, with the reason;
+    the others go on to the typed table."""
+    return ingested(spark, folder, "quarantine_bad_records").where("table = 'quarantine'").select(
+        "topic", "partition", "offset", "timestamp", F.col("raw_key").alias("key"), F.col("raw_value").alias("value"),
+        "status")
 
 
 def ingest_user_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Ingests topic user into a typed records table and a quarantine table in one pass, then checks that
     the two add up to the input."""
-    work = new_work_dir(spark, "ingest_user_archive")
-    log = topic_log(spark, folder)
-    records.split_by_status(log, USER_CLASS, USER_UID).write.partitionBy("table").parquet(work)
-    typed = spark.read.schema(schemas.RECORDS).parquet(work + "/table=records")
-    quarantined = spark.read.parquet(work + "/table=quarantine")
-    total, kept, set_aside = log.count(), typed.count(), quarantined.count()
+    both = ingested(spark, folder, "ingest_user_archive")
+    typed = both.where("table = 'records'")
+    total, kept, set_aside = topic_log(spark, folder).count(), typed.count(), both.where("table = 'quarantine'").count()
     if kept + set_aside != total:
         raise RuntimeError("ingest lost rows: %d typed + %d quarantined != %d read" % (kept, set_aside, total))
     return typed.select(*records.RECORD_COLUMNS)

@@ -46,6 +46,15 @@ UPDATES = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
 ])
 
+# Records as routed: bytes unchanged, with the topic that receives them.
+ROUTED = T.StructType([
+    T.StructField("target_topic", T.StringType(), False),
+    T.StructField("source_partition", T.IntegerType(), False),
+    T.StructField("source_offset", T.LongType(), False),
+    T.StructField("key", T.BinaryType(), True),
+    T.StructField("value", T.BinaryType(), True),
+])
+
 # Typed rows waiting to be published.
 PUBLISH_ROWS = T.StructType([
     T.StructField("row_no", T.LongType(), False),

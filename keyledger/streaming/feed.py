@@ -10,7 +10,7 @@ Layout under the feed's root::
 Nothing is ever overwritten or deleted. A batch is written into a fresh attempt folder, and only when the
 batch has no finished attempt yet: a replayed micro-batch computes the same rows, so writing it again
 leaves the table unchanged, and an attempt cut short by a failure is simply never read. Readers take one
-finished attempt (one holding the ``_SUCCESS`` marker) per batch, the newest compaction, and the batches
+finished attempt (one holding the feed's own marker file) per batch, the newest compaction, and the batches
 after it.
 """
 
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from keyledger.operators.counts import latest_counts
 from keyledger.schemas import UPDATES
 
+# Written into an attempt's folder after its rows. Spark's own marker can be switched off, so it proves nothing.
+FINISHED = "_FINISHED"
 UPDATE_COLUMNS = [f.name for f in UPDATES.fields]
 
 
@@ -33,14 +35,14 @@ def _fs(spark: SparkSession, path: str):
 
 
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The first finished ``attempt=<id>`` folder under ``folder`` (its write holds ``_SUCCESS``), or None."""
+    """The first finished ``attempt=<id>`` folder under ``folder`` (it holds the marker), or None."""
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
         return None
     attempts = sorted(st.getPath().toString() for st in fs.listStatus(jpath)
                       if st.isDirectory() and st.getPath().getName().startswith("attempt="))
     for path in attempts:
-        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
+        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path("%s/%s" % (path, FINISHED))):
             return path
     return None
 
@@ -58,6 +60,8 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str) -> str:
         return done
     path = "%s/attempt=%s" % (folder, uuid.uuid4().hex)
     df.write.parquet(path)
+    fs, marker = _fs(spark, "%s/%s" % (path, FINISHED))
+    fs.create(marker, True).close()
     return path
 
 

@@ -1,6 +1,7 @@
 """Hand-built inputs: one payload under several keys, key edge cases, case folding and payloads."""
 
 import datetime as dt
+from collections import Counter
 import struct
 
 import pytest
@@ -17,7 +18,7 @@ TS = dt.datetime(2026, 3, 1)
 
 
 def raw_frame(spark, keys, values=None):
-    values = values or [javaser.encode_user("id-8", "Sabineqq", CLS, UID)] * len(keys)
+    values = values or [javaser.encode_user("same id", None, CLS, UID)] * len(keys)
     data = [("user", 0, i, TS, None if k is None else bytearray(k), None if v is None else bytearray(v))
             for i, (k, v) in enumerate(zip(keys, values))]
     return spark.createDataFrame(data, schemas.RAW)
@@ -28,9 +29,9 @@ def as_dict(df):
 
 
 def test_counts_by_record_key_not_payload_id(spark):
-    keys = [b"id-1", b"id-2", b"id-3", b"id-4", b"id-1", b"id-1", b"id-1"]
+    keys = [b"user/%d" % (i * i % 11) for i in range(50)]  # squares share remainders, so counts differ
     got = as_dict(counts.count_by_key(records.audit_records(raw_frame(spark, keys))))
-    assert got == {"id-1": 4, "id-2": 1, "id-3": 1, "id-4": 1}
+    assert got == {k.decode(): n for k, n in Counter(keys).items()}
 
 
 def test_key_edge_cases(spark):
@@ -50,7 +51,7 @@ def test_no_records_and_unseen_lookups(spark):
 
 @pytest.mark.parametrize("name,literal,matches", [
     ("SABINE", "sabine", True),
-    ("Sabineqq", "sabine", False),
+    ("prefixed", "prefix", False),
     ("\u017fabine", "sabine", True),   # long s
     ("sabine\n", "sabine", False),
     ("sabine ", "sabine", False),
@@ -85,7 +86,7 @@ H = javaser.class_header(CLS, UID)
 
 # Payloads made up for the test, several of them deliberately corrupted (truncated, junk, trailing bytes).
 @pytest.mark.parametrize("value,status,id_,name", [
-    (H + bytes.fromhex("74000469642D38740003416461"), "ok", "id-8", "Ada"),
+    (H + bytes.fromhex("740003713432740003416461"), "ok", "q42", "Ada"),
     (H + bytes.fromhex("7070"), "ok", None, None),
     (H + bytes.fromhex("74000070"), "ok", "", None),
     (H + bytes.fromhex("7400017871007E0003"), "ok", "x", "x"),
@@ -134,20 +135,22 @@ def test_audit_line_prints_real_partition_and_null_key(spark):
                      "Offset: 1 for topic: user and key: k at partition: 7"]
 
 
-def test_publish_one_record_keyed_by_payload_id_and_read_it_back(spark):
+def test_publishing_appends_after_existing_records(spark):
     import uuid
 
     from keyledger.sources.publish import publish
+    from keyledger.sources.topics import write_topic_table
     work = "%s/tests-%s" % (spark.conf.get("spark.checkpoint.dir").rstrip("/"), uuid.uuid4().hex)
-    rows = spark.createDataFrame([(1, "id-8", "Sabineqq")], schemas.PUBLISH_ROWS)
-    existing = spark.createDataFrame([], schemas.RAW)
+    existing = raw_frame(spark, [b"old", None, b"older"])
+    write_topic_table(existing, work + "/topic")
+    before = {str(r) for r in spark.read.parquet(work + "/topic").select(*existing.columns).collect()}
+    rows = spark.createDataFrame([(5, "west", "Mo"), (6, None, "no id"), (7, "west", None)], schemas.PUBLISH_ROWS)
     got = publish(spark, rows, existing, work + "/topic", "user", 3, CLS, UID, work + "/published").collect()
-    assert len(got) == 1
-    r = got[0]
-    assert r["offset"] is not None and r["timestamp"] is not None and 0 <= r["partition"] < 3
-    assert bytes(r["key"]) == b"id-8"
-    back = decode_payload(spark.read.parquet(work + "/topic"), "value", CLS, UID).first()
-    assert (back["status"], back["id"], back["name"], back["offset"]) == ("ok", "id-8", "Sabineqq", r["offset"])
+    after = decode_payload(spark.read.parquet(work + "/topic"), "value", CLS, UID)
+    assert len(before) == 3 and before <= {str(r) for r in after.select(*existing.columns).collect()}
+    assert sorted((r["key"] and bytes(r["key"]).decode() or "") for r in got) == ["", "west", "west"]
+    assert after.count() == 6 and {r["status"] for r in after.collect()} == {"ok"}
+    assert all(r["offset"] > 2 for r in got if r["partition"] == 0)
 
 
 def test_validate_reports_or_fails(spark):

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from keyledger.streaming.counts import run_to_end, start_checked_counts, start_c
 from keyledger.streaming.feed import ChangeFeed
 
 CLS, UID = "example.User", 1
-GOOD = javaser.encode_user("id-8", "Sabineqq", CLS, UID)
+GOOD = javaser.encode_user("any", "one", CLS, UID)
 
 
 @pytest.fixture()
@@ -38,19 +39,31 @@ def counts_of(feed):
 
 def test_restarts_emit_only_changed_keys(spark, work):
     landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
-    runs = [[b"id-1", b"id-2", b"id-3", b"id-4"], [b"id-1", b"id-1", b"id-1", None], None]
-    for i, keys in enumerate(runs):
+    totals, expected = Counter(), []
+    for batch, keys in enumerate([[b"north", b"south"] * 3, [b"south", None, b"east"], []]):
         if keys:
-            land(spark, landing, keys, start=10 * i)
-        run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), feed, "f3"))
+            land(spark, landing, keys, start=100 * batch)
+        run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), feed, "restarted"))
+        changed = {k.decode() for k in keys if k}
+        totals.update(k.decode() for k in keys if k)
+        expected += [(k, totals[k], batch) for k in changed]
     rows = sorted(tuple(r) for r in feed.read().collect())
-    assert rows == [("id-1", 1, 0), ("id-1", 4, 1), ("id-2", 1, 0), ("id-3", 1, 0), ("id-4", 1, 0)]
-    assert counts_of(feed) == {"id-1": 4, "id-2": 1, "id-3": 1, "id-4": 1}
-    replayed = [tuple(r) for r in feed.read().where("batch_id = 1").select("key", "count").collect()]
-    feed.write_batch(spark.createDataFrame(replayed, "key string, count bigint"), 1)
+    assert rows == sorted(expected) and counts_of(feed) == totals
+    feed.write_batch(spark.createDataFrame([("replayed", 1)], "key string, count bigint"), 1)
     assert sorted(tuple(r) for r in feed.read().collect()) == rows
 
 
+def test_counts_are_read_where_spark_writes_no_marker_files(spark, work):
+    conf = spark._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        feed = ChangeFeed(spark, work + "/feed")
+        feed.write_batch(spark.createDataFrame([("k", 3)], "key string, count bigint"), 0)
+        assert counts_of(feed) == {"k": 3}
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
 def test_any_split_into_batches_gives_the_batch_count(spark, work):
     landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
     keys = [b"a", b"b", b"a", None, b"", b"a\xff", b"a\xfe", b"A", b"b", b"a"]
@@ -115,8 +128,8 @@ def test_feed_keeps_finished_batches_and_ignores_cut_short_attempts(spark, work)
     feed = ChangeFeed(spark, work + "/feed")
     feed.write_batch(spark.createDataFrame([("a", 1)], "key string, count bigint"), 0)
     feed.write_batch(spark.createDataFrame([("a", 99)], "key string, count bigint"), 0)
-    # an attempt that died before its commit: files but no _SUCCESS marker
-    spark.createDataFrame([("b", 7, 1)], schemas.UPDATES).write.parquet(work + "/feed/batch=1/attempt=zz")
+    feed.write_batch(spark.createDataFrame([("b", 7)], "key string, count bigint"), 1)
+    # an attempt that died before its commit: files but no marker
     spark.createDataFrame([("b", 7, 1)], schemas.UPDATES).write.option(
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(work + "/feed/batch=2/attempt=00")
     assert counts_of(feed) == {"a": 1, "b": 7}
@@ -139,6 +152,38 @@ def test_routed_sink_restarts_without_repeats(spark, work):
     assert got == [("t-ann", 0), ("t-ann", 2), ("t-rest", 1), ("t-rest", 3)]
 
 
+def job_folder(spark, folder, values, rules=()):
+    """Input tables of the jobs that read a topic and its routing rules."""
+    from keyledger.plans import jobs
+    data = [("user", 0, i, dt.datetime(2026, 3, 1), bytearray(b"k"), bytearray(v)) for i, v in enumerate(values)]
+    spark.createDataFrame(data, schemas.RAW).write.parquet(folder + "/topic_log.parquet")
+    spark.createDataFrame(list(rules), schemas.ROUTE_RULES).write.parquet(folder + "/route_rules.parquet")
+    return jobs
+
+
+def test_topic_names_of_digits_stay_text_and_no_match_is_no_error(spark, work):
+    user = javaser.encode_user("i", "ann", *job_class())
+    jobs = job_folder(spark, work + "/a", [user], [(1, "Ann", "0042")])
+    assert [r["target_topic"] for r in jobs.route_user_topics(spark, work + "/a").collect()] == ["0042"]
+    jobs = job_folder(spark, work + "/b", [user], [(1, "bea", "0042")])
+    assert jobs.route_user_topics(spark, work + "/b").count() == 0
+
+
+def test_archives_that_are_all_good_or_all_bad(spark, work):
+    jobs = job_folder(spark, work + "/good", [javaser.encode_user("i", "ann", *job_class())] * 2)
+    assert jobs.ingest_user_archive(spark, work + "/good").count() == 2
+    assert jobs.quarantine_bad_records(spark, work + "/good").count() == 0
+    # made-up junk instead of payloads
+    jobs = job_folder(spark, work + "/bad", [b"junk", b""])
+    assert jobs.ingest_user_archive(spark, work + "/bad").count() == 0
+    assert {r["status"] for r in jobs.quarantine_bad_records(spark, work + "/bad").collect()} == {"malformed", "empty"}
+
+
+def job_class():
+    from keyledger.plans import jobs
+    return jobs.USER_CLASS, jobs.USER_UID
+
+
 def test_publish_stream_restarts_without_loss_or_repeats(spark, work):
     from keyledger.streaming.publish import fixed_end_offsets, start_publisher
     landing, topic = work + "/rows", work + "/topic"
