@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from keyledger.operators.sizing import broadcast_if_small
 
 
+# With more committed positions than this, only the join applies them.
+PUSHED_POSITIONS = 200
+
+
 def _positions(committed: DataFrame, app_id: str, topics: Iterable[str]) -> DataFrame:
     return (committed.where((F.col("app_id") == app_id) & F.col("topic").isin(list(topics)))
             .groupBy("topic", "partition").agg(F.max("next_offset").alias("committed_offset")))
@@ -23,8 +27,15 @@ def _positions(committed: DataFrame, app_id: str, topics: Iterable[str]) -> Data
 def unprocessed(records: DataFrame, committed: DataFrame, app_id: str, topics: Iterable[str]) -> DataFrame:
     """Records of ``topics`` at or past ``app_id``'s committed positions (all of an uncommitted partition)."""
     topics = list(topics)
-    positions = broadcast_if_small(_positions(committed, app_id, topics))
-    return (records.where(F.col("topic").isin(topics))
+    positions = _positions(committed, app_id, topics)
+    known = positions.limit(PUSHED_POSITIONS + 1).collect()
+    records = records.where(F.col("topic").isin(topics))
+    if len(known) <= PUSHED_POSITIONS:  # plain comparisons reach the scan, which then skips the processed part
+        for p in known:
+            records = records.where((F.col("topic") != p["topic"]) | (F.col("partition") != p["partition"])
+                                    | (F.col("offset") >= p["committed_offset"]))
+    positions = broadcast_if_small(positions)
+    return (records
             .join(positions, ["topic", "partition"], "left")
             .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
             .drop("committed_offset"))
@@ -39,3 +50,18 @@ def next_commit_offsets(records: DataFrame, committed: DataFrame, app_id: str, t
     return (ends.join(_positions(committed, app_id, topics), ["topic", "partition"], "full")
             .select(F.lit(app_id).alias("app_id"), "topic", "partition",
                     F.greatest("committed_offset", "log_next").alias("next_offset")))
+
+
+def consumer_lag(records: DataFrame, committed: DataFrame) -> DataFrame:
+    """Per application and partition of the topics it consumes: the committed position, how many different
+    records are past it (all if it is null), and the time of the oldest of them."""
+    place = ["topic", "partition"]
+    positions = committed.groupBy("app_id", *place).agg(F.max("next_offset").alias("next_offset"))
+    log = records.groupBy(*place, "offset").agg(F.min("timestamp").alias("timestamp"))
+    seen = (log.join(broadcast_if_small(committed.select("app_id", "topic").distinct()), "topic")
+            .join(broadcast_if_small(positions), ["app_id", *place], "left"))
+    pending = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    lag = seen.groupBy("app_id", *place).agg(F.count(F.when(pending, 1)).alias("pending"),
+                                             F.min(F.when(pending, F.col("timestamp"))).alias("oldest_pending"))
+    return positions.join(lag, ["app_id", *place], "full").select(
+        "app_id", *place, "next_offset", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"), "oldest_pending")

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast to every task without a shuffle.
+# Largest table broadcast to every task without a shuffle: rows, and bytes of its text and binary columns.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``); counts at most
-    ``max_rows + 1`` of them, so the check stays cheap on a large table."""
+    """Whether ``df`` has at most ``max_rows`` rows (default ``BROADCAST_MAX_ROWS``) and few enough bytes. Every
+    task sends one row of totals."""
     limit = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    sizes = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    total = df.agg(F.count("*").alias("rows"), F.sum(sum(sizes, F.lit(0)).cast("bigint")).alias("bytes")).first()
+    return total["rows"] <= limit and (total["bytes"] or 0) <= BROADCAST_MAX_BYTES
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -217,6 +217,12 @@ def next_commit_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.next_commit_offsets(topic_log(spark, folder, topics), committed, COUNTER_APP, topics)
 
 
+def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each application is behind, per topic partition, and the time of its oldest waiting record."""
+    return offsets.consumer_lag(table(spark, folder, "topic_log", schemas.RAW),
+                                table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS))
+
+
 def resume_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Continues the audit trail from the audit application's committed positions.
 
