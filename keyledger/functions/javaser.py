@@ -226,6 +226,19 @@ class _Reader:
             raise _Malformed("invalid handle")
         return self.handles[handle]
 
+    def read(self):
+        """The next object. The methods below yield the parts they need read, and this loop keeps them on a
+        stack of its own, so nesting is limited by memory only."""
+        parts, value = [self.object()], None
+        while parts:
+            try:
+                parts.append(parts[-1].send(value))
+                value = None
+            except StopIteration as done:
+                parts.pop()
+                value = done.value
+        return value
+
     # content := object | blockdata
     def content(self):
         tc = self.peek()
@@ -237,7 +250,7 @@ class _Reader:
             self.u8()
             self.take(self.i32())
             return None
-        return self.object()
+        return (yield self.object())
 
     def object(self):
         tc = self.u8()
@@ -258,19 +271,19 @@ class _Reader:
             return text
         if tc in (TC_CLASSDESC, TC_PROXYCLASSDESC):
             self.pos -= 1
-            return self.class_desc()
+            return (yield self.class_desc())
         if tc == TC_OBJECT:
-            return self.new_object()
+            return (yield self.new_object())
         if tc == TC_ARRAY:
-            return self.array()
+            return (yield self.array())
         if tc == TC_CLASS:
-            desc = self.class_desc()
+            desc = yield self.class_desc()
             self.new_handle(desc)
             return desc
         if tc == TC_ENUM:
-            desc = self.class_desc()
+            desc = yield self.class_desc()
             slot = self.new_handle(None)
-            constant = self.object()
+            constant = yield self.object()
             if not isinstance(constant, str):
                 raise _Malformed("enum constant is not a string")
             self.handles[slot] = ("enum", desc, constant)
@@ -298,35 +311,35 @@ class _Reader:
                 if code in PRIMITIVE_SIZES:
                     fields.append((code, field_name, None))
                 elif code in ("L", "["):
-                    type_name = self.object()
+                    type_name = yield self.object()
                     if not isinstance(type_name, str):
                         raise _Malformed("field type is not a string")
                     fields.append((code, field_name, type_name))
                 else:
                     raise _Malformed("bad field type code")
-            self.annotation()
+            yield self.annotation()
             desc = _ClassDesc(name, uid, flags, fields, None)
             self.handles[slot] = desc
-            desc.super_desc = self.class_desc()
+            desc.super_desc = yield self.class_desc()
             return desc
         if tc == TC_PROXYCLASSDESC:
             slot = self.new_handle(None)
             for _ in range(self.i32()):
                 self.utf()
-            self.annotation()
+            yield self.annotation()
             desc = _ClassDesc("<proxy>", 0, SC_SERIALIZABLE, [], None)
             self.handles[slot] = desc
-            desc.super_desc = self.class_desc()
+            desc.super_desc = yield self.class_desc()
             return desc
         raise _Malformed("expected a class descriptor")
 
     def annotation(self):
         while self.peek() != TC_ENDBLOCKDATA:
-            self.content()
+            yield self.content()
         self.u8()
 
     def new_object(self):
-        desc = self.class_desc()
+        desc = yield self.class_desc()
         if desc is None:
             raise _Malformed("object without class")
         obj = _Object(desc)
@@ -334,24 +347,26 @@ class _Reader:
         chain = []
         while desc is not None:
             chain.append(desc)
+            if len(chain) > self.pos:  # each takes at least a byte
+                raise _Malformed("a class is its own superclass")
             desc = desc.super_desc
         for level in reversed(chain):
             if level.flags & SC_EXTERNALIZABLE:
                 if not level.flags & SC_BLOCK_DATA:
                     raise _Malformed("externalizable data without block data")
-                self.annotation()
+                yield self.annotation()
                 continue
             for code, field_name, _ in level.fields:
                 if code in PRIMITIVE_SIZES:
                     obj.values[field_name] = self.take(PRIMITIVE_SIZES[code])
                 else:
-                    obj.values[field_name] = self.object()
+                    obj.values[field_name] = yield self.object()
             if level.flags & SC_WRITE_METHOD:
-                self.annotation()
+                yield self.annotation()
         return obj
 
     def array(self):
-        desc = self.class_desc()
+        desc = yield self.class_desc()
         if desc is None or not desc.name.startswith("["):
             raise _Malformed("array without array class")
         self.new_handle(desc)
@@ -363,7 +378,7 @@ class _Reader:
             self.take(size * PRIMITIVE_SIZES[element])
         else:
             for _ in range(size):
-                self.object()
+                yield self.object()
         return desc
 
 
@@ -380,10 +395,10 @@ def decode_user(value: bytes | None, class_name: str, uid: int | None = None):
     try:
         if reader.take(4) != STREAM_MAGIC + STREAM_VERSION:
             raise _Malformed("bad stream header")
-        obj = reader.object()
+        obj = reader.read()
         if reader.pos != len(value):
             raise _Malformed("trailing bytes")
-    except (_Malformed, struct.error, IndexError, OverflowError, MemoryError, RecursionError):
+    except (_Malformed, struct.error, IndexError, OverflowError, MemoryError):
         return MALFORMED, None, None
     if obj is None:
         return NULL_PAYLOAD, None, None

@@ -195,6 +195,8 @@ def append_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     history = count_changes(spark, folder)
     last = history.agg(F.max("batch_id")).first()[0]
     batch_id = 0 if last is None else last + 1
+    if last is not None:  # so that the feed's current counts also hold the keys that did not change
+        feed.write_compacted(counts.latest_counts(history), last)
     committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS)
     new = records.audit_records(offsets.unprocessed(topic_log(spark, folder), committed, COUNTER_APP, [USER_TOPIC]))
     feed.write_batch(counts.next_batch(history, new, batch_id).select("key", "count"), batch_id)

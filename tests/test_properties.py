@@ -91,3 +91,13 @@ def test_spark_decode_agrees_with_python_on_damaged_payloads(spark, values):
     df = spark.createDataFrame([(bytearray(v),) for v in values], "value binary")
     got = [tuple(r) for r in decode_payload(df, "value", CLS, UID).select("status", "id", "name").collect()]
     assert got == [javaser.decode_user(v, CLS, UID) for v in values]
+
+
+def test_nesting_depth_does_not_change_the_status():
+    # made up for the test: an array of one array of one array, and so on, complete down to a null
+    first = bytes.fromhex("757200") + b"\x13[Ljava.lang.Object;" + bytes(8) + bytes.fromhex("02000078700000" "0001")
+    for levels in (0, 200, 5000):
+        inner = bytes.fromhex("75" "71007e0000" "00000001") * levels
+        payload = javaser.STREAM_MAGIC + javaser.STREAM_VERSION + first + inner + b"p"
+        assert javaser.decode_user(payload, CLS, UID) == ("wrong_class", None, None)
+        assert javaser.decode_user(payload[:-1], CLS, UID) == ("malformed", None, None)
