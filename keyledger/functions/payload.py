@@ -3,8 +3,8 @@
 Most payloads follow one fixed layout (see ``javaser``): a known class header, then two string fields.
 That layout is parsed here with built-in expressions (``substring``, ``hex``/``conv`` for lengths,
 ``is_valid_utf8``), so it runs inside whole-stage codegen. Only payloads the JVM expression cannot settle
-exactly -- another layout, dirty bytes, or text that needs modified UTF-8 (U+0000, characters above
-U+FFFF) -- are sent to a pandas UDF, and only their bytes are: every other row passes a null, which costs
+exactly -- another layout, dirty bytes, or text that needs modified UTF-8 (some forms of U+0000, characters
+above U+FFFF) -- are sent to a pandas UDF, and only their bytes are: every other row passes a null, which costs
 almost nothing in the Arrow batch. The UDF runs directly after the scan, before the parse, so the rows it
 buffers are narrow.
 """
@@ -23,10 +23,9 @@ from keyledger.functions.columns import settle
 
 PAYLOAD_STRUCT = T.StructType([T.StructField(n, T.StringType()) for n in ("status", "id", "name")])
 
-# Bytes where modified UTF-8 (as Java reads it) and UTF-8 can disagree: C0 and C1 start overlong 2-byte
-# forms (C0 80 is U+0000), E0 may start an overlong 3-byte form, ED starts surrogates, F0 to F4 start
-# 4-byte sequences, which modified UTF-8 rejects.
-_SPECIAL_BYTES = [b"\xc0", b"\xc1", b"\xe0", b"\xed", b"\xf0", b"\xf1", b"\xf2", b"\xf3", b"\xf4"]
+# Bytes that start 4-byte sequences, which modified UTF-8 (as Java reads it) rejects. Any other valid UTF-8 reads
+# the same both ways; what modified UTF-8 allows beyond that (overlong forms, surrogates) is not valid UTF-8.
+_SPECIAL_BYTES = [b"\xf0", b"\xf1", b"\xf2", b"\xf3", b"\xf4"]
 # Regex that finds text modified UTF-8 writes differently from UTF-8: U+0000 and supplementary characters.
 _NEEDS_MODIFIED_UTF8 = "[\\x{0}\\x{10000}-\\x{10FFFF}]"
 
@@ -40,12 +39,6 @@ def _unsigned(chunk: Column) -> Column:
     return F.conv(F.hex(chunk), 16, 10).try_cast("bigint")
 
 
-def _plain_text(data: Column) -> Column:
-    """Text of a field without special bytes (``_SPECIAL_BYTES``), or null when the bytes are not UTF-8."""
-    as_text = data.cast("string")
-    return F.when(F.is_valid_utf8(as_text), as_text)
-
-
 def _field(value: Column, tag_pos: Column):
     """Parse one string field starting at ``tag_pos`` (1-based): returns (tag, header bytes, length)."""
     tag = F.substring(value, tag_pos, 1)
@@ -82,8 +75,7 @@ def decode_payload(df: DataFrame, value: str = "value", class_name: str = "",
     Only the three output columns are added to ``df``.
 
     Plan shape: a cheap check first picks the payloads the JVM parse cannot settle exactly -- another
-    header, an unusual field tag, or a byte after the header where modified UTF-8 and UTF-8 may differ
-    (C0, C1, E0, ED, F0-F4) -- and only those go through the Python decoder, right after the scan. The
+    header, an unusual field tag, a byte F0-F4 after the header, or text that is not valid UTF-8 -- and only those go through the Python decoder, right after the scan. The
     full parse of everything else then runs in one codegen stage. Any such payload the parse rejects is
     malformed. The parse is staged over projections so each offset is computed once; Catalyst keeps the
     stages apart because their expressions are reused and not cheap.
@@ -131,20 +123,24 @@ def decode_payload(df: DataFrame, value: str = "value", class_name: str = "",
         t + "name_header": F.when(name_is_id, F.lit(5)).otherwise(name_header),
         t + "name_len": F.when(name_is_id, F.lit(0).cast("bigint")).otherwise(name_len_),
     })
+    name_len_ = c("name_len")
+    id_text = F.substring(v, F.lit(id_pos) + c("id_header"),
+                          F.when(c("id_len") <= size, c("id_len")).cast("int")).cast("string")
+    name_text = F.substring(v, name_at + c("name_header"),
+                            F.when(name_len_ <= size, name_len_).cast("int")).cast("string")
+    df = df.withColumn(t + "utf8", F.coalesce(F.is_valid_utf8(id_text), F.lit(True))
+                       & F.coalesce(F.is_valid_utf8(name_text), F.lit(True)))
     simple = F.coalesce(c("header_ok") & c("id_header").isNotNull() & c("name_header").isNotNull()
-                        & ~c("special"), F.lit(False))
+                        & ~c("special") & c("utf8"), F.lit(False))
     null_payload = v.isNull() | (v == _binary(javaser.SERIALIZED_NULL))
     empty = size == 0
     # stage 3: the exact decoder for what the JVM parse cannot settle
     df = df.withColumn(t + "rest", _rest_decoder(class_name, uid)(F.when(~null_payload & ~empty & ~simple, v)))
     # stage 4: the JVM parse of the simple payloads
-    name_len_ = c("name_len")
     end = name_at + c("name_header") + name_len_
-    id_data = F.substring(v, F.lit(id_pos) + c("id_header"), F.when(c("id_len") <= size, c("id_len")).cast("int"))
-    name_data = F.substring(v, name_at + c("name_header"), F.when(name_len_ <= size, name_len_).cast("int"))
     df = df.withColumns({
-        t + "id_text": _plain_text(id_data),
-        t + "name_text": _plain_text(name_data),
+        t + "id_text": id_text,
+        t + "name_text": name_text,
         t + "exact": F.coalesce(size == end - 1, F.lit(False)),
     })
     id_ok = c("id_null") | c("id_text").isNotNull()

@@ -75,9 +75,12 @@ def lookup_latest(probes: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def latest_counts(feed: DataFrame) -> DataFrame:
-    """One row per key: its count at its highest ``batch_id``, and that batch (repeated rows are harmless)."""
-    return feed.groupBy("key").agg(F.max_by("count", "batch_id").alias("count"),
-                                   F.max("batch_id").alias("batch_id"))
+    """One row per key: its count at its highest ``batch_id``, and that batch (repeated rows are harmless).
+
+    The key is every column other than ``count`` and ``batch_id``.
+    """
+    key = [c for c in feed.columns if c not in ("count", "batch_id")]
+    return feed.groupBy(*key).agg(F.max_by("count", "batch_id").alias("count"), F.max("batch_id").alias("batch_id"))
 
 
 def scan_counts(feed: DataFrame) -> DataFrame:
@@ -101,19 +104,11 @@ def changes_since(feed: DataFrame, batch_id: int) -> DataFrame:
             .where(F.col("batch_id") > batch_id))
 
 
-def resume_counts(feed: DataFrame, new_records: DataFrame) -> DataFrame:
-    """Totals after adding new records to the counts a feed ends with; keys from either side are kept."""
-    prior = latest_counts(feed).select("key", F.col("count").alias("prior"))
-    fresh = count_by_key(new_records).withColumnRenamed("count", "new")
-    return (prior.join(fresh, "key", "full")
-            .select("key", (F.coalesce("prior", F.lit(0)) + F.coalesce("new", F.lit(0))).alias("count")))
+def add_to_latest(feed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """New totals of the keys in ``fresh`` (one row per key with its ``count``): what the feed ends with, plus it.
 
-
-def next_batch(feed: DataFrame, new_records: DataFrame, batch_id: int) -> DataFrame:
-    """The change-feed rows of batch ``batch_id``: new totals of the keys that received new records."""
-    fresh = count_by_key(new_records).withColumnRenamed("count", "new")
-    prior = latest_counts(feed.join(fresh.select("key"), "key", "left_semi")).select(
-        "key", F.col("count").alias("prior"))
-    return (fresh.join(prior, "key", "left")
-            .select("key", (F.coalesce("prior", F.lit(0)) + F.col("new")).alias("count"),
-                    F.lit(batch_id).cast("bigint").alias("batch_id")))
+    The feed is folded to one row per key before the join, so a key with many batches is one row there.
+    """
+    key = [c for c in fresh.columns if c != "count"]
+    prior = latest_counts(feed).select(*key, F.col("count").alias("prior"))
+    return fresh.join(prior, key, "left").select(*key, (F.coalesce("prior", F.lit(0)) + F.col("count")).alias("count"))

@@ -79,6 +79,19 @@ def status_by_partition(raw: DataFrame, class_name: str, uid: int | None = None)
                  F.max("offset").alias("last_offset")))
 
 
+def latest_users(raw: DataFrame, class_name: str, uid: int | None = None) -> DataFrame:
+    """The newest id and name per record key (bytes), without the users whose newest record is a deletion.
+
+    Records that no reader understands are passed over. The newest record has the highest offset, then partition;
+    a null or empty payload deletes. Every task keeps one record per key before the shuffle.
+    """
+    known = (with_status(raw.where(F.col("key").isNotNull()), class_name, uid)
+             .where(~F.col("status").isin("malformed", "wrong_class")))
+    newest = F.max_by(F.struct("status", "id", "name", "partition", "offset", "timestamp"), F.struct("offset", "partition"))
+    return (known.groupBy("key").agg(newest.alias("newest")).where(F.col("newest.status") == "ok")
+            .select("key", *["newest." + c for c in ("id", "name", "partition", "offset", "timestamp")]))
+
+
 def split_by_status(raw: DataFrame, class_name: str, uid: int | None = None) -> DataFrame:
     """One frame holding both outcomes, for a single partitioned write: ``table`` is ``records`` for
     decodable rows (typed columns) and ``quarantine`` for the rest (raw bytes and status)."""

@@ -1,26 +1,17 @@
-"""Routing records by ordered rules on their payload name."""
+"""Routing records by ordered rules on their payload name.
 
-from __future__ import annotations
+Rules are a table (``rule_no, match_name, target_topic``). A record takes the rule with the lowest ``rule_no``
+whose ``match_name`` equals its name ignoring case; a null ``match_name`` matches every record. Names and rules
+are folded once and joined, so the cost of a record does not depend on the number of rules.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.functions.casefold import equals_ignore_case
-from keyledger.functions.columns import settle
-
-# Rules are a configuration table; each becomes one comparison in the plan.
-MAX_RULES = 10_000
-# Rules per CASE expression, which keeps each generated method inside the JVM's size limit.
-RULES_PER_CHAIN = 200
-
-
-@dataclass(frozen=True)
-class Rule:
-    rule_no: int
-    match_name: str | None  # None matches every record
-    target_topic: str
+from keyledger.functions.casefold import equals_ignore_case, fold_case
+from keyledger.operators.sizing import broadcast_if_small
 
 
 def filter_ignore_case(df: DataFrame, literal: str, column: str = "name") -> DataFrame:
@@ -28,74 +19,45 @@ def filter_ignore_case(df: DataFrame, literal: str, column: str = "name") -> Dat
     return df.where(equals_ignore_case(column, literal))
 
 
-def load_rules(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Rule]:
-    """Rules in ascending ``rule_no``; the table is brought to the driver only after its size is checked."""
-    taken = rules.select("rule_no", "match_name", "target_topic").limit(max_rules + 1).collect()
-    if len(taken) > max_rules:
-        raise ValueError("more than %d routing rules" % max_rules)
-    return sorted((Rule(r["rule_no"], r["match_name"], r["target_topic"]) for r in taken),
-                  key=lambda r: r.rule_no)
-
-
-def _chain(rules: list[Rule], name: Column) -> Column:
-    out = None
-    for rule in rules:
-        cond = F.lit(True) if rule.match_name is None else equals_ignore_case(name, rule.match_name)
-        out = F.when(cond, F.lit(rule.rule_no)) if out is None else out.when(cond, F.lit(rule.rule_no))
-    return out if out is not None else F.lit(None).cast("int")
-
-
-def first_matching_rule(rules: list[Rule], column: str = "name") -> Column:
-    """``rule_no`` of the first rule the ``column`` satisfies, or null; the first match wins.
+def route(df: DataFrame, rules: DataFrame, column: str = "name") -> DataFrame:
+    """Add ``rule_no`` and ``route`` (the target topic) of the first rule each row satisfies, null if none does.
 
-    Rules after a catch-all can never match and are left out of the expression.
+    The records are not shuffled while the rules are few enough to broadcast. ``df`` may be a stream.
     """
-    live: list[Rule] = []
-    for rule in rules:
-        live.append(rule)
-        if rule.match_name is None:
-            break
-    chains = [_chain(live[i:i + RULES_PER_CHAIN], F.col(column)) for i in range(0, len(live), RULES_PER_CHAIN)]
-    return F.coalesce(*chains) if len(chains) > 1 else chains[0] if chains else F.lit(None).cast("int")
-
-
-def route(df: DataFrame, rules: list[Rule], column: str = "name") -> DataFrame:
-    """Add ``rule_no`` and ``route`` (the target topic) of the first rule each row satisfies.
-
-    The rule is matched once per row, even where a later filter reads the route (see ``settle``).
-    """
-    target = F.lit(None).cast("string")
-    df = settle(df, {"rule_no": first_matching_rule(rules, column)})
-    if rules:
-        mapping = F.create_map(*[x for r in rules for x in (F.lit(r.rule_no), F.lit(r.target_topic))])
-        target = mapping[F.col("rule_no")]
-    return df.withColumn("route", target)
-
-
-def branch(df: DataFrame, rules: list[Rule], target_topic: str, column: str = "name") -> DataFrame:
+    everything = F.when(F.col("match_name").isNull(), F.col("rule_no"))
+    known = rules.agg(F.min(everything).alias("rule_no"), F.min_by("target_topic", everything).alias("route"),
+                      F.max(F.length("match_name")).alias("longest")).first()
+    named = rules.where(F.col("match_name").isNotNull())
+    if known["rule_no"] is not None:  # rules after one that matches everything are never reached
+        named = named.where(F.col("rule_no") < known["rule_no"])
+    first = (named.groupBy(fold_case("match_name").alias("__folded"))
+             .agg(F.min("rule_no").alias("__rule_no"), F.min_by("target_topic", "rule_no").alias("__route")))
+    folded = F.when(F.length(column) <= (known["longest"] or 0), fold_case(column))
+    kept = [c for c in df.columns if c not in ("rule_no", "route")]
+    return (df.withColumn("__folded", folded).join(broadcast_if_small(first), "__folded", "left")
+            .select(*kept, F.coalesce("__rule_no", F.lit(known["rule_no"]).cast("int")).alias("rule_no"),
+                    F.when(F.col("__rule_no").isNotNull(), F.col("__route")).otherwise(F.lit(known["route"])).alias("route")))
+
+
+def branch(df: DataFrame, rules: DataFrame, target_topic: str, column: str = "name") -> DataFrame:
     """The rows of one route: those whose first matching rule sends them to ``target_topic``."""
     return route(df, rules, column).where(F.col("route") == target_topic)
 
 
-def branch_first_match(records: DataFrame, rules: list[Rule]) -> DataFrame:
+def branch_first_match(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Each record with the route of the first rule its name satisfies (null when none does)."""
     return route(records, rules).select("partition", "offset", "key", "name", "route")
 
 
-def count_by_route(records: DataFrame, rules: list[Rule]) -> DataFrame:
+def count_by_route(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Records per (route, key); records with a null key or no route are not counted."""
     routed = route(records, rules).where(F.col("route").isNotNull() & F.col("key").isNotNull())
     return routed.groupBy("route", "key").agg(F.count(F.lit(1)).alias("count"))
 
 
-def route_volume(records: DataFrame, rules_table: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Records each rule receives, one row per rule, 0 for a rule that is never reached.
-
-    The per-rule counts have at most one row per rule, a size already checked by ``load_rules``, so they
-    are broadcast to the join with the rules table.
-    """
+def route_volume(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Records each rule receives, one row per rule, 0 for a rule that is never reached."""
     per_rule = (route(records, rules).where(F.col("rule_no").isNotNull())
                 .groupBy("rule_no").agg(F.count(F.lit(1)).alias("records")))
-    return (rules_table.select("rule_no", "target_topic")
-            .join(F.broadcast(per_rule), "rule_no", "left")
+    return (rules.select("rule_no", "target_topic").join(per_rule, "rule_no", "left")
             .select("rule_no", "target_topic", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))

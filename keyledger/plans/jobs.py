@@ -3,7 +3,9 @@
 Each job takes a session and the folder holding the input tables (``topic_log``, ``publish_rows``,
 ``route_rules``, ``lookup_keys``, ``count_changes``, ``committed_offsets``, one Parquet file each) and
 returns a DataFrame. Jobs that keep state (streams, appended tables, checkpoints) write under a fresh folder
-in the cluster's shared checkpoint folder (``spark.checkpoint.dir``) and return a read of what they wrote.
+in the cluster's shared checkpoint folder (``spark.checkpoint.dir``) and return a read of what they wrote. Those
+with a ``home`` argument keep their state in that folder instead, and a later run with the same ``home`` continues
+where the last one ended.
 
 The deployment these jobs serve: records of topic ``user`` carry payloads of class
 ``net.sample.accounts.User`` with serial version uid ``5A17C3E29B04D1F6``; the topic has 12 partitions;
@@ -21,14 +23,14 @@ from pyspark.sql.types import StructType
 from keyledger import schemas
 from keyledger.functions.casefold import equals_ignore_case
 from keyledger.operators import counts, offsets, records, routing
-from keyledger.session import new_work_dir, prepare_streaming
+from keyledger.session import new_work_dir, prepare_partitioned_writes, prepare_streaming
 from keyledger.sources import publish as publishing
 from keyledger.sources.topics import RAW_COLUMNS, read_topic_table
 from keyledger.streaming import audit as audit_streams
 from keyledger.streaming import counts as count_streams
 from keyledger.streaming import publish as publish_streams
 from keyledger.streaming import route as route_streams
-from keyledger.streaming.feed import ChangeFeed
+from keyledger.streaming.feed import BatchTable, ChangeFeed
 
 USER_TOPIC = "user"
 EU_TOPIC = "user-eu"
@@ -37,6 +39,8 @@ USER_CLASS = "net.sample.accounts.User"
 USER_UID = 0x5A17C3E29B04D1F6
 COUNTER_APP = "acct-counter"
 AUDIT_APP = "acct-audit"
+# Name of the counting application's table of counts, below its application id.
+COUNT_STORE = "user-count-state-store"
 # Literal that ``filter_ignore_case`` selects names by.
 NAME_LITERAL = "kessa"
 # Batch that ``counts_as_of_batch`` and ``count_changes_since`` read the feed at.
@@ -65,9 +69,8 @@ def ok_user_records(spark: SparkSession, folder: str) -> DataFrame:
     return user_records(spark, folder).where(F.col("status") == "ok")
 
 
-def rules(spark: SparkSession, folder: str):
-    rules_table = table(spark, folder, "route_rules", schemas.ROUTE_RULES)
-    return rules_table, routing.load_rules(rules_table)
+def rules(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "route_rules", schemas.ROUTE_RULES)
 
 
 def count_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,30 +141,43 @@ def lookup_materialized_count(spark: SparkSession, folder: str) -> DataFrame:
     return counts.lookup_latest(probes, count_changes(spark, folder))
 
 
-def materialize_counts(spark: SparkSession, folder: str) -> DataFrame:
+def count_store(spark: SparkSession, home: str) -> ChangeFeed:
+    """The counting application's table of counts below ``home``."""
+    return ChangeFeed.named(spark, home, COUNTER_APP, COUNT_STORE)
+
+
+def query_counts(spark: SparkSession, folder: str, home: str) -> DataFrame:
+    """The current count of each requested key, from the table that another run keeps in ``home``."""
+    return counts.lookup_latest(table(spark, folder, "lookup_keys", schemas.LOOKUP_KEYS), count_store(spark, home).read())
+
+
+def materialize_counts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Streams topic user into a named, checkpointed change feed and reads the final counts from it."""
     prepare_streaming(spark)
-    feed = ChangeFeed(spark, new_work_dir(spark, "materialize_counts"))
+    feed = count_store(spark, home or new_work_dir(spark, "materialize_counts"))
     query = count_streams.start_counts(topic_log(spark, folder, stream=True), feed, "user_counts")
     count_streams.run_to_end(query)
     return feed.current().select("key", "count")
 
 
-def user_count_app(spark: SparkSession, folder: str) -> DataFrame:
+def user_count_app(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """The whole application: audit every record, check every payload, keep running counts per key.
 
     Raises ``BadRecordError`` naming the first bad record it meets; no count that includes it is written.
     """
+    return _count_checked(spark, topic_log(spark, folder, stream=True), home or new_work_dir(spark, "user_count_app"))
+
+
+def _count_checked(spark: SparkSession, log: DataFrame, home: str) -> DataFrame:
+    """Audits, checks and counts the stream ``log`` with all state in ``home``."""
     prepare_streaming(spark)
-    work = new_work_dir(spark, "user_count_app")
-    feed = ChangeFeed(spark, work + "/counts")
-    audit = audit_streams.start_audit_trail(topic_log(spark, folder, stream=True), work + "/audit", "user_audit")
-    count_query = count_streams.start_checked_counts(
-        topic_log(spark, folder, stream=True), feed, USER_CLASS, USER_UID, "user_checked_counts")
+    feed = count_store(spark, home)
+    audit = audit_streams.start_audit_trail(log, home + "/audit", "user_audit")
+    count_query = count_streams.start_checked_counts(log, USER_TOPIC, feed, USER_CLASS, USER_UID, "user_checked_counts")
     try:
         count_streams.run_to_end(count_query)
     except Exception as exc:
-        audit.awaitTermination()
+        audit.stop()  # its checkpoint lets the next run continue the trail
         raise _bad_record_cause(exc) from exc
     count_streams.run_to_end(audit)
     return feed.current().select("key", "count")
@@ -175,32 +191,55 @@ def _bad_record_cause(exc: Exception) -> Exception:
     return records.BadRecordError(found.group(1), int(found.group(2)), int(found.group(3)), found.group(4))
 
 
-def resume_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Continues the counts from the change feed with the records past the committed positions.
+def _continued_feed(spark: SparkSession, folder: str, home: str) -> ChangeFeed:
+    """The table of counts in ``home``. A new one begins with the totals in ``count_changes``, compacted to one row per
+    key, and the positions in ``committed_offsets``."""
+    feed = count_store(spark, home)
+    if feed.last_batch_id() is None:
+        history = count_changes(spark, folder)
+        last = history.agg(F.max("batch_id")).first()[0]
+        committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS)
+        feed.write_compacted(counts.latest_counts(history), -1 if last is None else last,
+                             committed.where(F.col("app_id") == COUNTER_APP))
+    return feed
 
-    Writes the resumed totals as the counts table and then the advanced positions, and returns the totals.
-    """
-    work = new_work_dir(spark, "resume_counts")
-    committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS)
-    log = topic_log(spark, folder)
-    new = records.audit_records(offsets.unprocessed(log, committed, COUNTER_APP, [USER_TOPIC]))
-    counts.resume_counts(count_changes(spark, folder), new).write.parquet(work + "/counts")
-    offsets.next_commit_offsets(log, committed, COUNTER_APP, [USER_TOPIC]).write.parquet(work + "/committed")
-    return spark.read.schema(schemas.COUNTS).parquet(work + "/counts")
+
+def _with_next_batch(spark: SparkSession, folder: str, home: str) -> ChangeFeed:
+    """``_continued_feed`` after one more batch: the new totals of keys with records past the positions it had
+    reached, stored together with the advanced positions."""
+    feed = _continued_feed(spark, folder, home)
+    if feed.is_streamed():
+        raise ValueError("the table at %s is written by a stream" % feed.root)
+    log, committed = topic_log(spark, folder), feed.positions()
+    new = counts.count_by_key(records.audit_records(offsets.unprocessed(log, committed, COUNTER_APP, [USER_TOPIC])))
+    feed.write_batch(counts.add_to_latest(feed.read(), new), feed.last_batch_id() + 1,
+                     offsets.next_commit_offsets(log, committed, COUNTER_APP, [USER_TOPIC]))
+    return feed
+
+
+def resume_counts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Continues the counts from the change feed with the records past the committed positions; returns all totals."""
+    return compact_then_append(spark, folder, home or new_work_dir(spark, "resume_counts")).select("key", "count")
 
 
-def append_count_batch(spark: SparkSession, folder: str) -> DataFrame:
+def append_count_batch(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Appends the next change-feed batch: new totals of keys with records past the committed positions."""
-    feed = ChangeFeed(spark, new_work_dir(spark, "append_count_batch"))
-    history = count_changes(spark, folder)
-    last = history.agg(F.max("batch_id")).first()[0]
-    batch_id = 0 if last is None else last + 1
-    if last is not None:  # so that the feed's current counts also hold the keys that did not change
-        feed.write_compacted(counts.latest_counts(history), last)
-    committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS)
-    new = records.audit_records(offsets.unprocessed(topic_log(spark, folder), committed, COUNTER_APP, [USER_TOPIC]))
-    feed.write_batch(counts.next_batch(history, new, batch_id).select("key", "count"), batch_id)
-    return feed.read().where(F.col("batch_id") == batch_id)
+    feed = _with_next_batch(spark, folder, home or new_work_dir(spark, "append_count_batch"))
+    return feed.read().where(F.col("batch_id") == feed.last_batch_id())
+
+
+def compact_then_append(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Compacts the change feed, appends the next batch to it, and reads each key's latest count and its batch."""
+    return _with_next_batch(spark, folder, home or new_work_dir(spark, "compact_then_append")).current()
+
+
+def resume_counts_stream(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Continues the counts like ``resume_counts``, but as a stream: every micro-batch adds its records to the totals
+    and advances the positions."""
+    feed = _continued_feed(spark, folder, home or new_work_dir(spark, "resume_counts_stream"))
+    count_streams.run_to_end(count_streams.start_resumed_counts(
+        topic_log(spark, folder, stream=True), feed, COUNTER_APP, [USER_TOPIC], "user_resumed_counts"))
+    return feed.current().select("key", "count")
 
 
 # ------------------------------------------------------------------------------------------- positions
@@ -225,18 +264,18 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
                                 table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS))
 
 
-def resume_audit(spark: SparkSession, folder: str) -> DataFrame:
+def resume_audit(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Continues the audit trail from the audit application's committed positions.
 
-    Appends the entries, then writes the advanced positions, and returns the appended entries.
+    Appends the entries as the trail's next batch, stored together with the advanced positions, and returns them.
     """
-    work = new_work_dir(spark, "resume_audit")
-    committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS)
+    trail = BatchTable(spark, home or new_work_dir(spark, "resume_audit"), schemas.AUDIT)
+    last = trail.last_batch_id()
+    committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS) if last is None else trail.positions()
     log = topic_log(spark, folder)
-    records.audit_records(offsets.unprocessed(log, committed, AUDIT_APP, [USER_TOPIC])) \
-        .write.mode("append").parquet(work + "/audit")
-    offsets.next_commit_offsets(log, committed, AUDIT_APP, [USER_TOPIC]).write.parquet(work + "/committed")
-    return spark.read.schema(schemas.AUDIT).parquet(work + "/audit")
+    return trail.write(records.audit_records(offsets.unprocessed(log, committed, AUDIT_APP, [USER_TOPIC])),
+                       0 if last is None else last + 1,
+                       offsets.next_commit_offsets(log, committed, AUDIT_APP, [USER_TOPIC]))
 
 
 # ------------------------------------------------------------------------------------------- topics
@@ -276,12 +315,29 @@ def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     return publish_streams.with_row_numbers(published, rows, USER_TOPIC, USER_PARTITIONS, ends, USER_CLASS, USER_UID)
 
 
+def publish_and_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the typed rows to a new topic, then audits, checks, counts and routes every record of it.
+
+    Returns the counts. Routing and counting are separate streams, so each can be restarted without the other.
+    """
+    prepare_partitioned_writes(spark)
+    work = new_work_dir(spark, "publish_and_count")
+    rows = table(spark, folder, "publish_rows", schemas.PUBLISH_ROWS)
+    publishing.publish(spark, rows, spark.createDataFrame([], schemas.RAW), work + "/topic", USER_TOPIC,
+                       USER_PARTITIONS, USER_CLASS, USER_UID, work + "/published")
+    log = read_topic_table(spark, work + "/topic", USER_TOPIC, stream=True, max_files_per_trigger=FILES_PER_BATCH)
+    totals = _count_checked(spark, log, work)
+    count_streams.run_to_end(route_streams.start_routed_sink(log, rules(spark, folder), USER_CLASS, USER_UID,
+                                                             work + "/routed", "user_router"))
+    return totals
+
+
 def route_user_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Routes topic user by the ordered name rules, one streaming write for all target topics."""
     prepare_streaming(spark)
     work = new_work_dir(spark, "route_user_topics")
-    _, rule_list = rules(spark, folder)
-    query = route_streams.start_routed_sink(topic_log(spark, folder, stream=True), rule_list, USER_CLASS, USER_UID,
+    prepare_partitioned_writes(spark)
+    query = route_streams.start_routed_sink(topic_log(spark, folder, stream=True), rules(spark, folder), USER_CLASS, USER_UID,
                                             work + "/routed", "user_router")
     count_streams.run_to_end(query)
     # a declared schema: topic names such as 0042 stay text, and an empty table can be read
@@ -316,6 +372,7 @@ def validate_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingested(spark: SparkSession, folder: str, job: str) -> DataFrame:
     """Writes topic user in one pass as a typed table and a quarantine table, and reads both back."""
+    prepare_partitioned_writes(spark)
     work = new_work_dir(spark, job)
     log = records.split_by_status(topic_log(spark, folder), USER_CLASS, USER_UID)
     log.write.partitionBy("table").parquet(work)
@@ -341,6 +398,11 @@ def ingest_user_archive(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select(*records.RECORD_COLUMNS)
 
 
+def latest_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The user table that topic user describes: newest id and name per record key, without deleted users."""
+    return records.latest_users(topic_log(spark, folder), USER_CLASS, USER_UID)
+
+
 def payload_status_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Payload status counts per partition of topics user and user-eu, with the offsets they span."""
     return records.status_by_partition(topic_log(spark, folder, [USER_TOPIC, EU_TOPIC]), USER_CLASS, USER_UID)
@@ -371,18 +433,15 @@ def filter_ignore_case(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_first_match(spark: SparkSession, folder: str) -> DataFrame:
     """Each decodable record with the target of the first rule its name satisfies."""
-    _, rule_list = rules(spark, folder)
-    return routing.branch_first_match(ok_user_records(spark, folder), rule_list)
+    return routing.branch_first_match(ok_user_records(spark, folder), rules(spark, folder))
 
 
 def count_by_route(spark: SparkSession, folder: str) -> DataFrame:
     """Routed records per target topic and key."""
-    _, rule_list = rules(spark, folder)
-    return routing.count_by_route(ok_user_records(spark, folder), rule_list)
+    return routing.count_by_route(ok_user_records(spark, folder), rules(spark, folder))
 
 
 def route_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Records each routing rule receives, 0 for rules never reached."""
-    rules_table, rule_list = rules(spark, folder)
-    return routing.route_volume(ok_user_records(spark, folder), rules_table, rule_list)
+    return routing.route_volume(ok_user_records(spark, folder), rules(spark, folder))
 

@@ -46,6 +46,9 @@ UPDATES = T.StructType([
     T.StructField("batch_id", T.LongType(), False),
 ])
 
+# Change feed of counts per route and key.
+ROUTE_UPDATES = T.StructType([T.StructField("route", T.StringType(), False), *UPDATES.fields])
+
 # Records as routed: bytes unchanged, with the topic that receives them.
 ROUTED = T.StructType([
     T.StructField("target_topic", T.StringType(), False),

@@ -48,9 +48,17 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 # Keyed streaming state that can outgrow memory goes to RocksDB, checkpointed as changelogs.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _HDFS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
+def prepare_partitioned_writes(spark: SparkSession) -> None:
+    """Let tasks keep several output files open, unless the session already chose: a write into one folder per value
+    of a column then needs no sort of its rows."""
+    if int(spark.conf.get(_OPEN_FILES)) == 0:
+        spark.conf.set(_OPEN_FILES, "64")
+
+
 def prepare_streaming(spark: SparkSession) -> None:
     """Use the RocksDB state store unless the session already chose one; must precede a query's first run."""
     if spark.conf.get(_STATE_STORE, _HDFS_STATE_STORE) == _HDFS_STATE_STORE:

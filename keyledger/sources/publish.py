@@ -19,19 +19,15 @@ from keyledger.operators.records import encode_records
 from keyledger.schemas import RAW
 from keyledger.sources.topics import RAW_COLUMNS, write_kafka, write_topic_table
 
-MAX_PARTITIONS = 100_000
-
 
 class PublishMismatchError(RuntimeError):
     """Records read back from the topic differ from the rows that were published."""
 
 
-def end_offsets(existing: DataFrame, topic: str, max_partitions: int = MAX_PARTITIONS) -> dict[int, int]:
-    """Highest offset per partition of ``topic``; one row per partition, size checked before collecting."""
+def end_offsets(existing: DataFrame, topic: str) -> dict[int, int]:
+    """Highest offset per partition of ``topic``: one small row for each partition that the topic has."""
     rows = (existing.where(F.col("topic") == topic).groupBy("partition")
-            .agg(F.max("offset").alias("end")).limit(max_partitions + 1).collect())
-    if len(rows) > max_partitions:
-        raise ValueError("more than %d partitions in topic %s" % (max_partitions, topic))
+            .agg(F.max("offset").alias("end")).collect())
     return {int(r["partition"]): int(r["end"]) for r in rows}
 
 
@@ -65,17 +61,19 @@ def published_rows(rows: DataFrame, topic: str, partitions: int, ends: dict[int,
 
 
 def check_published(spark: SparkSession, rows: DataFrame, expected: DataFrame, topic_table: str,
-                    topic: str, class_name: str, uid: int, result_table: str, ends: dict[int, int]) -> DataFrame:
+                    topic: str, partitions: int, class_name: str, uid: int, result_table: str,
+                    ends: dict[int, int]) -> DataFrame:
     """Read the records back from ``topic_table``, compare them with ``expected`` (the records to publish,
     with the source ``id`` and ``name``), and fail on any
     difference: a missing or repeated record, other bytes, or a payload that does not decode to the row.
 
-    Only records past the ``ends`` the positions were assigned from are read back, so the check reads what
-    was appended, not the whole topic. The joined result is written to ``result_table`` once; the check and
+    Only records past the ``ends`` the positions were assigned from are read back. The lowest of them is a plain
+    comparison that reaches the scan, so files and row groups of older records are skipped. The joined result is written to ``result_table`` once; the check and
     the returned frame both read it.
     """
     readback = (spark.read.schema(RAW).parquet(topic_table)
                 .where((F.col("topic") == topic) & (F.col("offset") > end_before(ends)))
+                .where(F.col("offset") > min([ends.get(p, -1) for p in range(partitions)]))
                 .select("partition", "offset", F.col("timestamp").alias("read_timestamp"),
                         F.col("key").alias("read_key"), F.col("value").alias("read_value"),
                         F.lit(True).alias("found")))
@@ -108,7 +106,8 @@ def publish(spark: SparkSession, rows: DataFrame, existing: DataFrame, topic_tab
     ends = end_offsets(existing, topic)
     expected = published_rows(rows, topic, partitions, ends, class_name, uid, keep=("id", "name"))
     write_topic_table(expected.select(*RAW_COLUMNS), topic_table)
-    return check_published(spark, rows, expected, topic_table, topic, class_name, uid, result_table, ends)
+    return check_published(spark, rows, expected, topic_table, topic, partitions, class_name, uid, result_table,
+                           ends)
 
 
 def publish_kafka(rows: DataFrame, topic: str, class_name: str, uid: int, options: dict[str, str]) -> None:

@@ -69,19 +69,15 @@ def read_kafka(spark: SparkSession, topics: str | Iterable[str], options: dict[s
     return df.select(*RAW_COLUMNS)
 
 
-def kafka_starting_offsets(committed: DataFrame, topics: str | Iterable[str], max_partitions: int = 100_000) -> str:
+def kafka_starting_offsets(committed: DataFrame, topics: str | Iterable[str]) -> str:
     """``startingOffsets`` JSON for the Kafka source from a table of committed positions.
 
     A committed partition resumes at its ``next_offset``; partitions without a commit are absent from the
-    JSON and so start at the earliest record. The table holds one row per partition, so it is brought to
-    the driver only after its size is checked.
+    JSON and so start at the earliest record. The source takes all positions as one text, one per partition.
     """
     rows = committed.where(F.col("topic").isin(_as_list(topics))).select("topic", "partition", "next_offset")
-    taken = rows.limit(max_partitions + 1).collect()
-    if len(taken) > max_partitions:
-        raise ValueError("more than %d committed partitions" % max_partitions)
     spec: dict[str, dict[str, int]] = {}
-    for r in taken:
+    for r in rows.collect():
         spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["next_offset"])
     return json.dumps(spec, sort_keys=True)
 

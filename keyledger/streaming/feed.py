@@ -1,32 +1,33 @@
-"""The change feed of counts as a folder of Parquet batches.
+"""Tables that grow by one numbered batch at a time, and the change feed of counts among them.
 
-Layout under the feed's root::
+Layout under a table's root::
 
-    batch=<N>/attempt=<id>/       rows (key, count, batch_id) of micro-batch N: the new totals of keys
-                                  that changed
+    batch=<N>/attempt=<id>/       rows of batch N (for a change feed: the new totals of keys that changed)
+    batch=<N>/positions=<id>/     the consumer positions reached with that batch, where a job keeps them
     compacted=<N>/attempt=<id>/   one row per key with its latest total through batch N (see ``compact``)
     _checkpoint/                  the streaming checkpoint that wrote the batches; it belongs with the table
 
 Nothing is ever overwritten or deleted. A batch is written into a fresh attempt folder, and only when the
 batch has no finished attempt yet: a replayed micro-batch computes the same rows, so writing it again
-leaves the table unchanged, and an attempt cut short by a failure is simply never read. Readers take one
-finished attempt (one holding the feed's own marker file) per batch, the newest compaction, and the batches
-after it.
+leaves the table unchanged, and an attempt cut short by a failure is simply never read. Positions become
+valid together with their batch. Readers take one finished attempt (one holding the table's own marker file)
+per batch, the newest compaction, and the batches after it; they do not look into older batches.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyledger.operators.counts import latest_counts
-from keyledger.schemas import UPDATES
+from keyledger.schemas import COMMITTED_OFFSETS, UPDATES
 
 # Written into an attempt's folder after its rows. Spark's own marker can be switched off, so it proves nothing.
 FINISHED = "_FINISHED"
-UPDATE_COLUMNS = [f.name for f in UPDATES.fields]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -47,7 +48,8 @@ def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_once(spark: SparkSession, df: DataFrame, folder: str) -> str:
+def write_once(spark: SparkSession, df: DataFrame, folder: str, positions: DataFrame | None = None,
+               partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` into a fresh attempt folder under ``folder`` unless an attempt already finished there.
 
     For writes that produce the same rows every time (a replayed batch); returns the attempt readers use.
@@ -59,60 +61,110 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str) -> str:
         df.write.format("noop").mode("overwrite").save()
         return done
     path = "%s/attempt=%s" % (folder, uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    if positions is not None:
+        positions.write.parquet(_positions_beside(path))
     fs, marker = _fs(spark, "%s/%s" % (path, FINISHED))
     fs.create(marker, True).close()
     return path
 
 
-def finished_folders(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-    """``{number: path}``: the finished attempt of each folder ``<prefix>=<number>`` under ``root``."""
-    fs, jpath = _fs(spark, root)
-    if not fs.exists(jpath):
-        return {}
-    found = {}
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "="):
-            attempt = finished_attempt(spark, status.getPath().toString())
-            if attempt is not None:
-                found[int(name.split("=", 1)[1])] = attempt
-    return found
+def _positions_beside(attempt: str) -> str:
+    return "/positions=".join(attempt.rsplit("/attempt=", 1))
+
 
+class BatchTable:
+    """A table at ``root`` that is written one numbered batch at a time.
 
-class ChangeFeed:
-    """A change feed of per-key counts stored at ``root``."""
+    A job that continues it reads ``last_batch_id`` and ``positions`` and writes the next batch.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
     @property
     def checkpoint(self) -> str:
         return self.root + "/_checkpoint"
 
-    def write_batch(self, counts: DataFrame, batch_id: int) -> None:
-        """Write the new totals (``key, count``) of batch ``batch_id``; a batch already written is kept."""
-        rows = counts.select("key", "count", F.lit(batch_id).cast("bigint").alias("batch_id"))
-        write_once(self.spark, rows, "%s/batch=%d" % (self.root, batch_id))
+    def is_streamed(self) -> bool:
+        """Whether a stream has started to write this table."""
+        fs, jpath = _fs(self.spark, self.checkpoint)
+        return bool(fs.exists(jpath))
+
+    def _finished(self, prefix: str, above: int | None = None, upto: int | None = None):
+        """Numbers and finished attempts of the folders ``<prefix>=<number>``, highest number first. The root is
+        listed once; a folder is looked into only when its turn comes."""
+        fs, jpath = _fs(self.spark, self.root)
+        if not fs.exists(jpath):
+            return
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(jpath))
+        # all names in one call, however many batches there are
+        names = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+        numbers = sorted({int(n) for n in re.findall(r"/%s=(-?\d+)$" % prefix, names, re.MULTILINE)}, reverse=True)
+        for n in numbers:
+            if (above is None or n > above) and (upto is None or n <= upto):
+                attempt = finished_attempt(self.spark, "%s/%s=%d" % (self.root, prefix, n))
+                if attempt is not None:
+                    yield n, attempt
+
+    def _last(self) -> tuple[int, str] | None:
+        """The newest batch or compaction and its attempt; of the two for one batch, the batch."""
+        found = [next(self._finished(prefix), None) for prefix in ("batch", "compacted")]
+        return max((f for f in found if f), key=lambda f: f[0], default=None)
+
+    def last_batch_id(self) -> int | None:
+        last = self._last()
+        return last and last[0]
+
+    def positions(self) -> DataFrame:
+        """The consumer positions reached with the newest batch, for tables whose batches carry them."""
+        return self.spark.read.schema(COMMITTED_OFFSETS).parquet(_positions_beside(self._last()[1]))
+
+    def write(self, rows: DataFrame, batch_id: int, positions: DataFrame | None = None,
+              partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write batch ``batch_id``, unless it is already written, and return a read of it."""
+        return self._read([write_once(self.spark, rows.select(*self.schema.names), "%s/batch=%d" % (self.root, batch_id),
+                                      positions, partition_by)])
+
+    def _read(self, attempts: list[str], **options: str) -> DataFrame:
+        if not attempts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).options(**options).parquet(*attempts).select(*self.schema.names)
 
     def read(self) -> DataFrame:
-        """All rows a reader needs: the newest compaction and the batches written after it."""
-        compacted = finished_folders(self.spark, self.root, "compacted")
-        since = max(compacted) if compacted else -1
-        paths = [compacted[since]] if compacted else []
-        paths += [p for n, p in sorted(finished_folders(self.spark, self.root, "batch").items()) if n > since]
-        if not paths:
-            return self.spark.createDataFrame([], UPDATES)
-        return self.spark.read.schema(UPDATES).parquet(*paths).select(*UPDATE_COLUMNS)
-
-    def current(self) -> DataFrame:
-        """One row per key: its latest total and the batch it came from."""
-        return latest_counts(self.read())
+        """The rows of all batches."""
+        return self._read([path for _, path in self._finished("batch")], basePath=self.root)
 
-    def last_batch_id(self) -> int | None:
-        batches = finished_folders(self.spark, self.root, "batch")
-        compacted = finished_folders(self.spark, self.root, "compacted")
-        return max([*batches, *compacted], default=None)
+
+class ChangeFeed(BatchTable):
+    """A change feed of running counts stored at ``root``: totals per key, or per all columns of ``schema`` other
+    than ``count`` and ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType = UPDATES):
+        super().__init__(spark, root, schema)
+
+    @classmethod
+    def named(cls, spark: SparkSession, location: str, app_id: str, store: str) -> ChangeFeed:
+        """The store ``store`` of application ``app_id`` below ``location``: whoever knows the three finds it."""
+        return cls(spark, "%s/%s/%s" % (location.rstrip("/"), app_id, store))
+
+    def write_batch(self, counts: DataFrame, batch_id: int, positions: DataFrame | None = None) -> DataFrame:
+        """Write the new totals of batch ``batch_id``; a batch already written is kept."""
+        return self.write(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, positions)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """All rows a reader needs: the newest compaction and the batches written after it. With ``as_of``, the same
+        as it stood after that batch; a ``LookupError`` says that the feed begins later."""
+        since, compacted = next(self._finished("compacted", upto=as_of), (None, None))
+        paths = [path for _, path in self._finished("batch", above=since, upto=as_of)]
+        paths += [compacted] if compacted else []
+        if not paths and as_of is not None and as_of >= 0 and self.last_batch_id() is not None:
+            raise LookupError("the feed at %s begins after batch %d" % (self.root, as_of))
+        return self._read(paths)
+
+    def current(self, as_of: int | None = None) -> DataFrame:
+        """One row per key: its latest total and the batch it came from."""
+        return latest_counts(self.read(as_of))
 
     def compact(self, upto: int | None = None) -> int | None:
         """Fold everything through batch ``upto`` (default: the last) into one row per key.
@@ -120,11 +172,17 @@ class ChangeFeed:
         Readers then skip the older batches; batches appended later stay readable. Nothing is deleted.
         """
         upto = self.last_batch_id() if upto is None else upto
-        if upto is None:
-            return None
-        self.write_compacted(latest_counts(self.read().where(F.col("batch_id") <= upto)), upto)
+        if upto is not None:
+            self.write_compacted(self.current(as_of=upto), upto)
         return upto
 
-    def write_compacted(self, rows: DataFrame, upto: int) -> None:
-        """Store ``rows`` (one ``key, count, batch_id`` per key) as the state through batch ``upto``."""
-        write_once(self.spark, rows.select(*UPDATE_COLUMNS), "%s/compacted=%d" % (self.root, upto))
+    def write_compacted(self, rows: DataFrame, upto: int, positions: DataFrame | None = None) -> None:
+        """Store ``rows`` (one per key) as the state through batch ``upto``, in order of their keys, so that a lookup
+        skips most files."""
+        write_once(self.spark, rows.select(*self.schema.names).sort(*self.schema.names[:-2]),
+                   "%s/compacted=%d" % (self.root, upto), positions)
+
+    def first_state(self) -> tuple[int, DataFrame]:
+        """Number and positions of the state the feed began with (its oldest compaction)."""
+        first, attempt = list(self._finished("compacted"))[-1]
+        return first, self.spark.read.schema(COMMITTED_OFFSETS).parquet(_positions_beside(attempt))

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyledger.functions.keys import key_text
+from keyledger.operators.counts import add_to_latest
 from keyledger.operators.records import with_status
-from keyledger.operators.routing import Rule, route
+from keyledger.operators.routing import route
+from keyledger.streaming.counts import append_and_fold
+from keyledger.streaming.feed import BatchTable, ChangeFeed
 
 ROUTED_COLUMNS = ["target_topic", "source_partition", "source_offset", "key", "value"]
 
 
-def routed_records(raw: DataFrame, rules: list[Rule], class_name: str, uid: int | None) -> DataFrame:
+def routed_records(raw: DataFrame, rules: DataFrame, class_name: str, uid: int | None) -> DataFrame:
     """Decodable records with their target topic; key and value bytes unchanged. Unrouted rows drop out."""
     decoded = with_status(raw, class_name, uid).where(F.col("status") == "ok")
     return (route(decoded, rules).where(F.col("route").isNotNull())
@@ -20,7 +24,7 @@ def routed_records(raw: DataFrame, rules: list[Rule], class_name: str, uid: int
                     F.col("offset").alias("source_offset"), "key", "value"))
 
 
-def start_routed_sink(raw: DataFrame, rules: list[Rule], class_name: str, uid: int | None, table: str,
+def start_routed_sink(raw: DataFrame, rules: DataFrame, class_name: str, uid: int | None, table: str,
                       query_name: str, trigger: dict | None = None) -> StreamingQuery:
     """One streaming write for all routes into ``table``, partitioned by ``target_topic``.
 
@@ -33,7 +37,27 @@ def start_routed_sink(raw: DataFrame, rules: list[Rule], class_name: str, uid: i
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_routed_kafka(raw: DataFrame, rules: list[Rule], class_name: str, uid: int | None,
+def start_routed_counts(raw: DataFrame, rules: DataFrame, class_name: str, uid: int | None, table: BatchTable,
+                        feed: ChangeFeed, query_name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Route records into ``table`` (a folder per batch and target topic) and keep running counts per route and key in
+    ``feed``, in one query with one checkpoint.
+
+    Each micro-batch is decoded once: its counts come from the routed records just written. Both tables keep a batch
+    that is already written, so a restart neither routes nor counts a record twice. Null keys are not counted.
+    """
+    def route_then_count(batch: DataFrame, batch_id: int) -> None:
+        routed = table.write(routed_records(batch, rules, class_name, uid), batch_id, partition_by=("target_topic",))
+        fresh = (routed.where(F.col("key").isNotNull())
+                 .groupBy(F.col("target_topic").alias("route"), key_text("key").alias("key"))
+                 .agg(F.count(F.lit(1)).alias("count")))
+        append_and_fold(feed, add_to_latest(feed.read(as_of=batch_id - 1), fresh), batch_id)
+
+    writer = (raw.writeStream.queryName(query_name).option("checkpointLocation", feed.checkpoint)
+              .foreachBatch(route_then_count))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_routed_kafka(raw: DataFrame, rules: DataFrame, class_name: str, uid: int | None,
                        options: dict[str, str], checkpoint: str, query_name: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """One streaming write to Kafka for all routes: each row's ``topic`` column is its target topic.

@@ -4,12 +4,13 @@ import datetime as dt
 from collections import Counter
 import struct
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from keyledger import schemas
-from keyledger.functions import javaser
-from keyledger.functions.casefold import equals_ignore_case
+from keyledger.functions import javaser, payload
+from keyledger.functions.casefold import equals_ignore_case, fold_case
 from keyledger.functions.payload import decode_payload
 from keyledger.operators import counts, records, routing
 
@@ -24,6 +25,10 @@ def raw_frame(spark, keys, values=None):
     return spark.createDataFrame(data, schemas.RAW)
 
 
+def rule_table(spark, rules):
+    return spark.createDataFrame(rules, schemas.ROUTE_RULES)
+
+
 def as_dict(df):
     return {r["key"]: r["count"] for r in df.collect()}
 
@@ -71,13 +76,41 @@ def test_equals_ignore_case(spark, name, literal, matches):
     assert df.select(equals_ignore_case("name", literal)).first()[0] is matches
 
 
+def test_characters_fold_as_java_compares_them(spark):
+    """Every character up to U+FFFF equals the same others as in a case-insensitive Java pattern."""
+    chars = [chr(i) for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000]
+    df = spark.createDataFrame([(c,) for c in chars], "c string").withColumn("fold", fold_case("c"))
+    # next to another character, as a pattern of one character without a case is compared exactly
+    same = F.expr("concat('x', c) rlike concat('(?iu)\\\\A\\\\Qx', fold, '\\\\E\\\\z')")
+    folded = df.where("c != fold").cache()
+    unequal = {r["c"] for r in folded.where(~same).collect()}
+    character = spark._jvm.java.lang.Character
+    assert folded.count() > 1000 and not [c for c in unequal if character.isDefined(ord(c))]
+    # and nothing else has a case: a character that Java's upper or lower case changes is folded or is a fold
+    known = {x for r in folded.collect() for x in r}
+    cased = {r["c"] for r in df.where("length(upper(c)) = 1 and upper(c) != c or length(lower(c)) = 1 and lower(c) != c").collect()}
+    assert not [c for c in cased - known if character.toUpperCase(ord(c)) != ord(c) or character.toLowerCase(ord(c)) != ord(c)]
+
+
+def test_letters_beyond_two_bytes_match_only_themselves(spark):
+    df = spark.createDataFrame([("\U00010400",), ("\U00010428",)], "name string")  # one Deseret letter, both cases
+    assert [r[0] for r in df.select(equals_ignore_case("name", "\U00010400")).collect()] == [True, False]
+
+
+def test_many_rules(spark):
+    rules = rule_table(spark, [(i, "Name%d" % i, "t%d" % (i % 7)) for i in range(20_000)])
+    df = spark.createDataFrame([("nAME19999",), ("name20000",)], "name string")
+    assert {r["name"]: (r["rule_no"], r["route"]) for r in routing.route(df, rules).collect()} == {
+        "nAME19999": (19999, "t0"), "name20000": (None, None)}
+
+
 def test_first_match_wins_and_unmatched_is_null(spark):
-    rules = [routing.Rule(1, "ann", "a"), routing.Rule(2, "ANN", "shadowed"), routing.Rule(3, "bob", "b")]
+    rules = [(1, "ann", "a"), (2, "ANN", "shadowed"), (3, "bob", "b")]
     df = spark.createDataFrame([("Ann",), ("bob",), ("carl",), (None,)], "name string")
-    got = {r["name"]: r["route"] for r in routing.route(df, rules).collect()}
+    got = {r["name"]: r["route"] for r in routing.route(df, rule_table(spark, rules)).collect()}
     assert got == {"Ann": "a", "bob": "b", "carl": None, None: None}
-    with_catch_all = rules + [routing.Rule(4, None, "rest"), routing.Rule(5, "carl", "never")]
-    got = {r["name"]: r["route"] for r in routing.route(df, with_catch_all).collect()}
+    with_catch_all = rules + [(4, None, "rest"), (5, "carl", "never")]
+    got = {r["name"]: r["route"] for r in routing.route(df, rule_table(spark, with_catch_all)).collect()}
     assert got == {"Ann": "a", "bob": "b", "carl": "rest", None: "rest"}
 
 
@@ -111,6 +144,39 @@ def test_payload_statuses(spark, value, status, id_, name):
     assert javaser.decode_user(value, CLS, UID) == (status, id_, name)
 
 
+@pytest.mark.parametrize("text", ["हिन्दी", "ภาษาไทย", "한국어", "q\x00q", "\U0001F600 ok", "ÿé", ""])
+def test_text_reads_as_in_java(spark, text):
+    """Java writes the field and reads it back; only text above U+FFFF or with U+0000 may need Python."""
+    out = spark._jvm.java.io.ByteArrayOutputStream()
+    spark._jvm.java.io.DataOutputStream(out).writeUTF(text)
+    field = bytes(out.toByteArray())
+    assert spark._jvm.java.io.DataInputStream(spark._jvm.java.io.ByteArrayInputStream(bytearray(field))).readUTF() == text
+    df = spark.createDataFrame([(bytearray(H + b"\x70\x74" + field),)], "value binary")
+    assert tuple(decode_payload(df, "value", CLS, UID).select("status", "id", "name").first()) == ("ok", None, text)
+
+
+@pytest.mark.parametrize("text,jvm", [("हिन्दी", True), ("ภาษาไทย", True), ("한국어", True), ("\U0001F600", False)])
+def test_ordinary_text_stays_out_of_python(spark, monkeypatch, text, jvm):
+    @F.pandas_udf(payload.PAYLOAD_STRUCT)
+    def marks(values: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None if v is None else "python", None, None) for v in values],
+                            columns=["status", "id", "name"], dtype=object)
+
+    monkeypatch.setattr(payload, "_rest_decoder", lambda class_name, uid: marks)
+    df = spark.createDataFrame([(bytearray(javaser.encode_user("a", text, CLS, UID)),)], "value binary")
+    assert decode_payload(df, "value", CLS, UID).first()["status"] == ("ok" if jvm else "python")
+
+
+def test_newest_record_of_each_user(spark):
+    def user(name):
+        return javaser.encode_user("i", name, CLS, UID)
+    keys = [b"a", b"a", b"b", b"b", b"a\xff", b"a\xfe", None, b"c"]
+    # made-up records; the last is deliberately corrupted
+    values = [user("old"), user("new"), user("gone"), None, user("x"), user(None), user("no key"), b"junk"]
+    got = {bytes(r["key"]): (r["name"], r["offset"]) for r in records.latest_users(raw_frame(spark, keys, values), CLS, UID).collect()}
+    assert got == {b"a": ("new", 1), b"a\xff": ("x", 4), b"a\xfe": (None, 5)}
+
+
 def test_uid_is_checked_only_when_given(spark):
     other_uid = javaser.encode_user("a", "b", CLS, 2)
     df = spark.createDataFrame([(bytearray(other_uid),)], "value binary")
@@ -165,7 +231,7 @@ def test_validate_reports_or_fails(spark):
 
 
 def test_branch_selects_one_route(spark):
-    rules = [routing.Rule(1, "ann", "a"), routing.Rule(2, None, "rest")]
+    rules = rule_table(spark, [(1, "ann", "a"), (2, None, "rest")])
     df = spark.createDataFrame([("ANN",), ("bob",), (None,)], "name string")
     assert [r["name"] for r in routing.branch(df, rules, "a").collect()] == ["ANN"]
     assert sorted(r["name"] or "" for r in routing.branch(df, rules, "rest").collect()) == ["", "bob"]

@@ -188,3 +188,16 @@ def test_key_twins(spark, case):
     want = {k: v for k, v in groups.items() if v[0] > 1}
     got = {r["folded"]: (r["variants"], r["records"]) for r in jobs.key_twins(spark, folder).collect()}
     assert want and got == want
+
+
+@pytest.mark.parametrize("sub", ["sf0.001", "odd"])
+def test_latest_users(spark, data_dir, sub):
+    folder = "%s/%s" % (data_dir, sub)
+    newest = {}
+    for r in brute.decoded_user_rows(folder):
+        place = (r["offset"], r["partition"])
+        if r["key"] is not None and r["status"] not in ("malformed", "wrong_class") and place >= newest.get(r["key"], (place,))[0]:
+            newest[r["key"]] = (place, r)
+    want = {(k, r["id"], r["name"], r["partition"], r["offset"]) for k, (_, r) in newest.items() if r["status"] == "ok"}
+    got = [(bytes(r["key"]), *r[1:5]) for r in jobs.latest_users(spark, folder).collect()]
+    assert len(got) == len(want) and set(got) == want

@@ -1,8 +1,10 @@
 """Plan shapes: one shuffle for a count, none for record-level jobs, filters and pruning at the scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyledger.plans import jobs
+from keyledger.streaming import counts
 
 
 def plan(df):
@@ -22,13 +24,39 @@ def test_count_is_partial_then_one_exchange(spark, folder):
     assert "ReadSchema: struct<topic:string,key:binary>" in text
 
 
-@pytest.mark.parametrize("job", ["decode_records", "audit_records", "audit_log_lines", "branch_first_match",
+@pytest.mark.parametrize("job", ["decode_records", "audit_records", "audit_log_lines",
                                  "filter_ignore_case", "quarantine_bad_records", "encode_records"])
 def test_record_level_jobs_do_not_shuffle(spark, folder, job):
     text = plan(getattr(jobs, job)(spark, folder))
     assert "Exchange" not in text
 
 
+def test_routing_broadcasts_the_rules_and_does_not_shuffle_the_log(spark, folder):
+    text = plan(jobs.branch_first_match(spark, folder))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    # the only shuffle folds the rules to one row per name
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "offset" not in shuffles[0]
+
+
+def test_committed_positions_reach_the_scan(spark, folder):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        lines = plan(jobs.read_from_commits(spark, folder)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scan = next(line for line in lines if "topic_log.parquet" in line)
+    assert "GreaterThanOrEqual(offset," in scan.split("PushedFilters")[1]
+
+
+def test_checked_count_does_not_sort(spark):
+    """The least bad position of a group is a number, which a hash aggregation can keep."""
+    rows = spark.createDataFrame([(7, 3, "malformed", "k")], "offset bigint, partition int, status string, key string")
+    least = rows.groupBy("key").agg(F.min(counts._packed_place()).alias("place"))
+    assert "SortAggregate" not in plan(least) and "HashAggregate" in plan(least)
+    assert counts._unpacked_place(least.first()["place"]) == (3, 7, "malformed")
+
+
 def test_python_sees_only_the_payload_and_runs_once(spark, folder):
     text = plan(jobs.count_valid_by_key(spark, folder))
     assert text.count("ArrowEvalPython") == 1

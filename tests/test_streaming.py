@@ -89,7 +89,7 @@ def test_compaction_keeps_answers_and_later_batches(spark, work):
 def test_checked_count_counts_clean_input(spark, work):
     landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
     land(spark, landing, [b"k1", None, b"k1", b"k2"])
-    run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), feed, CLS, UID, "clean"))
+    run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), "user", feed, CLS, UID, "clean"))
     assert counts_of(feed) == {"k1": 2, "k2": 1}
 
 
@@ -97,11 +97,11 @@ def test_checked_count_counts_clean_input(spark, work):
 def test_checked_count_stops_on_bad_payload_and_publishes_nothing(spark, work, bad_key):
     landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
     land(spark, landing, [b"k1", b"k2"])
-    run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), feed, CLS, UID, "gate"))
+    run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), "user", feed, CLS, UID, "gate"))
     # the second payload is made-up junk, corrupted on purpose
     land(spark, landing, [b"k1", bad_key], start=2, values=[GOOD, b"\xde\xad"])
     with pytest.raises(Exception) as info:
-        run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), feed, CLS, UID, "gate"))
+        run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), "user", feed, CLS, UID, "gate"))
     assert "unreadable payload at topic user, partition 0, offset 3: malformed" in str(info.value)
     assert counts_of(feed) == {"k1": 1, "k2": 1}
     assert sorted(r["batch_id"] for r in feed.read().collect()) == [0, 0]
@@ -137,10 +137,9 @@ def test_feed_keeps_finished_batches_and_ignores_cut_short_attempts(spark, work)
 
 
 def test_routed_sink_restarts_without_repeats(spark, work):
-    from keyledger.operators.routing import Rule
     from keyledger.streaming.route import start_routed_sink
     landing, table = work + "/landing", work + "/routed"
-    rules = [Rule(1, "ann", "t-ann"), Rule(2, None, "t-rest")]
+    rules = spark.createDataFrame([(1, "ann", "t-ann"), (2, None, "t-rest")], schemas.ROUTE_RULES)
     enc = [javaser.encode_user("i", n, CLS, UID) for n in ("ANN", "bob", "ann", "x")]
     land(spark, landing, [b"k1", b"k2"], values=enc[:2])
     run_to_end(start_routed_sink(read_topic_table(spark, landing, "user", stream=True), rules, CLS, UID, table, "r"))
@@ -184,6 +183,112 @@ def job_class():
     return jobs.USER_CLASS, jobs.USER_UID
 
 
+@pytest.fixture()
+def growing(spark, work):
+    """Input tables whose topic grows: ``grow(keys, start)`` adds one file of records to it."""
+    folder = work + "/tables"
+    good = javaser.encode_user("i", "n", *job_class())
+    rows = {"count_changes": ([("a", 10, 4), ("a", 11, 5), ("quiet", 3, 2)], schemas.UPDATES),
+            "lookup_keys": ([(1, "a"), (2, "quiet"), (3, None), (4, "b")], schemas.LOOKUP_KEYS),
+            "committed_offsets": ([(app, "user", 0, 2) for app in ("acct-counter", "acct-audit")], schemas.COMMITTED_OFFSETS)}
+    for name, (data, schema) in rows.items():
+        spark.createDataFrame(data, schema).write.parquet("%s/%s.parquet" % (folder, name))
+
+    def grow(keys, start):
+        land(spark, folder + "/topic_log.parquet", keys, start, [good] * len(keys))
+    return folder, grow
+
+
+def test_application_continues_in_its_home(spark, work, growing):
+    from keyledger.plans import jobs
+    folder, grow = growing
+    grow([b"a", None, b"a"], 0)
+    assert {tuple(r) for r in jobs.user_count_app(spark, folder, work + "/home").collect()} == {("a", 2)}
+    grow([b"b", b"a"], 3)
+    for _ in range(2):
+        assert {tuple(r) for r in jobs.user_count_app(spark, folder, work + "/home").collect()} == {("a", 3), ("b", 1)}
+    assert sorted(r["offset"] for r in spark.read.parquet(work + "/home/audit").collect()) == [0, 1, 2, 3, 4]
+    found = {r["probe_no"]: r["count"] for r in jobs.query_counts(spark, folder, work + "/home").collect()}
+    assert found == {1: 3, 2: None, 3: None, 4: 1}
+    with pytest.raises(ValueError, match="written by a stream"):
+        jobs.resume_counts(spark, folder, work + "/home")
+
+
+@pytest.mark.parametrize("job", ["resume_counts", "resume_counts_stream"])
+def test_resumed_counts_continue_in_their_home(spark, work, growing, job):
+    from keyledger.plans import jobs
+    folder, grow = growing
+    grow([b"a", b"a", b"a", None], 0)  # the first two are committed already
+    totals = [{"a": 12, "quiet": 3}, {"a": 13, "quiet": 3, "b": 1}, {"a": 13, "quiet": 3, "b": 1}]
+    for step, want in enumerate(totals):
+        if step == 1:
+            grow([b"b", b"a"], 4)
+        assert {r["key"]: r["count"] for r in getattr(jobs, job)(spark, folder, work + "/home").collect()} == want
+        reached = jobs.count_store(spark, work + "/home").positions().collect()
+        assert [tuple(r) for r in reached] == [("acct-counter", "user", 0, 6 if step else 4)]
+
+
+def test_resumed_audit_continues_in_its_home(spark, work, growing):
+    from keyledger.plans import jobs
+    from keyledger.streaming.feed import BatchTable
+    folder, grow = growing
+    grow([b"a", b"a", b"a", None], 0)
+    new = [sorted(r["offset"] for r in jobs.resume_audit(spark, folder, work + "/home").collect())]
+    grow([b"b"], 4)
+    new += [sorted(r["offset"] for r in jobs.resume_audit(spark, folder, work + "/home").collect()) for _ in range(2)]
+    trail = BatchTable(spark, work + "/home", schemas.AUDIT)
+    assert new == [[2, 3], [4], []] and sorted(r["offset"] for r in trail.read().collect()) == [2, 3, 4]
+    assert [r["next_offset"] for r in trail.positions().collect()] == [5]
+
+
+def test_appended_batch_is_read_with_its_history(spark, work, growing):
+    from keyledger.plans import jobs
+    folder, grow = growing
+    grow([b"a", b"b", b"b"], 1)
+    assert {tuple(r) for r in jobs.append_count_batch(spark, folder, work + "/home").collect()} == {("b", 2, 6)}
+    assert counts_of(jobs.count_store(spark, work + "/home")) == {"a": 11, "b": 2, "quiet": 3}
+
+
+def test_reads_look_only_into_batches_after_the_compaction(spark, work, monkeypatch):
+    from keyledger.streaming import feed as feeds
+    feed = ChangeFeed(spark, work + "/feed")
+    for batch in range(6):
+        feed.write_batch(spark.createDataFrame([("a", batch), ("k%d" % batch, 1)], "key string, count bigint"), batch)
+        if batch == 3:
+            feed.compact()
+    looked, look = [], feeds.finished_attempt
+    monkeypatch.setattr(feeds, "finished_attempt", lambda s, folder: looked.append(folder.split("/")[-1]) or look(s, folder))
+    assert counts_of(feed) == {"a": 5, **{"k%d" % i: 1 for i in range(6)}}
+    assert looked == ["compacted=3", "batch=5", "batch=4"]
+    assert {r["key"]: r["count"] for r in feed.current(as_of=2).collect()} == {"a": 2, "k0": 1, "k1": 1, "k2": 1}
+    assert {r["key"]: r["count"] for r in feed.current(as_of=4).collect()}["a"] == 4
+
+
+def test_a_feed_says_when_it_begins_after_the_asked_batch(spark, work):
+    feed = ChangeFeed(spark, work + "/feed")
+    feed.write_compacted(spark.createDataFrame([("a", 5, 9)], schemas.UPDATES), 9)
+    with pytest.raises(LookupError):
+        feed.read(as_of=8)
+
+
+def test_routed_counts_continue_after_a_restart(spark, work):
+    from keyledger.streaming.feed import BatchTable
+    from keyledger.streaming.route import start_routed_counts
+    rules = spark.createDataFrame([(1, "ann", "0042"), (2, "bo", "t")], schemas.ROUTE_RULES)
+    table, feed = BatchTable(spark, work + "/routed", schemas.ROUTED), ChangeFeed(spark, work + "/feed", schemas.ROUTE_UPDATES)
+    names = [["ANN", "Bo", "ann", "cy"], ["ann", "bo"], []]
+    for step, batch in enumerate(names):
+        if batch:
+            land(spark, work + "/in", [b"k", b"k", None, b"k"][:len(batch)], 10 * step,
+                 [javaser.encode_user("i", n, CLS, UID) for n in batch])
+        run_to_end(start_routed_counts(read_topic_table(spark, work + "/in", "user", stream=True), rules, CLS, UID,
+                                       table, feed, "routed"))
+    assert sorted(tuple(r) for r in feed.read().collect()) == [
+        ("0042", "k", 1, 0), ("0042", "k", 2, 1), ("t", "k", 1, 0), ("t", "k", 2, 1)]
+    assert sorted((r["target_topic"], r["source_offset"]) for r in table.read().collect()) == [
+        ("0042", 0), ("0042", 2), ("0042", 10), ("t", 1), ("t", 11)]
+
+
 def test_publish_stream_restarts_without_loss_or_repeats(spark, work):
     from keyledger.streaming.publish import fixed_end_offsets, start_publisher
     landing, topic = work + "/rows", work + "/topic"
@@ -221,8 +326,8 @@ class CrashAfterWrite(ChangeFeed):
 
     crashed = False
 
-    def write_batch(self, counts, batch_id):
-        super().write_batch(counts, batch_id)
+    def write_batch(self, counts, batch_id, positions=None):
+        super().write_batch(counts, batch_id, positions)
         if not CrashAfterWrite.crashed:
             CrashAfterWrite.crashed = True
             raise RuntimeError("lost before the commit")
@@ -247,10 +352,10 @@ def test_checked_count_recovers_from_a_crash_between_write_and_commit(spark, wor
     land(spark, landing, [b"k1", None, b"k1"])
     CrashAfterWrite.crashed = False
     with pytest.raises(Exception):
-        run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True),
+        run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), "user",
                                         CrashAfterWrite(spark, work + "/feed"), CLS, UID, "checked_crash"))
     feed = ChangeFeed(spark, work + "/feed")
-    run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), feed, CLS, UID,
+    run_to_end(start_checked_counts(read_topic_table(spark, landing, "user", stream=True), "user", feed, CLS, UID,
                                     "checked_crash"))
     assert counts_of(feed) == {"k1": 2}
     assert sorted(tuple(r) for r in feed.read().collect()) == [("k1", 2, 0)]
