@@ -3,8 +3,9 @@
 The two halves of the vectors have a codebook each, and the pairs of their centroids form a grid of cells.
 Every vector is kept in its own cell and looks for partners in the cells around it, nearest first: a cell's
 distance is how far the vector would have to move, over both halves, to be assigned there. How far to go is
-measured before: a set of queries is compared with all rows, and the reach is set so that the target share of
-their true partners is found. Candidates are verified by cosine in double precision.
+measured before: queries that are no near duplicates of each other are compared with all rows, and the reach is
+set so that they find the target share of their partners on average. Copies do not count, as they are always in
+the same cell. Candidates are verified by cosine in double precision.
 """
 
 from __future__ import annotations
@@ -19,14 +20,18 @@ from pyspark.sql import functions as F
 from keyledger.llm.components import connected_components
 from keyledger.session import new_work_dir
 
-# Vectors that the codebooks are learned from at most, and queries that the reach is measured with.
+# Vectors that the codebooks are learned from at most.
 TRAINING_ROWS = 20_000
+# The reach is measured with so many queries that have partners; up to so many are tried to find them.
 MEASURED_QUERIES = 256
+TRIED_QUERIES = 4096
 # The grid is made so fine that a cell holds about this many vectors, and cells are compared in such blocks.
 CELL_VECTORS = 200
 BLOCK_VECTORS = 2048
 MOST_CENTROIDS = 1024
 _STEPS = 400
+# Vectors with this cosine or more are copies of each other, but for rounding.
+_COPY = 1 - 1e-12
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -85,29 +90,70 @@ class MultiIndex:
         return row[order], cell[order]
 
 
-def _partner_moves(index: MultiIndex, queries: np.ndarray, query_ids: np.ndarray, query_labels: np.ndarray, least: float):
-    """Count true partners of the queries by how far away their cells are (in ``_STEPS`` steps up to the
-    farthest a partner can be)."""
+def _partner_moves(index: MultiIndex, queries: np.ndarray, query_labels: np.ndarray, least: float):
+    """Count each query's true partners, without copies of it, by how far away their cells are (in ``_STEPS``
+    steps up to the farthest a partner can be)."""
     farthest = 2 - 2 * least
     moves = index.moves(queries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_STEPS + 1, dtype=np.int64)
+        counts = np.zeros(len(queries) * (_STEPS + 1), dtype=np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
                 rows = _matrix(part.column(2))
-                near = ((rows @ queries.T >= least) & (part.column(1).to_numpy()[:, None] == query_labels)
-                        & (part.column(0).to_numpy()[:, None] != query_ids))
-                row, query = np.nonzero(near)
+                cosine = rows @ queries.T
+                row, query = np.nonzero((cosine >= least) & (cosine < _COPY)
+                                        & (part.column(1).to_numpy()[:, None] == query_labels))
                 cells = [nearest for nearest, _ in index.moves(rows)]
                 total = sum(beyond[query, cell[row]] for (_, beyond), cell in zip(moves, cells))
-                counts += np.bincount(np.minimum(np.ceil(total / farthest * _STEPS), _STEPS).astype(int),
-                                      minlength=_STEPS + 1)
-        yield pa.record_batch({"step": np.arange(_STEPS + 1), "pairs": counts})
+                step = np.minimum(np.ceil(total / farthest * _STEPS), _STEPS).astype(int)
+                counts += np.bincount(query * (_STEPS + 1) + step, minlength=len(counts))
+        held = np.flatnonzero(counts)
+        yield pa.record_batch({"query": held // (_STEPS + 1), "step": held % (_STEPS + 1), "pairs": counts[held]})
     return run
 
 
+def _unlike(rows: np.ndarray, labels: np.ndarray, least: float) -> np.ndarray:
+    """Places of up to ``TRIED_QUERIES`` rows, none of them a near duplicate of another, so that a large group
+    counts once."""
+    chosen = np.zeros(0, dtype=int)
+    for at in range(0, len(rows), 512):
+        some = np.arange(at, min(at + 512, len(rows)))
+        if len(chosen):
+            near = (rows[some] @ rows[chosen].T >= least) & (labels[some][:, None] == labels[chosen])
+            some = some[~near.any(axis=1)]
+        near = np.tril((rows[some] @ rows[some].T >= least) & (labels[some][:, None] == labels[some]), -1)
+        fresh = np.ones(len(some), dtype=bool)
+        for i in range(len(some)):
+            fresh[i] = not (near[i] & fresh).any()
+        chosen = np.concatenate((chosen, some[fresh]))
+        if len(chosen) >= TRIED_QUERIES:
+            break
+    return chosen[:TRIED_QUERIES]
+
+
+def _measured_reach(usable: DataFrame, index: MultiIndex, rows: np.ndarray, labels: np.ndarray, least: float,
+                    recall: float) -> float:
+    """How far (squared) vectors have to look to find the share ``recall`` of their partners on average. With too
+    few partners to measure by, it is as far as a partner can be."""
+    queries = _unlike(rows, labels, least)
+    shares, measured, at, lot = np.zeros(_STEPS + 1), 0, 0, MEASURED_QUERIES
+    while at < len(queries) and measured < MEASURED_QUERIES:
+        some = queries[at:at + lot]
+        found = (usable.mapInArrow(_partner_moves(index, rows[some], labels[some], least),
+                                   "query long, step long, pairs long")
+                 .groupBy("query", "step").agg(F.sum("pairs").alias("pairs")).toArrow())
+        query, step, pairs = (found[name].to_numpy() for name in ("query", "step", "pairs"))
+        partners = np.bincount(query, pairs, minlength=len(some))
+        shares += np.bincount(step, pairs / partners[query], minlength=_STEPS + 1)
+        measured += np.count_nonzero(partners)
+        at, lot = at + lot, 2 * lot
+    enough = measured >= MEASURED_QUERIES
+    step = int(np.searchsorted(np.cumsum(shares), recall * measured)) + 1 if enough else _STEPS
+    return min(step, _STEPS) / _STEPS * (2 - 2 * least)
+
+
 def _place(index: MultiIndex, reach: float | None):
     """Each vector's own cell (no reach), or all cells it looks into."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +208,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.995)
     ``n_links`` (other vectors of the same label with a cosine of ``least`` or more), ``component_id`` (smallest id
     reachable over links) and ``kept`` (it is that one).
 
-    No pair below ``least`` is linked; of the others, about the share ``recall`` is found. Vectors that are
+    No pair below ``least`` is linked; of its other partners, a vector finds about the share ``recall`` on average. Vectors that are
     null, zero, or hold null or non-finite components, vectors without a label or id, and vectors of another
     length than most link with nothing.
     """
@@ -182,15 +228,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.995)
     rows = _matrix(sample["embedding"].combine_chunks())
     index = MultiIndex(rows, int(np.clip((sizes["count"] / CELL_VECTORS) ** 0.5, 1, MOST_CENTROIDS)))
 
-    some = slice(0, MEASURED_QUERIES)
-    measured = usable.mapInArrow(
-        _partner_moves(index, rows[some], sample["vec_id"].to_numpy()[some], sample["label"].to_numpy()[some], least),
-        "step long, pairs long").groupBy("step").agg(F.sum("pairs").alias("pairs")).orderBy("step").toArrow()
-    pairs = measured["pairs"].to_numpy()
-    # without a partner to measure by, look into every cell that can hold one
-    step = int(np.searchsorted(np.cumsum(pairs), recall * pairs.sum())) + 1 if pairs.sum() else _STEPS
-    reach = min(step, _STEPS) / _STEPS * (2 - 2 * least)
-
+    reach = _measured_reach(usable, index, rows, sample["label"].to_numpy(), least, recall)
     kind = "vec_id long, label long, embedding array<double>, cell long"
     own = usable.mapInArrow(_place(index, None), kind)
     blocks = own.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))

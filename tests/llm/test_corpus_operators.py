@@ -169,6 +169,23 @@ def test_near_vectors_link_what_brute_force_links(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _, _ in odd)
 
 
+@pytest.mark.parametrize("pairs", [500, 40])
+def test_near_vectors_find_partners_beside_a_large_group_of_copies(spark, monkeypatch, pairs):
+    monkeypatch.setattr("keyledger.llm.vectors.CELL_VECTORS", 20)
+    rnd = np.random.default_rng(4)
+    base = rnd.normal(size=(1000, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rnd.normal(size=(pairs, 32))
+    aside -= (aside * base[:pairs]).sum(axis=1, keepdims=True) * base[:pairs]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    partners = 0.983 * base[:pairs] + (1 - 0.983 ** 2) ** 0.5 * aside
+    rows = np.concatenate((base, partners, np.repeat(base[-1:], 700, axis=0)))
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors(spark.createDataFrame(
+        [(i, v, 1) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>, label int")).collect()}
+    assert sum(got[i] for i in range(pairs)) >= 0.98 * pairs
+    assert got[999] == 700
+
+
 def test_quality_is_learned_from_labels_that_are_not_held_out(spark):
     rnd = random.Random(5)
     rows = [(i, " ".join(rnd.choice(["river", "stone", "a", "the", "walks"]) for _ in range(60))
