@@ -3,8 +3,9 @@
 A page's markup settles most of it: menus, headers, footers, side bars, notices, adverts, forms and reader
 comments go, and the paragraphs and headings of an ``article`` or ``main`` element stay. What the markup
 leaves open, such as loose lines between paragraphs or pages without an article element, is settled by page
-differencing: each page is paired with the page of its host whose URL path is nearest, their open lines are
-aligned by a longest common subsequence, and lines that both share are taken for the site's template.
+differencing: each page is paired with the page of its host that has other open lines and the nearest URL path,
+their open lines are aligned by a longest common subsequence, and lines that both share are taken for the site's
+template. Pages with the same open lines are paired once, by the first of their paths.
 """
 
 from __future__ import annotations
@@ -12,14 +13,19 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Pages of one folder of a host are compared in lots of about this size.
+from keyledger.session import new_work_dir
+
+# A host's pages are paired in stretches of the path order of about this size, whose ends are chosen among one page in
+# ``SAMPLED_PAGES``.
 LOT_PAGES = 5000
+SAMPLED_PAGES = 50
 
 # Never text, wherever they stand.
 _NOT_TEXT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "audio", "video", "head",
@@ -136,49 +142,89 @@ def _common_prefix(a: str, b: str | None) -> int:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the html by the page's lines, its open lines, and a digest of these (null without any)."""
     kind = pa.list_(pa.struct([("text", pa.string()), ("open", pa.bool_())]))
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             lines = [page_lines(html or "") for html in part.column(part.num_columns - 1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(lines, kind)],
-                                             names=[*part.schema.names[:-1], "lines"])
+            own = [[line["text"] for line in page if line["open"]] for page in lines]
+            digests = [blake2b("\n".join(page).encode("utf-8", "replace"), digest_size=16).digest() if page else None
+                       for page in own]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:-1], pa.array(lines, kind), pa.array(own, pa.list_(pa.string())),
+                 pa.array(digests, pa.binary())], names=[*part.schema.names[:-1], "lines", "own", "digest"])
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each open line of a page, whether it is template text."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            texts = []
-            for lines, path, before, after in zip(*(part.column(i).to_pylist() for i in range(2, 6))):
-                open_lines = [i for i, line in enumerate(lines) if line["open"]]
+            shared = []
+            for path, own, before, after in zip(*(part.column(i).to_pylist() for i in range(2, 6))):
+                near = [x for x in (before, after) if x]
                 gone: set[int] = set()
-                own = [lines[i]["text"] for i in open_lines]
-                # a page with the very same lines is a copy and tells nothing about the template
-                near = [x for x in (before, after) if x and x["lines"] and x["lines"] != own]
-                if own and near:
-                    nearest = max(near, key=lambda x: _common_prefix(path or "", x["path"]))
-                    gone = {open_lines[i] for i in shared_lines(own, nearest["lines"])}
-                texts.append("\n\n".join(line["text"] for i, line in enumerate(lines) if i not in gone))
+                if near:
+                    gone = shared_lines(own, max(near, key=lambda x: _common_prefix(path, x["path"]))["own"])
+                shared.append([i in gone for i in range(len(own))])
+            yield pa.record_batch({"host": part.column(0), "digest": part.column(1),
+                                   "shared": pa.array(shared, pa.list_(pa.bool_()))})
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            texts = []
+            for lines, shared in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
+                template = iter(shared or ())
+                texts.append("\n\n".join(line["text"] for line in lines if not (line["open"] and next(template, False))))
             yield pa.record_batch({"page_id": part.column(0), "url": part.column(1), "text": pa.array(texts, pa.string())})
 
 
+def _template_lines(pages: DataFrame) -> DataFrame:
+    """``host``, ``digest`` and ``shared`` (per open line) for all different open lines of a host's pages.
+
+    Each stretch of the path order also holds the pages just before it and the first one after it, so that
+    every page meets both of its neighbours.
+    """
+    first = pages.groupBy("host", "digest").agg(F.min(F.struct("path", "own")).alias("first"))
+    first = first.select("host", "digest", F.struct("first.path", "digest").alias("place"), "first.own")
+    every = max(LOT_PAGES // SAMPLED_PAGES, 1)
+    ends = (first.where(F.pmod(F.xxhash64("place"), F.lit(SAMPLED_PAGES)) == 0)
+            .groupBy("host").agg(F.array_sort(F.collect_list("place")).alias("places"))
+            .where(F.size("places") > every)
+            .select("host", F.expr("transform(sequence(%d, size(places) - 1, %d), i -> struct(places[i - 1] as early, "
+                                   "places[i] as start))" % (every, every)).alias("ends")))
+    lots = F.expr("""if(ends is null, array(0), filter(sequence(0, size(ends)), i ->
+        (i = 0 or ends[i - 1].early <= place) and (i = size(ends) or place <= ends[i].start)))""")
+    home = F.expr("if(ends is null, 0, size(filter(ends, x -> x.start <= place)))")
+    dealt = (first.join(F.broadcast(ends), "host", "left")
+             .select("host", "digest", "place", "own", home.alias("home"), F.explode(lots).alias("lot")))
+    in_order = Window.partitionBy("host", "lot").orderBy("place")
+    page = F.struct("place.path", "own")
+    return (dealt.withColumns({"before": F.lag(page).over(in_order), "after": F.lead(page).over(in_order)})
+            .where("lot = home").select("host", "digest", "place.path", "own", "before", "after")
+            .mapInArrow(_difference, "host string, digest binary, shared array<boolean>"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages`` (``page_id`` long, ``url``, ``html``): the main
     text's blocks in page order, joined by an empty line; white space within a block is one space. A null or
     empty html has an empty text. Pages without a readable URL are compared with each other.
     """
+    spark = pages.sparkSession
     place = F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z]+://([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z]+://([^/?#]*)([^?#]*)", 2)
-    pages = (pages.select("page_id", "url", F.lower(place).alias("host"), path.alias("path"), "html")
-             .withColumn("folder", F.regexp_replace("path", "[^/]*$", "")))
-    lots = pages.groupBy("host", "folder").agg(F.ceil(F.count("*") / LOT_PAGES).alias("lots"))
-    lines = pages.select("page_id", "url", "host", "folder", "path", "html").mapInArrow(
-        _parse, "page_id long, url string, host string, folder string, path string, "
-                "lines array<struct<text:string,open:boolean>>")
-    in_order = (Window.partitionBy("host", "folder", F.pmod(F.xxhash64("path"), "lots")).orderBy("path", "page_id"))
-    open_lines = F.struct("path", F.transform(F.filter("lines", lambda x: x["open"]), lambda x: x["text"]).alias("lines"))
-    paired = (lines.join(lots, ["host", "folder"]).withColumn("own", open_lines)
-              .select("page_id", "url", "lines", "path", F.lag("own").over(in_order).alias("before"),
-                      F.lead("own").over(in_order).alias("after")))
-    return paired.mapInArrow(_difference, "page_id long, url string, text string")
+    kind = ("page_id long, url string, host string, path string, lines array<struct<text:string,open:boolean>>, "
+            "own array<string>, digest binary")
+    folder = new_work_dir(spark, "main_text")
+    (pages.select("page_id", "url", F.lower(place).alias("host"), path.alias("path"), "html")
+     .mapInArrow(_parse, kind).write.parquet(folder))
+    lines = spark.read.schema(kind).parquet(folder)
+    unsettled = lines.where("digest is not null")
+    compared = unsettled.select("page_id", "url", "lines", "host", "digest").join(
+        _template_lines(unsettled), ["host", "digest"], "left").select("page_id", "url", "lines", "shared")
+    settled = lines.where("digest is null").select("page_id", "url", "lines", F.lit(None).cast("array<boolean>").alias("shared"))
+    return settled.unionByName(compared).mapInArrow(_join_lines, "page_id long, url string, text string")

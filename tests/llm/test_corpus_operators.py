@@ -152,6 +152,20 @@ def test_main_text_drops_template_parts(spark):
     assert shared_lines(list("abcad"), list("xbad")) == {1, 3, 4}
 
 
+@pytest.mark.parametrize("lot", [5000, 3])
+def test_pages_are_compared_across_folders_and_beside_copies(spark, monkeypatch, lot):
+    monkeypatch.setattr("keyledger.llm.extract.LOT_PAGES", lot)
+    monkeypatch.setattr("keyledger.llm.extract.SAMPLED_PAGES", 1 if lot == 3 else 50)
+    page = "<body><div>Site of all</div><div>Part %d</div><div>Own words %d</div></body>"
+    pages = [(i, "http://h/%02d/" % i, page % (i // 2, i)) for i in range(20)]
+    pages += [(100 + i, "http://h/07/%d" % i, page % (3, 7)) for i in range(5)]
+    got = {r["page_id"]: r["text"] for r in
+           main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert len(got) == 25 and not any("Site of all" in text for text in got.values())
+    assert all("Own words %d" % (i if i < 100 else 7) in text for i, text in got.items())
+    assert {got[100 + i] for i in range(5)} == {got[7]}
+
+
 def test_near_vectors_link_what_brute_force_links(spark):
     rnd = np.random.default_rng(3)
     base = rnd.normal(size=(60, 16))
