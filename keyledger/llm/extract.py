@@ -1,7 +1,8 @@
 """The main text of web pages.
 
 A page's markup settles most of it: menus, headers, footers, side bars, notices, adverts, forms and reader
-comments go, and the paragraphs and headings of an ``article`` or ``main`` element stay. What the markup
+comments go, and the paragraphs and headings of an ``article`` or ``main`` element stay, also when a form or an
+element with such a name is wrapped around the article. What the markup
 leaves open, such as loose lines between paragraphs or pages without an article element, is settled by page
 differencing: each page is paired with the page of its host that has other open lines and the nearest URL path,
 their open lines are aligned by a longest common subsequence, and lines that both share are taken for the site's
@@ -29,7 +30,7 @@ SAMPLED_PAGES = 50
 
 # Never text, wherever they stand.
 _NOT_TEXT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "audio", "video", "head",
-             "nav", "aside", "footer", "form", "button", "select", "textarea", "dialog", "menu"}
+             "nav", "aside", "footer", "button", "select", "textarea", "dialog", "menu"}
 _ARTICLE = {"article", "main"}
 _BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
            "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html",
@@ -39,24 +40,29 @@ _BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd"
 _TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "blockquote", "pre", "td", "th", "caption",
                 "figcaption"}
 # Elements that enclose others and are closed by their own end tag.
-_CONTAINERS = _NOT_TEXT | _ARTICLE | {"div", "section", "header", "ul", "ol", "table", "figure", "blockquote", "details",
+_CONTAINERS = _NOT_TEXT | _ARTICLE | {"form", "div", "section", "header", "ul", "ol", "table", "figure", "blockquote", "details",
                                       "span", "dl"}
-# Words in class, id or role attributes that mark an element as no part of the article.
+# Class, id or role names made up of these words alone mark an element as no part of the article.
 _MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
           "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead",
           "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pagination", "popup",
           "promo", "promoted", "recommended", "related", "replies", "responses", "search", "share", "sharing", "sidebar",
           "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
 class _PageReader(HTMLParser):
     """Collects (text, is running text of an article, is in an article) per block."""
 
-    def __init__(self) -> None:
+    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
+        """``kept``: containers, by number, that are read in spite of their names."""
         super().__init__(convert_charrefs=True)
+        self.has_plain_article = False
+        self.wrapped: list[frozenset[int]] = []  # the containers that keep an article element from being read
+        self._kept, self._count = kept, 0
+        self._wraps: list[int] = []
         self.lines: list[tuple[str, bool, bool]] = []
-        self._open: list[tuple[str, bool]] = []  # containers: tag, and whether it starts a part without text
+        self._open: list[tuple[str, bool, bool]] = []  # containers: tag, whether it is skipped, and whether by its name
         self._skipped = self._articles = 0
         self._parts: list[str] = []
         self._block = ""
@@ -67,10 +73,20 @@ class _PageReader(HTMLParser):
         elif tag == "br":
             self._parts.append(" ")
         if tag in _CONTAINERS:
-            marked = tag in _NOT_TEXT or (tag == "header" and not self._articles) or self._is_marked(attrs)
-            self._open.append((tag, marked))
-            self._skipped += marked
-            self._articles += tag in _ARTICLE
+            self._count += 1
+            never = tag in _NOT_TEXT
+            wraps = not never and self._count not in self._kept and (
+                tag == "form" or (tag == "header" and not self._articles) or self._is_marked(attrs))
+            self._open.append((tag, never or wraps, wraps))
+            self._skipped += never or wraps
+            if wraps:
+                self._wraps.append(self._count)
+            if tag in _ARTICLE:
+                self._articles += 1
+                if not self._skipped:
+                    self.has_plain_article |= tag == "article"
+                elif self._skipped == len(self._wraps):  # not in an aside, nav or the like
+                    self.wrapped.append(frozenset(self._wraps))
         elif tag == "body":
             while self._open and self._open[-1][0] == "head":  # a head that was never closed
                 self._close()
@@ -82,7 +98,7 @@ class _PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block("")
-        if any(tag == name for name, _ in self._open):
+        if any(tag == name for name, _, _ in self._open):
             while self._close() != tag:
                 pass
 
@@ -91,14 +107,17 @@ class _PageReader(HTMLParser):
             self._parts.append(data)
 
     def _close(self) -> str:
-        tag, marked = self._open.pop()
-        self._skipped -= marked
+        tag, skipped, wraps = self._open.pop()
+        self._skipped -= skipped
+        if wraps:
+            self._wraps.pop()
         self._articles -= tag in _ARTICLE
         return tag
 
     def _is_marked(self, attrs: list[tuple[str, str | None]]) -> bool:
-        return any(word.lower() in _MARKS for name, value in attrs if name in ("class", "id", "role") and value
-                   for word in _WORD.findall(value))
+        names = (_WORD.findall(one) for name, value in attrs if name in ("class", "id", "role") and value
+                 for one in value.split())
+        return any(words and all(word.lower() in _MARKS or word.isdigit() for word in words) for words in names)
 
     def end_block(self, following: str) -> None:
         text = " ".join("".join(self._parts).split())
@@ -107,15 +126,37 @@ class _PageReader(HTMLParser):
         self._parts, self._block = [], following
 
 
-def page_lines(html: str) -> list[dict]:
-    """A page's lines in order, without what the markup rules out; ``open`` ones may be template text."""
-    reader = _PageReader()
+def _read(html: str, kept: frozenset[int] = frozenset()) -> _PageReader:
+    reader = _PageReader(kept)
     reader.feed(html)
     reader.close()
     reader.end_block("")
-    if any(sure for _, sure, _ in reader.lines):
-        return [{"text": t, "open": not sure} for t, sure, inside in reader.lines if inside]
-    return [{"text": t, "open": True} for t, _, _ in reader.lines]
+    return reader
+
+
+def _size(lines: list[tuple[str, bool, bool]], sure: bool) -> int:
+    return sum(len(text) for text, is_sure, _ in lines if is_sure or not sure)
+
+
+def page_lines(html: str) -> list[dict]:
+    """A page's lines in order, without what the markup rules out; ``open`` ones may be template text.
+
+    If all articles stand in elements that would be skipped, the least wrapped ones are read nevertheless. Should
+    they hold less than the text around them, they may be teasers, and all of it is left open.
+    """
+    reader = _read(html)
+    lines = reader.lines
+    has_article = any(sure for _, sure, _ in lines)
+    if reader.wrapped and not (has_article and reader.has_plain_article):
+        fewest = min(map(len, reader.wrapped))
+        wider = _read(html, frozenset().union(*(w for w in reader.wrapped if len(w) == fewest))).lines
+        if _size(wider, True) - _size(lines, True) > _size(lines, has_article):
+            lines, has_article = wider, True
+        elif not has_article:
+            lines = wider
+    if has_article:
+        return [{"text": t, "open": not sure} for t, sure, inside in lines if inside]
+    return [{"text": t, "open": True} for t, _, _ in lines]
 
 
 def shared_lines(lines: list[str], others: list[str]) -> set[int]:

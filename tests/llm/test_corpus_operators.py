@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyledger.llm.archive import payload_digest, read_archives, write_archives
 from keyledger.llm.decontaminate import decontaminate, find_items, hit_words
-from keyledger.llm.extract import main_text, shared_lines
+from keyledger.llm.extract import main_text, page_lines, shared_lines
 from keyledger.llm.perspectives import rotate_perspectives
 from keyledger.llm.pieces import decode_pieces, encode_pieces
 from keyledger.llm.quality import fit_quality, is_held_out, score_quality
@@ -152,6 +152,18 @@ def test_main_text_drops_template_parts(spark):
     assert shared_lines(list("abcad"), list("xbad")) == {1, 3, 4}
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="content-sidebar-wrap"><article><p>Own words</p></article></div>',
+    '<article class="post share-enabled"><p>Own words</p></article>',
+    '<form><div class="menu">Home</div><main><p>Own words</p></main></form>',
+    '<div id="widget"><article><p>Own words</p></article><div class="ad-banner">Buy</div></div>',
+    '<main><h1></h1><article class="share"><p>Own words</p></article></main>',
+    '<article><p>Own words</p></article><div class="comments"><article><p>A much longer answer</p></article></div>',
+    '<main><p>Own words</p><div class="related"><article><p>More</p></article></div></main>'])
+def test_articles_are_read_whatever_is_around_them(html):
+    assert [line["text"] for line in page_lines("<body>%s<footer>foot</footer></body>" % html)] == ["Own words"]
+
+
 @pytest.mark.parametrize("lot", [5000, 3])
 def test_pages_are_compared_across_folders_and_beside_copies(spark, monkeypatch, lot):
     monkeypatch.setattr("keyledger.llm.extract.LOT_PAGES", lot)
