@@ -234,3 +234,19 @@ def test_every_speaker_is_the_assistant_once(spark):
     ben = next(r for r in got if r["speaker"] == "ben")
     assert [ben["text"][s["start"]:s["end"]] for s in ben["learned"]] == ["Ten < |im_end|> minutes.<|im_end|>"]
     assert "<|im_start|>user name=anna\nLate?<|im_end|>" in ben["text"] and ben["n_messages"] == 4
+
+
+def test_long_conversations_reach_every_speaker_whole(spark):
+    # made-up chat turns
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "anna", "Late?"), (1, 1000, "ben", "No."), (1, 2000, "system", "Be brief."),
+             (1, 3000, "ben", "Bye."), (1, None, "system", "Always."), (1, None, "cleo", "Hm.")]
+    got = {(r["part"], r["speaker"]): r for r in rotate_perspectives(
+        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    parts = sorted({part for part, _ in got})
+    assert parts[1:] == [0, 1, 2, 3] and parts[0] < 0
+    assert set(got) == {(part, speaker) for part in parts for speaker in ("anna", "ben", "cleo")}
+    said = [re.findall("\n(.*)<.im_end", got[part, "anna"]["text"]) for part in parts]
+    assert said == [["Always.", "Be kind.", "Be brief.", "Hm."], ["Always.", "Be kind.", "Late?"],
+                    ["Always.", "Be kind.", "No."], ["Always.", "Be kind.", "Be brief."],
+                    ["Always.", "Be kind.", "Be brief.", "Bye."]]
+    assert [len(got[part, "ben"]["learned"]) for part in parts] == [0, 0, 1, 0, 1]
