@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.llm.archive import read_archives, write_archives
+from keyledger.llm.centroids import cluster_vectors
 from keyledger.llm.decontaminate import find_items, hit_words, is_contaminated
 from keyledger.llm.extract import main_text
+from keyledger.llm.licenses import scan_licenses
 from keyledger.llm.perspectives import rotate_perspectives
 from keyledger.llm.pieces import decode_pieces, encode_pieces
 from keyledger.llm.quality import fit_quality, is_held_out, score_quality
@@ -124,3 +126,19 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation written out once for each of its speakers, with the stretches to learn from."""
     return rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, its cluster and squared distance from the cluster's centroid, in whole numbers, with the sums of
+    these distances and a digest of the centroid."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"))
+    numbers = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(numbers, 256)).drop("centroid")
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses that its text names, where the commonest phrases stand, and how surely it states a
+    license."""
+    found = scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                        *[F.array_join(name, ",").alias(name) for name in ("base_labels", "labels")], "score")
