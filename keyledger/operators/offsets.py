@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyledger.operators.sizing import broadcast_if_small
 
 
-# With more committed positions than this, only the join applies them.
+# With more committed positions than this, a join applies them instead of plain comparisons.
 PUSHED_POSITIONS = 200
 
 
@@ -30,13 +30,13 @@ def unprocessed(records: DataFrame, committed: DataFrame, app_id: str, topics: I
     positions = _positions(committed, app_id, topics)
     known = positions.limit(PUSHED_POSITIONS + 1).collect()
     records = records.where(F.col("topic").isin(topics))
-    if len(known) <= PUSHED_POSITIONS:  # plain comparisons reach the scan, which then skips the processed part
+    if len(known) <= PUSHED_POSITIONS:  # these reach the scan, which then skips the processed part
         for p in known:
             records = records.where((F.col("topic") != p["topic"]) | (F.col("partition") != p["partition"])
                                     | (F.col("offset") >= p["committed_offset"]))
-    positions = broadcast_if_small(positions)
+        return records
     return (records
-            .join(positions, ["topic", "partition"], "left")
+            .join(broadcast_if_small(positions), ["topic", "partition"], "left")
             .where(F.col("committed_offset").isNull() | (F.col("offset") >= F.col("committed_offset")))
             .drop("committed_offset"))
 
@@ -54,14 +54,19 @@ def next_commit_offsets(records: DataFrame, committed: DataFrame, app_id: str, t
 
 def consumer_lag(records: DataFrame, committed: DataFrame) -> DataFrame:
     """Per application and partition of the topics it consumes: the committed position, how many different
-    records are past it (all if it is null), and the time of the oldest of them."""
+    records are past it (all if it is null), and the time of the oldest of them.
+
+    The positions are applied before anything is shuffled, so only waiting records are, and of those the offset alone.
+    """
     place = ["topic", "partition"]
     positions = committed.groupBy("app_id", *place).agg(F.max("next_offset").alias("next_offset"))
-    log = records.groupBy(*place, "offset").agg(F.min("timestamp").alias("timestamp"))
-    seen = (log.join(broadcast_if_small(committed.select("app_id", "topic").distinct()), "topic")
+    seen = (records.select(*place, "offset", "timestamp")
+            .join(broadcast_if_small(committed.select("app_id", "topic").distinct()), "topic")
             .join(broadcast_if_small(positions), ["app_id", *place], "left"))
-    pending = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
-    lag = seen.groupBy("app_id", *place).agg(F.count(F.when(pending, 1)).alias("pending"),
-                                             F.min(F.when(pending, F.col("timestamp"))).alias("oldest_pending"))
+    waiting = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    # one row per waiting offset, and one (null) for all others of a partition
+    once = (seen.groupBy("app_id", *place, F.when(waiting, F.col("offset")).alias("waiting"))
+            .agg(F.min(F.when(waiting, F.col("timestamp"))).alias("timestamp")))
+    lag = once.groupBy("app_id", *place).agg(F.count("waiting").alias("pending"), F.min("timestamp").alias("oldest_pending"))
     return positions.join(lag, ["app_id", *place], "full").select(
         "app_id", *place, "next_offset", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"), "oldest_pending")

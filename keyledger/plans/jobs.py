@@ -116,13 +116,13 @@ def scan_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compact_count_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Compacts the change feed into one row per key; readers then skip the folded batches."""
+    """Compacts the change feed into a table with one row per key, from which current counts are then read."""
     feed = ChangeFeed(spark, new_work_dir(spark, "compact_count_changes"))
     history = count_changes(spark, folder)
     last = history.agg(F.max("batch_id")).first()[0]
     if last is not None:
-        feed.write_compacted(counts.latest_counts(history), last)
-    return feed.read()
+        feed.write_totals(counts.latest_counts(history), last)
+    return feed.recent()
 
 
 def counts_as_of_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def count_store(spark: SparkSession, home: str) -> ChangeFeed:
 
 def query_counts(spark: SparkSession, folder: str, home: str) -> DataFrame:
     """The current count of each requested key, from the table that another run keeps in ``home``."""
-    return counts.lookup_latest(table(spark, folder, "lookup_keys", schemas.LOOKUP_KEYS), count_store(spark, home).read())
+    return counts.lookup_latest(table(spark, folder, "lookup_keys", schemas.LOOKUP_KEYS), count_store(spark, home).recent())
 
 
 def materialize_counts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
@@ -191,30 +191,28 @@ def _bad_record_cause(exc: Exception) -> Exception:
     return records.BadRecordError(found.group(1), int(found.group(2)), int(found.group(3)), found.group(4))
 
 
-def _continued_feed(spark: SparkSession, folder: str, home: str) -> ChangeFeed:
-    """The table of counts in ``home``. A new one begins with the totals in ``count_changes``, compacted to one row per
-    key, and the positions in ``committed_offsets``."""
-    feed = count_store(spark, home)
-    if feed.last_batch_id() is None:
-        history = count_changes(spark, folder)
-        last = history.agg(F.max("batch_id")).first()[0]
-        committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS)
-        feed.write_compacted(counts.latest_counts(history), -1 if last is None else last,
-                             committed.where(F.col("app_id") == COUNTER_APP))
-    return feed
+def _with_next_batch(spark: SparkSession, folder: str, home: str) -> tuple[ChangeFeed, int]:
+    """The table of counts in ``home`` after one more batch, and its number: the new totals of keys with records past
+    the positions reached before, and then the advanced positions.
 
-
-def _with_next_batch(spark: SparkSession, folder: str, home: str) -> ChangeFeed:
-    """``_continued_feed`` after one more batch: the new totals of keys with records past the positions it had
-    reached, stored together with the advanced positions."""
-    feed = _continued_feed(spark, folder, home)
+    A new table begins with the totals in ``count_changes``, compacted to one row per key, and the positions in
+    ``committed_offsets``."""
+    feed = count_store(spark, home)
     if feed.is_streamed():
         raise ValueError("the table at %s is written by a stream" % feed.root)
-    log, committed = topic_log(spark, folder), feed.positions()
+    last = feed.last_committed()
+    if last is None:
+        history = count_changes(spark, folder)
+        last = history.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+        feed.write_totals(counts.latest_counts(history), last)
+        committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS)
+    else:
+        committed = feed.positions()
+    log = topic_log(spark, folder)
     new = counts.count_by_key(records.audit_records(offsets.unprocessed(log, committed, COUNTER_APP, [USER_TOPIC])))
-    feed.write_batch(counts.add_to_latest(feed.read(), new), feed.last_batch_id() + 1,
-                     offsets.next_commit_offsets(log, committed, COUNTER_APP, [USER_TOPIC]))
-    return feed
+    feed.write(counts.add_to_latest(feed.recent(as_of=last), new), last + 1)
+    feed.commit(offsets.next_commit_offsets(log, committed, COUNTER_APP, [USER_TOPIC]), last + 1)
+    return feed, last + 1
 
 
 def resume_counts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
@@ -224,21 +222,25 @@ def resume_counts(spark: SparkSession, folder: str, home: str | None = None) ->
 
 def append_count_batch(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Appends the next change-feed batch: new totals of keys with records past the committed positions."""
-    feed = _with_next_batch(spark, folder, home or new_work_dir(spark, "append_count_batch"))
-    return feed.read().where(F.col("batch_id") == feed.last_batch_id())
+    feed, batch_id = _with_next_batch(spark, folder, home or new_work_dir(spark, "append_count_batch"))
+    return feed.read(batch_id)
 
 
 def compact_then_append(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Compacts the change feed, appends the next batch to it, and reads each key's latest count and its batch."""
-    return _with_next_batch(spark, folder, home or new_work_dir(spark, "compact_then_append")).current()
+    feed, _ = _with_next_batch(spark, folder, home or new_work_dir(spark, "compact_then_append"))
+    return feed.current()
 
 
 def resume_counts_stream(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
-    """Continues the counts like ``resume_counts``, but as a stream: every micro-batch adds its records to the totals
-    and advances the positions."""
-    feed = _continued_feed(spark, folder, home or new_work_dir(spark, "resume_counts_stream"))
+    """Continues the counts like ``resume_counts``, but as a stream whose state begins with the earlier totals; every
+    micro-batch advances the positions."""
+    prepare_streaming(spark)
+    feed = count_store(spark, home or new_work_dir(spark, "resume_counts_stream"))
     count_streams.run_to_end(count_streams.start_resumed_counts(
-        topic_log(spark, folder, stream=True), feed, COUNTER_APP, [USER_TOPIC], "user_resumed_counts"))
+        topic_log(spark, folder, stream=True), feed, counts.latest_counts(count_changes(spark, folder)),
+        table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS), COUNTER_APP, [USER_TOPIC],
+        "user_resumed_counts"))
     return feed.current().select("key", "count")
 
 
@@ -267,15 +269,16 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 def resume_audit(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Continues the audit trail from the audit application's committed positions.
 
-    Appends the entries as the trail's next batch, stored together with the advanced positions, and returns them.
+    Appends the entries as the trail's next batch, then stores the advanced positions, and returns the entries.
     """
     trail = BatchTable(spark, home or new_work_dir(spark, "resume_audit"), schemas.AUDIT)
-    last = trail.last_batch_id()
+    last = trail.last_committed()
     committed = table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS) if last is None else trail.positions()
+    batch_id = 0 if last is None else last + 1
     log = topic_log(spark, folder)
-    return trail.write(records.audit_records(offsets.unprocessed(log, committed, AUDIT_APP, [USER_TOPIC])),
-                       0 if last is None else last + 1,
-                       offsets.next_commit_offsets(log, committed, AUDIT_APP, [USER_TOPIC]))
+    trail.write(records.audit_records(offsets.unprocessed(log, committed, AUDIT_APP, [USER_TOPIC])), batch_id)
+    trail.commit(offsets.next_commit_offsets(log, committed, AUDIT_APP, [USER_TOPIC]), batch_id)
+    return trail.read(batch_id)
 
 
 # ------------------------------------------------------------------------------------------- topics
@@ -301,7 +304,7 @@ def publish_user_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Publishes the typed rows as a stream, then reads the published records back with their rows."""
+    """Publishes the typed rows as a stream, then reads the records back; fails if any row is missing or differs."""
     prepare_streaming(spark)
     work = new_work_dir(spark, "publish_stream")
     ends = publish_streams.fixed_end_offsets(spark, topic_log(spark, folder), USER_TOPIC, work + "/end_offsets")
@@ -310,9 +313,10 @@ def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
     query = publish_streams.start_publisher(source, ends, work + "/topic", USER_TOPIC, USER_PARTITIONS,
                                             USER_CLASS, USER_UID, work + "/_checkpoint", "user_publisher")
     count_streams.run_to_end(query)
-    published = spark.read.schema(schemas.RAW).parquet(work + "/topic")
     rows = table(spark, folder, "publish_rows", schemas.PUBLISH_ROWS)
-    return publish_streams.with_row_numbers(published, rows, USER_TOPIC, USER_PARTITIONS, ends, USER_CLASS, USER_UID)
+    expected = publishing.published_rows(rows, USER_TOPIC, USER_PARTITIONS, ends, USER_CLASS, USER_UID, keep=("id", "name"))
+    return publishing.check_published(spark, rows, expected, work + "/topic", USER_TOPIC, USER_PARTITIONS, USER_CLASS,
+                                      USER_UID, work + "/published", ends)
 
 
 def publish_and_count(spark: SparkSession, folder: str) -> DataFrame:

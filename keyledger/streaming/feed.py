@@ -1,83 +1,48 @@
 """Tables that grow by one numbered batch at a time, and the change feed of counts among them.
 
-Layout under a table's root::
-
-    batch=<N>/attempt=<id>/       rows of batch N (for a change feed: the new totals of keys that changed)
-    batch=<N>/positions=<id>/     the consumer positions reached with that batch, where a job keeps them
-    compacted=<N>/attempt=<id>/   one row per key with its latest total through batch N (see ``compact``)
-    _checkpoint/                  the streaming checkpoint that wrote the batches; it belongs with the table
-
-Nothing is ever overwritten or deleted. A batch is written into a fresh attempt folder, and only when the
-batch has no finished attempt yet: a replayed micro-batch computes the same rows, so writing it again
-leaves the table unchanged, and an attempt cut short by a failure is simply never read. Positions become
-valid together with their batch. Readers take one finished attempt (one holding the table's own marker file)
-per batch, the newest compaction, and the batches after it; they do not look into older batches.
+All are ordinary Parquet tables, partitioned by ``batch_id``. Writing a batch replaces that batch's partition and
+nothing else (dynamic partition overwrite), so a micro-batch that is replayed after a failure writes the same rows to
+the same place. Under a table's root::
+
+    batches/     the rows of every batch, kept for good
+    totals/      change feeds only: one row per key with its latest total through some batch, to start reading from
+    positions/   the consumer positions reached with a batch, for jobs that keep them; written last, so a job that
+                 died halfway finds its batch unfinished and writes it again
+    _checkpoint/ the streaming checkpoint that wrote the batches; it belongs with the table
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from keyledger.operators.counts import latest_counts
 from keyledger.schemas import COMMITTED_OFFSETS, UPDATES
 
-# Written into an attempt's folder after its rows. Spark's own marker can be switched off, so it proves nothing.
-FINISHED = "_FINISHED"
-
-
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def finished_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The first finished ``attempt=<id>`` folder under ``folder`` (it holds the marker), or None."""
-    fs, jpath = _fs(spark, folder)
-    if not fs.exists(jpath):
-        return None
-    attempts = sorted(st.getPath().toString() for st in fs.listStatus(jpath)
-                      if st.isDirectory() and st.getPath().getName().startswith("attempt="))
-    for path in attempts:
-        if fs.exists(spark._jvm.org.apache.hadoop.fs.Path("%s/%s" % (path, FINISHED))):
-            return path
-    return None
+_BATCH = StructField("batch_id", LongType(), False)
 
 
-def write_once(spark: SparkSession, df: DataFrame, folder: str, positions: DataFrame | None = None,
-               partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` into a fresh attempt folder under ``folder`` unless an attempt already finished there.
+def stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``; an empty one where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    For writes that produce the same rows every time (a replayed batch); returns the attempt readers use.
-    A replay still runs ``df`` to the end, into Spark's ``noop`` sink: a streaming micro-batch commits its
-    state only once its whole output has been consumed.
-    """
-    done = finished_attempt(spark, folder)
-    if done is not None:
-        df.write.format("noop").mode("overwrite").save()
-        return done
-    path = "%s/attempt=%s" % (folder, uuid.uuid4().hex)
-    df.write.partitionBy(*partition_by).parquet(path)
-    if positions is not None:
-        positions.write.parquet(_positions_beside(path))
-    fs, marker = _fs(spark, "%s/%s" % (path, FINISHED))
-    fs.create(marker, True).close()
-    return path
 
-
-def _positions_beside(attempt: str) -> str:
-    return "/positions=".join(attempt.rsplit("/attempt=", 1))
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``rows`` to the table at ``path``. Of what is there, only the partitions that they belong to go."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("parquet.bloom.filter.enabled#key", "key" in rows.columns)
+     .partitionBy(*partition_by).parquet(path))
 
 
 class BatchTable:
-    """A table at ``root`` that is written one numbered batch at a time.
-
-    A job that continues it reads ``last_batch_id`` and ``positions`` and writes the next batch.
-    """
+    """A table at ``root`` that is written one numbered batch at a time."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
@@ -88,52 +53,42 @@ class BatchTable:
 
     def is_streamed(self) -> bool:
         """Whether a stream has started to write this table."""
-        fs, jpath = _fs(self.spark, self.checkpoint)
-        return bool(fs.exists(jpath))
-
-    def _finished(self, prefix: str, above: int | None = None, upto: int | None = None):
-        """Numbers and finished attempts of the folders ``<prefix>=<number>``, highest number first. The root is
-        listed once; a folder is looked into only when its turn comes."""
-        fs, jpath = _fs(self.spark, self.root)
-        if not fs.exists(jpath):
-            return
-        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(jpath))
-        # all names in one call, however many batches there are
-        names = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
-        numbers = sorted({int(n) for n in re.findall(r"/%s=(-?\d+)$" % prefix, names, re.MULTILINE)}, reverse=True)
-        for n in numbers:
-            if (above is None or n > above) and (upto is None or n <= upto):
-                attempt = finished_attempt(self.spark, "%s/%s=%d" % (self.root, prefix, n))
-                if attempt is not None:
-                    yield n, attempt
-
-    def _last(self) -> tuple[int, str] | None:
-        """The newest batch or compaction and its attempt; of the two for one batch, the batch."""
-        found = [next(self._finished(prefix), None) for prefix in ("batch", "compacted")]
-        return max((f for f in found if f), key=lambda f: f[0], default=None)
-
-    def last_batch_id(self) -> int | None:
-        last = self._last()
-        return last and last[0]
+        try:
+            self.spark.read.text(self.checkpoint + "/metadata")
+            return True
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write batch ``batch_id``, in place of what an earlier attempt may have written of it."""
+        columns = [c for c in self.schema.names if c != "batch_id"]
+        replace_partitions(rows.select(*columns, F.lit(batch_id).cast("bigint").alias("batch_id")),
+                           self.root + "/batches", "batch_id")
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of all batches, or of one."""
+        schema = self.schema if "batch_id" in self.schema.names else StructType([*self.schema.fields, _BATCH])
+        rows = stored(self.spark, self.root + "/batches", schema)
+        return (rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)).select(*self.schema.names)
+
+    def commit(self, positions: DataFrame, batch_id: int) -> None:
+        """Store the consumer positions reached with batch ``batch_id``; the batch then counts as finished."""
+        replace_partitions(positions.select(*COMMITTED_OFFSETS.names, F.lit(batch_id).cast("bigint").alias("batch_id")),
+                           self.root + "/positions", "batch_id")
+
+    def _committed(self) -> DataFrame:
+        return stored(self.spark, self.root + "/positions", StructType([*COMMITTED_OFFSETS.fields, _BATCH]))
 
     def positions(self) -> DataFrame:
-        """The consumer positions reached with the newest batch, for tables whose batches carry them."""
-        return self.spark.read.schema(COMMITTED_OFFSETS).parquet(_positions_beside(self._last()[1]))
-
-    def write(self, rows: DataFrame, batch_id: int, positions: DataFrame | None = None,
-              partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Write batch ``batch_id``, unless it is already written, and return a read of it."""
-        return self._read([write_once(self.spark, rows.select(*self.schema.names), "%s/batch=%d" % (self.root, batch_id),
-                                      positions, partition_by)])
+        """The consumer positions reached so far."""
+        place = ["app_id", "topic", "partition"]
+        return self._committed().groupBy(*place).agg(F.max("next_offset").alias("next_offset"))
 
-    def _read(self, attempts: list[str], **options: str) -> DataFrame:
-        if not attempts:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).options(**options).parquet(*attempts).select(*self.schema.names)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read([path for _, path in self._finished("batch")], basePath=self.root)
+    def last_committed(self) -> int | None:
+        """Number of the last batch whose positions are stored."""
+        return self._committed().agg(F.max("batch_id")).first()[0]
 
 
 class ChangeFeed(BatchTable):
@@ -148,41 +103,36 @@ class ChangeFeed(BatchTable):
         """The store ``store`` of application ``app_id`` below ``location``: whoever knows the three finds it."""
         return cls(spark, "%s/%s/%s" % (location.rstrip("/"), app_id, store))
 
-    def write_batch(self, counts: DataFrame, batch_id: int, positions: DataFrame | None = None) -> DataFrame:
-        """Write the new totals of batch ``batch_id``; a batch already written is kept."""
-        return self.write(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, positions)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """All rows a reader needs: the newest compaction and the batches written after it. With ``as_of``, the same
-        as it stood after that batch; a ``LookupError`` says that the feed begins later."""
-        since, compacted = next(self._finished("compacted", upto=as_of), (None, None))
-        paths = [path for _, path in self._finished("batch", above=since, upto=as_of)]
-        paths += [compacted] if compacted else []
-        if not paths and as_of is not None and as_of >= 0 and self.last_batch_id() is not None:
-            raise LookupError("the feed at %s begins after batch %d" % (self.root, as_of))
-        return self._read(paths)
+    def _totals(self) -> DataFrame:
+        through = StructField("through", LongType(), False)
+        return stored(self.spark, self.root + "/totals", StructType([*self.schema.fields, through]))
+
+    def recent(self, as_of: int | None = None) -> DataFrame:
+        """All rows that current counts depend on: the newest folded totals and the batches after them. With
+        ``as_of``, the same as it stood after that batch; a ``LookupError`` says that the feed begins later."""
+        totals, batches = self._totals(), self.read()
+        upto = F.lit(True) if as_of is None else F.col("through") <= as_of
+        known = totals.agg(F.max(F.when(upto, F.col("through"))).alias("newest"), F.min("through").alias("first")).first()
+        if as_of is not None:
+            batches = batches.where(F.col("batch_id") <= as_of)
+            if known["newest"] is None and known["first"] is not None and batches.isEmpty():
+                raise LookupError("the feed at %s begins after batch %d" % (self.root, as_of))
+        if known["newest"] is None:
+            return batches
+        return (totals.where(F.col("through") == known["newest"]).drop("through")
+                .unionByName(batches.where(F.col("batch_id") > known["newest"])))
 
     def current(self, as_of: int | None = None) -> DataFrame:
         """One row per key: its latest total and the batch it came from."""
-        return latest_counts(self.read(as_of))
-
-    def compact(self, upto: int | None = None) -> int | None:
-        """Fold everything through batch ``upto`` (default: the last) into one row per key.
-
-        Readers then skip the older batches; batches appended later stay readable. Nothing is deleted.
-        """
-        upto = self.last_batch_id() if upto is None else upto
-        if upto is not None:
-            self.write_compacted(self.current(as_of=upto), upto)
-        return upto
-
-    def write_compacted(self, rows: DataFrame, upto: int, positions: DataFrame | None = None) -> None:
-        """Store ``rows`` (one per key) as the state through batch ``upto``, in order of their keys, so that a lookup
-        skips most files."""
-        write_once(self.spark, rows.select(*self.schema.names).sort(*self.schema.names[:-2]),
-                   "%s/compacted=%d" % (self.root, upto), positions)
-
-    def first_state(self) -> tuple[int, DataFrame]:
-        """Number and positions of the state the feed began with (its oldest compaction)."""
-        first, attempt = list(self._finished("compacted"))[-1]
-        return first, self.spark.read.schema(COMMITTED_OFFSETS).parquet(_positions_beside(attempt))
+        return latest_counts(self.recent(as_of))
+
+    def fold(self, upto: int) -> None:
+        """Store one row per key as of batch ``upto``. Reading current counts starts from there; the batches stay."""
+        self.write_totals(self.current(as_of=upto), upto)
+
+    def write_totals(self, rows: DataFrame, through: int) -> None:
+        """Store ``rows`` (one per key) as the state through batch ``through``, in order of their keys. With the files'
+        key ranges and Bloom filters, a lookup reads few of them."""
+        keys = self.schema.names[:-2]
+        replace_partitions(rows.select(*self.schema.names, F.lit(through).cast("bigint").alias("through")).sort(*keys),
+                           self.root + "/totals", "through")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from keyledger.sources.publish import end_offsets, published_rows
 from keyledger.sources.topics import RAW_COLUMNS
-from keyledger.streaming.feed import finished_attempt, write_once
+from keyledger.streaming.feed import stored
+
+_ENDS = StructType([StructField("partition", IntegerType()), StructField("end", LongType())])
+# Stored with the end offsets: an empty topic has none, which must differ from not having looked.
+_LOOKED = (-1, -1)
 
 
 def fixed_end_offsets(spark: SparkSession, existing: DataFrame, topic: str, path: str) -> dict[int, int]:
@@ -17,12 +21,11 @@ def fixed_end_offsets(spark: SparkSession, existing: DataFrame, topic: str, path
     Positions of published rows derive from these and ``row_no`` alone, so a replayed micro-batch writes
     the very same records.
     """
-    stored = finished_attempt(spark, path)
-    if stored is None:
-        ends = end_offsets(existing, topic)
-        table = spark.createDataFrame(sorted(ends.items()), "partition int, end bigint").coalesce(1)
-        stored = write_once(spark, table, path)
-    return {int(r["partition"]): int(r["end"]) for r in spark.read.parquet(stored).collect()}
+    known = [tuple(r) for r in stored(spark, path, _ENDS).collect()]
+    if not known:
+        known = [*end_offsets(existing, topic).items(), _LOOKED]
+        spark.createDataFrame(known, _ENDS).coalesce(1).write.mode("overwrite").parquet(path)
+    return {int(partition): int(end) for partition, end in known if (partition, end) != _LOOKED}
 
 
 def start_publisher(rows: DataFrame, ends: dict[int, int], topic_table: str, topic: str, partitions: int,
@@ -36,11 +39,3 @@ def start_publisher(rows: DataFrame, ends: dict[int, int], topic_table: str, top
     writer = (records.writeStream.queryName(query_name).format("parquet").outputMode("append")
               .partitionBy("topic").option("path", topic_table).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def with_row_numbers(published: DataFrame, rows: DataFrame, topic: str, partitions: int, ends: dict[int, int],
-                     class_name: str, uid: int) -> DataFrame:
-    """Published records joined back to their source rows by position."""
-    expected = published_rows(rows, topic, partitions, ends, class_name, uid).select("row_no", "partition", "offset")
-    return (published.where(F.col("topic") == topic).join(expected, ["partition", "offset"])
-            .select("row_no", *RAW_COLUMNS))

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyledger.functions.keys import key_text
-from keyledger.operators.counts import add_to_latest
 from keyledger.operators.records import with_status
 from keyledger.operators.routing import route
 from keyledger.streaming.counts import append_and_fold
-from keyledger.streaming.feed import BatchTable, ChangeFeed
+from keyledger.streaming.feed import ChangeFeed
 
 ROUTED_COLUMNS = ["target_topic", "source_partition", "source_offset", "key", "value"]
 
@@ -37,23 +36,18 @@ def start_routed_sink(raw: DataFrame, rules: DataFrame, class_name: str, uid: in
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def start_routed_counts(raw: DataFrame, rules: DataFrame, class_name: str, uid: int | None, table: BatchTable,
-                        feed: ChangeFeed, query_name: str, trigger: dict | None = None) -> StreamingQuery:
-    """Route records into ``table`` (a folder per batch and target topic) and keep running counts per route and key in
-    ``feed``, in one query with one checkpoint.
+def start_routed_counts(raw: DataFrame, rules: DataFrame, class_name: str, uid: int | None, feed: ChangeFeed,
+                        query_name: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep running counts per route and key in ``feed``; null keys are not counted.
 
-    Each micro-batch is decoded once: its counts come from the routed records just written. Both tables keep a batch
-    that is already written, so a restart neither routes nor counts a record twice. Null keys are not counted.
+    The totals live in the stream's state. Run it beside ``start_routed_sink``, which writes the records themselves:
+    each has its own checkpoint, so neither waits for the other and a restart repeats nothing in either.
     """
-    def route_then_count(batch: DataFrame, batch_id: int) -> None:
-        routed = table.write(routed_records(batch, rules, class_name, uid), batch_id, partition_by=("target_topic",))
-        fresh = (routed.where(F.col("key").isNotNull())
-                 .groupBy(F.col("target_topic").alias("route"), key_text("key").alias("key"))
-                 .agg(F.count(F.lit(1)).alias("count")))
-        append_and_fold(feed, add_to_latest(feed.read(as_of=batch_id - 1), fresh), batch_id)
-
-    writer = (raw.writeStream.queryName(query_name).option("checkpointLocation", feed.checkpoint)
-              .foreachBatch(route_then_count))
+    routed = routed_records(raw, rules, class_name, uid).where(F.col("key").isNotNull())
+    counts = (routed.groupBy(F.col("target_topic").alias("route"), key_text("key").alias("key"))
+              .agg(F.count(F.lit(1)).alias("count")))
+    writer = (counts.writeStream.queryName(query_name).outputMode("update").option("checkpointLocation", feed.checkpoint)
+              .foreachBatch(lambda batch, batch_id: append_and_fold(feed, batch, batch_id)))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 

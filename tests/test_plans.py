@@ -82,7 +82,7 @@ def test_point_lookup_on_the_feed_reaches_the_scan(spark, folder):
     from keyledger.streaming.feed import ChangeFeed
     root = "%s/tests-feed-%s" % (spark.conf.get("spark.checkpoint.dir").rstrip("/"), uuid.uuid4().hex)
     feed = ChangeFeed(spark, root)
-    feed.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "key string, count bigint"), 0)
+    feed.write(spark.createDataFrame([("a", 1), ("b", 2)], "key string, count bigint"), 0)
     text = plan(feed.current().where("key = 'a'"))
     assert "EqualTo(key,a)" in text
 

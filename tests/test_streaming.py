@@ -49,7 +49,8 @@ def test_restarts_emit_only_changed_keys(spark, work):
         expected += [(k, totals[k], batch) for k in changed]
     rows = sorted(tuple(r) for r in feed.read().collect())
     assert rows == sorted(expected) and counts_of(feed) == totals
-    feed.write_batch(spark.createDataFrame([("replayed", 1)], "key string, count bigint"), 1)
+    feed.write(spark.createDataFrame(
+        [r[:2] for r in rows if r[2] == 1], "key string, count bigint"), 1)  # a replayed batch
     assert sorted(tuple(r) for r in feed.read().collect()) == rows
 
 
@@ -58,7 +59,7 @@ def test_counts_are_read_where_spark_writes_no_marker_files(spark, work):
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
         feed = ChangeFeed(spark, work + "/feed")
-        feed.write_batch(spark.createDataFrame([("k", 3)], "key string, count bigint"), 0)
+        feed.write(spark.createDataFrame([("k", 3)], "key string, count bigint"), 0)
         assert counts_of(feed) == {"k": 3}
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
@@ -75,17 +76,30 @@ def test_any_split_into_batches_gives_the_batch_count(spark, work):
     assert counts_of(feed) == {"a": 3, "b": 2, "": 1, "a�": 2, "A": 1}
 
 
-def test_compaction_keeps_answers_and_later_batches(spark, work):
+def test_folding_keeps_answers_batches_and_later_changes(spark, work):
     feed = ChangeFeed(spark, work + "/feed")
-    feed.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "key string, count bigint"), 0)
-    feed.write_batch(spark.createDataFrame([("a", 5)], "key string, count bigint"), 1)
+    feed.write(spark.createDataFrame([("a", 1), ("b", 2)], "key string, count bigint"), 0)
+    feed.write(spark.createDataFrame([("a", 5)], "key string, count bigint"), 1)
     before = sorted(tuple(r) for r in feed.current().collect())
-    assert feed.compact() == 1
-    assert sorted(tuple(r) for r in feed.read().collect()) == before == [("a", 5, 1), ("b", 2, 0)]
-    feed.write_batch(spark.createDataFrame([("b", 9), ("c", 1)], "key string, count bigint"), 2)
+    feed.fold(1)
+    assert sorted(tuple(r) for r in feed.recent().collect()) == before == [("a", 5, 1), ("b", 2, 0)]
+    assert feed.read().count() == 3
+    feed.write(spark.createDataFrame([("b", 9), ("c", 1)], "key string, count bigint"), 2)
     assert counts_of(feed) == {"a": 5, "b": 9, "c": 1}
 
 
+def test_every_batch_stays_readable_however_many_there_are(spark, work, monkeypatch):
+    from keyledger.streaming import counts
+    monkeypatch.setattr(counts, "FOLD_EVERY", 4)
+    feed = ChangeFeed(spark, work + "/feed")
+    for batch in range(11):
+        counts.append_and_fold(feed, spark.createDataFrame([("a", batch + 1), ("k%d" % batch, 1)], "key string, count bigint"), batch)
+    assert sorted(r["batch_id"] for r in feed.read().where("key = 'a'").collect()) == list(range(11))
+    assert counts_of(feed) == {"a": 11, **{"k%d" % i: 1 for i in range(11)}}
+    assert feed.recent().count() == 9 + 2 * 3  # the totals through batch 7, and three batches
+    assert {r["key"]: r["count"] for r in feed.current(as_of=5).collect()}["a"] == 6
+
+
 def test_checked_count_counts_clean_input(spark, work):
     landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
     land(spark, landing, [b"k1", None, b"k1", b"k2"])
@@ -124,16 +138,11 @@ def test_counts_match_latest_of_feed(spark):
     assert sorted(tuple(r) for r in latest_counts(feed).collect()) == [("a", 3, 2), ("b", 2, 1)]
 
 
-def test_feed_keeps_finished_batches_and_ignores_cut_short_attempts(spark, work):
+def test_a_batch_written_again_replaces_only_itself(spark, work):
     feed = ChangeFeed(spark, work + "/feed")
-    feed.write_batch(spark.createDataFrame([("a", 1)], "key string, count bigint"), 0)
-    feed.write_batch(spark.createDataFrame([("a", 99)], "key string, count bigint"), 0)
-    feed.write_batch(spark.createDataFrame([("b", 7)], "key string, count bigint"), 1)
-    # an attempt that died before its commit: files but no marker
-    spark.createDataFrame([("b", 7, 1)], schemas.UPDATES).write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(work + "/feed/batch=2/attempt=00")
-    assert counts_of(feed) == {"a": 1, "b": 7}
-    assert sorted(r["batch_id"] for r in feed.read().collect()) == [0, 1]
+    for rows, batch in [([("a", 1)], 0), ([("b", 6)], 1), ([("b", 7)], 1)]:
+        feed.write(spark.createDataFrame(rows, "key string, count bigint"), batch)
+    assert sorted(tuple(r) for r in feed.read().collect()) == [("a", 1, 0), ("b", 7, 1)]
 
 
 def test_routed_sink_restarts_without_repeats(spark, work):
@@ -249,44 +258,26 @@ def test_appended_batch_is_read_with_its_history(spark, work, growing):
     assert counts_of(jobs.count_store(spark, work + "/home")) == {"a": 11, "b": 2, "quiet": 3}
 
 
-def test_reads_look_only_into_batches_after_the_compaction(spark, work, monkeypatch):
-    from keyledger.streaming import feed as feeds
-    feed = ChangeFeed(spark, work + "/feed")
-    for batch in range(6):
-        feed.write_batch(spark.createDataFrame([("a", batch), ("k%d" % batch, 1)], "key string, count bigint"), batch)
-        if batch == 3:
-            feed.compact()
-    looked, look = [], feeds.finished_attempt
-    monkeypatch.setattr(feeds, "finished_attempt", lambda s, folder: looked.append(folder.split("/")[-1]) or look(s, folder))
-    assert counts_of(feed) == {"a": 5, **{"k%d" % i: 1 for i in range(6)}}
-    assert looked == ["compacted=3", "batch=5", "batch=4"]
-    assert {r["key"]: r["count"] for r in feed.current(as_of=2).collect()} == {"a": 2, "k0": 1, "k1": 1, "k2": 1}
-    assert {r["key"]: r["count"] for r in feed.current(as_of=4).collect()}["a"] == 4
-
-
 def test_a_feed_says_when_it_begins_after_the_asked_batch(spark, work):
     feed = ChangeFeed(spark, work + "/feed")
-    feed.write_compacted(spark.createDataFrame([("a", 5, 9)], schemas.UPDATES), 9)
+    feed.write_totals(spark.createDataFrame([("a", 5, 9)], schemas.UPDATES), 9)
     with pytest.raises(LookupError):
-        feed.read(as_of=8)
+        feed.recent(as_of=8)
 
 
 def test_routed_counts_continue_after_a_restart(spark, work):
-    from keyledger.streaming.feed import BatchTable
     from keyledger.streaming.route import start_routed_counts
     rules = spark.createDataFrame([(1, "ann", "0042"), (2, "bo", "t")], schemas.ROUTE_RULES)
-    table, feed = BatchTable(spark, work + "/routed", schemas.ROUTED), ChangeFeed(spark, work + "/feed", schemas.ROUTE_UPDATES)
+    feed = ChangeFeed(spark, work + "/feed", schemas.ROUTE_UPDATES)
     names = [["ANN", "Bo", "ann", "cy"], ["ann", "bo"], []]
     for step, batch in enumerate(names):
         if batch:
             land(spark, work + "/in", [b"k", b"k", None, b"k"][:len(batch)], 10 * step,
                  [javaser.encode_user("i", n, CLS, UID) for n in batch])
-        run_to_end(start_routed_counts(read_topic_table(spark, work + "/in", "user", stream=True), rules, CLS, UID,
-                                       table, feed, "routed"))
+        run_to_end(start_routed_counts(read_topic_table(spark, work + "/in", "user", stream=True), rules, CLS, UID, feed,
+                                       "routed"))
     assert sorted(tuple(r) for r in feed.read().collect()) == [
         ("0042", "k", 1, 0), ("0042", "k", 2, 1), ("t", "k", 1, 0), ("t", "k", 2, 1)]
-    assert sorted((r["target_topic"], r["source_offset"]) for r in table.read().collect()) == [
-        ("0042", 0), ("0042", 2), ("0042", 10), ("t", 1), ("t", 11)]
 
 
 def test_publish_stream_restarts_without_loss_or_repeats(spark, work):
@@ -308,17 +299,21 @@ def test_publish_stream_restarts_without_loss_or_repeats(spark, work):
 
 def test_state_store_and_hook_see_the_same_records(spark, work):
     from keyledger.streaming.audit import start_audit_hook
-    from keyledger.streaming.counts import state_counts
+    from keyledger.streaming.counts import state_changes, state_counts
     landing, feed = work + "/landing", ChangeFeed(spark, work + "/feed")
     land(spark, landing, [b"a", b"b", b"a", None])
     run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), feed, "state"))
     assert {r["key"]: r["count"] for r in state_counts(spark, feed.checkpoint).collect()} == counts_of(feed)
+    land(spark, landing, [b"a", b"c"], start=4)
+    run_to_end(start_counts(read_topic_table(spark, landing, "user", stream=True), feed, "state"))
+    changes = [sorted(tuple(r) for r in table.collect()) for table in (state_changes(spark, feed.checkpoint, 0), feed.read())]
+    assert changes[0] == changes[1] == [("a", 2, 0), ("a", 3, 1), ("b", 1, 0), ("c", 1, 1)]
 
     def hook(entries, batch_id):
         entries.write.parquet("%s/hooked/batch=%d" % (work, batch_id))
 
     run_to_end(start_audit_hook(read_topic_table(spark, landing, "user", stream=True), hook, work + "/hook_ckpt", "hook"))
-    assert sorted(r["offset"] for r in spark.read.parquet(work + "/hooked").collect()) == [0, 1, 2, 3]
+    assert sorted(r["offset"] for r in spark.read.parquet(work + "/hooked").collect()) == [0, 1, 2, 3, 4, 5]
 
 
 class CrashAfterWrite(ChangeFeed):
@@ -326,8 +321,8 @@ class CrashAfterWrite(ChangeFeed):
 
     crashed = False
 
-    def write_batch(self, counts, batch_id, positions=None):
-        super().write_batch(counts, batch_id, positions)
+    def write(self, rows, batch_id):
+        super().write(rows, batch_id)
         if not CrashAfterWrite.crashed:
             CrashAfterWrite.crashed = True
             raise RuntimeError("lost before the commit")
