@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyledger.operators.ordered import with_neighbour
 from keyledger.operators.sizing import broadcast_if_small
 
 
@@ -70,3 +71,14 @@ def consumer_lag(records: DataFrame, committed: DataFrame) -> DataFrame:
     lag = once.groupBy("app_id", *place).agg(F.count("waiting").alias("pending"), F.min("timestamp").alias("oldest_pending"))
     return positions.join(lag, ["app_id", *place], "full").select(
         "app_id", *place, "next_offset", F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"), "oldest_pending")
+
+
+def missing_offsets(records: DataFrame) -> DataFrame:
+    """The longest runs of offsets between two archived ones of a topic partition that no record has. Repeated
+    deliveries change nothing, and nothing is missing below the lowest or above the highest offset."""
+    place = ["topic", "partition"]
+    before = F.col("before.offset")
+    return (with_neighbour(records.select(*place, "offset"), place, ["offset"], ["offset"], "before")
+            .where(F.col("offset") - before > 1)
+            .select(*place, (before + 1).alias("first_missing"), (F.col("offset") - 1).alias("last_missing"),
+                    (F.col("offset") - before - 1).alias("missing")))

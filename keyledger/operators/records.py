@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.keys import key_text
 from keyledger.functions.payload import decode_payload, encode_payload, with_encoded_payload
+from keyledger.operators.ordered import numbered, with_neighbour
 from keyledger.sources.topics import RAW_COLUMNS
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "id", "name"]
@@ -92,6 +93,34 @@ def latest_users(raw: DataFrame, class_name: str, uid: int | None = None) -> Dat
             .select("key", *["newest." + c for c in ("id", "name", "partition", "offset", "timestamp")]))
 
 
+def user_states(raw: DataFrame, class_name: str, uid: int | None = None) -> DataFrame:
+    """What every readable record says about its key's user: ``deleted``, or an ``id`` and ``name``. One row per record,
+    however often it was delivered."""
+    known = (with_status(raw.where(F.col("key").isNotNull()), class_name, uid)
+             .where(~F.col("status").isin("malformed", "wrong_class")))
+    return (known.select("key", "offset", "partition", "timestamp", (F.col("status") != "ok").alias("deleted"), "id", "name")
+            .dropDuplicates(["key", "offset", "partition"]))
+
+
+def user_versions(states: DataFrame) -> DataFrame:
+    """The records of ``user_states`` at which a user changed, with their ``number`` among the key's records and how many
+    it has (``in_all``). Records are ordered by offset, then partition."""
+    order, state = ["offset", "partition"], ["deleted", "id", "name"]
+    placed = with_neighbour(numbered(states, ["key"], order, "number", "in_all"), ["key"], order, state, "before")
+    same = F.col("before").isNotNull() & F.col("before").eqNullSafe(F.struct(*state))
+    return placed.where(~same).drop("before")
+
+
+def user_history(versions: DataFrame) -> DataFrame:
+    """One row per version of a user that is no deletion: how many records say so, and from which record to which it
+    held; the end is null for the current one."""
+    place = ["partition", "offset", "timestamp"]
+    ended = with_neighbour(versions, ["key"], ["offset", "partition"], [*place, "number"], "next", after=True)
+    return ended.where("not deleted").select(
+        "key", "id", "name", (F.coalesce("next.number", "in_all") - F.col("number")).cast("bigint").alias("records"),
+        *[F.col(c).alias("from_" + c) for c in place], *[F.col("next." + c).alias("to_" + c) for c in place])
+
+
 def split_by_status(raw: DataFrame, class_name: str, uid: int | None = None) -> DataFrame:
     """One frame holding both outcomes, for a single partitioned write: ``table`` is ``records`` for
     decodable rows (typed columns) and ``quarantine`` for the rest (raw bytes and status)."""

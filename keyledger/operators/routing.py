@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.functions.casefold import equals_ignore_case, fold_case
-from keyledger.operators.sizing import broadcast_if_small
+from keyledger.functions.contained import first_contained
+from keyledger.operators.sizing import broadcast_if_small, is_small
 
 
 def filter_ignore_case(df: DataFrame, literal: str, column: str = "name") -> DataFrame:
@@ -61,3 +62,24 @@ def route_volume(records: DataFrame, rules: DataFrame) -> DataFrame:
                 .groupBy("rule_no").agg(F.count(F.lit(1)).alias("records")))
     return (rules.select("rule_no", "target_topic").join(per_rule, "rule_no", "left")
             .select("rule_no", "target_topic", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+
+
+def route_containing(df: DataFrame, rules: DataFrame, column: str = "name") -> DataFrame:
+    """Like ``route``, but a rule matches where its ``match_name`` occurs anywhere within ``column``, ignoring case.
+
+    The rules' texts travel to every Python worker as one dictionary, so they must pass the size check of a broadcast;
+    ``ValueError`` otherwise.
+    """
+    if not is_small(rules):
+        raise ValueError("too many rules to search names for")
+    texts, everything, targets = {}, None, {}
+    for rule in rules.select("rule_no", "target_topic", fold_case("match_name").alias("text")).orderBy("rule_no").collect():
+        targets[rule["rule_no"]] = rule["target_topic"]
+        if rule["text"] is None:
+            everything = rule["rule_no"]
+            break  # later rules are never reached
+        texts.setdefault(rule["text"], rule["rule_no"])
+    found = F.coalesce(first_contained(texts)(fold_case(column)), F.lit(everything).cast("int"))
+    known = df.sparkSession.createDataFrame(list(targets.items()), "rule_no int, route string")
+    kept = [c for c in df.columns if c not in ("rule_no", "route")]
+    return df.select(*kept, found.alias("rule_no")).join(F.broadcast(known), "rule_no", "left").select(*kept, "rule_no", "route")

@@ -21,20 +21,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyledger import schemas
+from keyledger.functions import protobuf
 from keyledger.functions.casefold import equals_ignore_case
-from keyledger.operators import counts, offsets, records, routing
+from keyledger.operators import counts, offsets, records, routing, summaries
+from keyledger.operators import topics as topic_writes
 from keyledger.session import new_work_dir, prepare_partitioned_writes, prepare_streaming
 from keyledger.sources import publish as publishing
-from keyledger.sources.topics import RAW_COLUMNS, read_topic_table
+from keyledger.sources.topics import RAW_COLUMNS, read_topic_table, write_topic_table
 from keyledger.streaming import audit as audit_streams
 from keyledger.streaming import counts as count_streams
 from keyledger.streaming import publish as publish_streams
 from keyledger.streaming import route as route_streams
-from keyledger.streaming.feed import BatchTable, ChangeFeed
+from keyledger.streaming.acknowledge import start_acknowledgements
+from keyledger.streaming.feed import BatchTable, ChangeFeed, replace_partitions, stored
+from keyledger.streaming.hot_keys import SKETCHES, start_key_sketches
+from keyledger.streaming.hot_keys import hot_keys as find_hot_keys
 
 USER_TOPIC = "user"
 EU_TOPIC = "user-eu"
 USER_PARTITIONS = 12
+MORE_PARTITIONS = 48
 USER_CLASS = "net.sample.accounts.User"
 USER_UID = 0x5A17C3E29B04D1F6
 COUNTER_APP = "acct-counter"
@@ -45,6 +51,10 @@ COUNT_STORE = "user-count-state-store"
 NAME_LITERAL = "kessa"
 # Batch that ``counts_as_of_batch`` and ``count_changes_since`` read the feed at.
 AS_OF_BATCH = 23
+# First and last day that the reports from daily summaries cover.
+PERIOD = ("2026-03-08", "2026-03-14")
+# Share of a topic's records from which a key counts as hot.
+HOT_SHARE = 0.0045
 # Files per micro-batch when a stream works through an archive: a backfill becomes a series of bounded
 # batches (``availableNow`` honours the limit) instead of one batch over the whole archive.
 FILES_PER_BATCH = 1000
@@ -151,6 +161,21 @@ def query_counts(spark: SparkSession, folder: str, home: str) -> DataFrame:
     return counts.lookup_latest(table(spark, folder, "lookup_keys", schemas.LOOKUP_KEYS), count_store(spark, home).recent())
 
 
+def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that carry at least 0.45% of topic user's records, watched as a stream in bounded memory."""
+    sketches = BatchTable(spark, new_work_dir(spark, "hot_keys"), SKETCHES)
+    count_streams.run_to_end(start_key_sketches(topic_log(spark, folder, stream=True), sketches, "user_hot_keys"))
+    return find_hot_keys(sketches.read(), HOT_SHARE)
+
+
+def count_changes_in_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of counts as the counting stream's own state tells it, without reading the table of counts."""
+    prepare_streaming(spark)
+    feed = count_store(spark, new_work_dir(spark, "count_changes_in_state"))
+    count_streams.run_to_end(count_streams.start_counts(topic_log(spark, folder, stream=True), feed, "user_state_changes"))
+    return count_streams.state_changes(spark, feed.checkpoint, 0)
+
+
 def materialize_counts(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Streams topic user into a named, checkpointed change feed and reads the final counts from it."""
     prepare_streaming(spark)
@@ -266,6 +291,11 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
                                 table(spark, folder, "committed_offsets", schemas.COMMITTED_OFFSETS))
 
 
+def missing_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in the archived topics: ranges of offsets without any record."""
+    return offsets.missing_offsets(table(spark, folder, "topic_log", schemas.RAW))
+
+
 def resume_audit(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
     """Continues the audit trail from the audit application's committed positions.
 
@@ -319,6 +349,78 @@ def publish_stream(spark: SparkSession, folder: str) -> DataFrame:
                                       USER_UID, work + "/published", ends)
 
 
+def resume_publish(spark: SparkSession, folder: str, home: str | None = None) -> DataFrame:
+    """Publishes only the typed rows that topic user does not hold yet, and reads them back; with the same ``home``, a
+    second run finds nothing left to publish."""
+    topic = (home or new_work_dir(spark, "resume_publish")) + "/topic"
+    work = new_work_dir(spark, "resume_publish")
+    existing = topic_log(spark, folder).unionByName(stored(spark, topic, schemas.RAW))
+    rows = table(spark, folder, "publish_rows", schemas.PUBLISH_ROWS)
+    publishing.rows_held(rows, existing, USER_CLASS, USER_UID).write.parquet(work + "/held")
+    publishing.unpublished_rows(rows, spark.read.parquet(work + "/held")).write.parquet(work + "/missing")
+    missing = spark.read.schema(schemas.PUBLISH_ROWS).parquet(work + "/missing")
+    return publishing.publish(spark, missing, existing, topic, USER_TOPIC, USER_PARTITIONS, USER_CLASS, USER_UID,
+                              work + "/published")
+
+
+def publish_acknowledgements(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the typed rows to a new topic and matches every row with its record as a stream of acknowledgements."""
+    prepare_streaming(spark)
+    work = new_work_dir(spark, "publish_acknowledgements")
+    rows = table(spark, folder, "publish_rows", schemas.PUBLISH_ROWS)
+    sent = publishing.published_rows(rows, USER_TOPIC, USER_PARTITIONS, {}, USER_CLASS, USER_UID)
+    sent.select("row_no", "partition", "offset", F.col("timestamp").alias("sent_at")).write.parquet(work + "/sent")
+    write_topic_table(sent, work + "/topic")
+    count_streams.run_to_end(start_acknowledgements(
+        spark.readStream.schema(schemas.SENT).parquet(work + "/sent"),
+        read_topic_table(spark, work + "/topic", USER_TOPIC, stream=True), "10 minutes", work + "/acknowledged", "user_acks"))
+    return spark.read.schema(schemas.ACKNOWLEDGED).parquet(work + "/acknowledged")
+
+
+def repartition_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies topic user to a new topic with four times as many partitions, keeping the order of each key's records."""
+    path = new_work_dir(spark, "repartition_topic")
+    topic_writes.repartition_topic(topic_log(spark, folder), MORE_PARTITIONS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def migrate_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves topic user from Java-serialized payloads to Protobuf messages.
+
+    Records that cannot be moved are set aside with their bytes and the reason. Both tables are read back: they must add
+    up to the source, and every message must be what its old payload gives.
+    """
+    work = new_work_dir(spark, "migrate_payloads")
+    source = topic_log(spark, folder)
+    both = topic_writes.as_messages(source, USER_CLASS, USER_UID)
+    both.withColumn("moved", F.col("problem").isNull()).write.partitionBy("moved").parquet(work + "/both")
+    written = spark.read.parquet(work + "/both")
+    moved = written.where("moved = 'true'")
+    (moved.select("topic", "partition", "offset", "timestamp", "key", F.col("message").alias("value"))
+     .write.parquet(work + "/topic"))
+    topic = spark.read.schema(schemas.RAW).parquet(work + "/topic")
+    written.where("moved = 'false'").select(*RAW_COLUMNS, F.col("problem").alias("reason")).write.parquet(work + "/set_aside")
+    old = records.with_status(moved, USER_CLASS, USER_UID).select("partition", "offset", "status", "id", "name")
+    differ = topic.join(old, ["partition", "offset"], "full").where(
+        F.col("status").isNull() | ~protobuf.reads_as("value", F.when(F.col("status") == "ok", F.struct("id", "name"))))
+    total = topic_writes.distinct_records(source.select("topic", "partition", "offset")).count()
+    if differ.limit(1).count() or topic.count() + spark.read.parquet(work + "/set_aside").count() != total:
+        raise RuntimeError("the migrated topic at %s differs from its source" % work)
+    return topic.select("partition", "offset", "timestamp", "key", "value")
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrites the archived topics and the change feed of counts without the users in ``lookup_keys``, and writes a
+    receipt with the number of records of each."""
+    work = new_work_dir(spark, "erase_users")
+    log = table(spark, folder, "topic_log", schemas.RAW)
+    keys = table(spark, folder, "lookup_keys", schemas.LOOKUP_KEYS)
+    write_topic_table(topic_writes.without_users(log, keys, USER_CLASS, USER_UID), work + "/topics")
+    count_changes(spark, folder).join(keys.select("key").distinct(), "key", "left_anti").write.parquet(work + "/count_changes")
+    topic_writes.records_of_users(log, keys, USER_CLASS, USER_UID).write.parquet(work + "/receipt")
+    return spark.read.schema(schemas.RAW).parquet(work + "/topics").select(*RAW_COLUMNS)
+
+
 def publish_and_count(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the typed rows to a new topic, then audits, checks, counts and routes every record of it.
 
@@ -407,6 +509,14 @@ def latest_users(spark: SparkSession, folder: str) -> DataFrame:
     return records.latest_users(topic_log(spark, folder), USER_CLASS, USER_UID)
 
 
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's history: which id and name held from which record to which."""
+    work = new_work_dir(spark, "user_history")
+    records.user_states(topic_log(spark, folder), USER_CLASS, USER_UID).write.parquet(work + "/states")
+    records.user_versions(spark.read.parquet(work + "/states")).write.parquet(work + "/versions")
+    return records.user_history(spark.read.parquet(work + "/versions"))
+
+
 def payload_status_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Payload status counts per partition of topics user and user-eu, with the offsets they span."""
     return records.status_by_partition(topic_log(spark, folder, [USER_TOPIC, EU_TOPIC]), USER_CLASS, USER_UID)
@@ -427,6 +537,13 @@ def audit_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return records.audit_log_lines(topic_log(spark, folder))
 
 
+def payload_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload size percentiles per topic partition in the second week of March, from stored daily summaries."""
+    path = new_work_dir(spark, "payload_sizes")
+    replace_partitions(summaries.daily_sizes(table(spark, folder, "topic_log", schemas.RAW)), path, "day")
+    return summaries.sizes_in_period(spark.read.parquet(path), *PERIOD)
+
+
 # ------------------------------------------------------------------------------------------- routing
 
 def filter_ignore_case(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,3 +566,17 @@ def route_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Records each routing rule receives, 0 for rules never reached."""
     return routing.route_volume(ok_user_records(spark, folder), rules(spark, folder))
 
+
+def route_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Different users each route reached in the second week of March, and those any two routes share, from stored daily
+    summaries."""
+    path = new_work_dir(spark, "route_audience")
+    decoded = records.with_status(topic_log(spark, folder), USER_CLASS, USER_UID).where(F.col("status") == "ok")
+    replace_partitions(summaries.daily_audience(routing.route(decoded, rules(spark, folder))), path, "day")
+    return summaries.audience_in_period(spark.read.parquet(path), *PERIOD)
+
+
+def route_by_contained_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Each decodable record with the target of the first rule whose text occurs anywhere in its name."""
+    return routing.route_containing(ok_user_records(spark, folder), rules(spark, folder)).select(
+        "partition", "offset", "key", "name", "route")

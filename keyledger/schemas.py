@@ -84,3 +84,14 @@ LOOKUP_KEYS = T.StructType([
     T.StructField("probe_no", T.LongType(), False),
     T.StructField("key", T.StringType(), True),
 ])
+
+# Positions that a publisher has given its rows, and when.
+SENT = T.StructType([
+    T.StructField("row_no", T.LongType(), False),
+    T.StructField("partition", T.IntegerType(), False),
+    T.StructField("offset", T.LongType(), False),
+    T.StructField("sent_at", T.TimestampType(), False),
+])
+
+# The same with the time of the record that arrived in the topic; null for a lost row.
+ACKNOWLEDGED = T.StructType([*SENT.fields, T.StructField("seen_at", T.TimestampType(), True)])

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions.payload import decode_payload
-from keyledger.operators.records import encode_records
+from keyledger.operators.ordered import numbered
+from keyledger.operators.records import encode_records, with_status
+from keyledger.operators.sizing import broadcast_if_small
 from keyledger.schemas import RAW
 from keyledger.sources.topics import RAW_COLUMNS, write_kafka, write_topic_table
 
@@ -110,6 +112,26 @@ def publish(spark: SparkSession, rows: DataFrame, existing: DataFrame, topic_tab
                            ends)
 
 
+def rows_held(rows: DataFrame, existing: DataFrame, class_name: str, uid: int) -> DataFrame:
+    """How many records in ``existing`` hold each ``user`` (``id`` and ``name``) of ``rows``; no row for those without
+    any. A record holds a row if its key, id and name are exactly the row's."""
+    user = F.struct("id", "name")
+    wanted = broadcast_if_small(rows.select(user.alias("user")).distinct())
+    records = (with_status(existing, class_name, uid)
+               .where((F.col("status") == "ok") & F.col("key").eqNullSafe(F.col("id").cast("binary")))
+               .select(user.alias("user"), "topic", "partition", "offset").join(wanted, "user", "left_semi"))
+    return records.distinct().groupBy("user").agg(F.count(F.lit(1)).alias("held"))
+
+
+def unpublished_rows(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``rows`` (``row_no, id, name``) that no record holds yet, given the result of ``rows_held``. Where several
+    rows are equal, those with the lowest ``row_no`` count as held first."""
+    rows = rows.select("row_no", "id", "name")
+    known = rows.withColumn("user", F.struct("id", "name")).join(held, "user", "left")
+    surplus = numbered(known.where("held is not null"), ["user"], ["row_no"], "number").where("number >= held")
+    return known.where("held is null").select(*rows.columns).unionByName(surplus.select(*rows.columns))
+
+
 def publish_kafka(rows: DataFrame, topic: str, class_name: str, uid: int, options: dict[str, str]) -> None:
     """Publish ``rows`` (``row_no, id, name``) to a Kafka topic, keyed by id; the broker assigns partitions
     (by key hash) and offsets. Read the records back with ``read_kafka`` to compare them with the rows."""
