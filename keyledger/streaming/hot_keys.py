@@ -20,7 +20,7 @@ SKETCHES = (T.StructType().add("records", T.LongType()).add(
 def sketch_keys(raw: DataFrame) -> DataFrame:
     """One row (none without a key): the number of records with a key, and a sketch of the most frequent keys. Each
     task sends its own sketch to the last step, never its keys."""
-    return raw.where(F.col("key").isNotNull()).groupBy(F.lit("all")).agg(
+    return raw.where(F.col("key").isNotNull()).groupBy(F.lit("every")).agg(
         F.count(F.lit(1)).alias("records"), F.expr("approx_top_k_accumulate(hex(key), %d)" % TRACKED).alias("frequent"))
 
 
@@ -35,7 +35,7 @@ def start_key_sketches(raw: DataFrame, table: BatchTable, query_name: str, trigg
 def hot_keys(sketches: DataFrame, share: float) -> DataFrame:
     """Keys that hold at least ``share`` of the records behind ``sketches``, with their number of records."""
     # grouped by a constant, so that a task without sketches sends nothing
-    merged = sketches.groupBy(F.lit("all")).agg(F.sum("records").alias("all"), F.expr("approx_top_k_combine(frequent, %d)" % TRACKED).alias("frequent"))
+    merged = sketches.groupBy(F.lit("every")).agg(F.sum("records").alias("all"), F.expr("approx_top_k_combine(frequent, %d)" % TRACKED).alias("frequent"))
     most = int(1 / share) + 1  # there cannot be more
     found = merged.select("all", F.inline(F.expr("approx_top_k_estimate(frequent, %d)" % most)))
     return found.where(F.col("count") >= F.col("all") * share).select(
