@@ -29,6 +29,8 @@ from keyledger.llm.files import new_file, reading, writing
 FRAME_BYTES = 1 << 18
 _SKIPPED_FRAME, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# Compressed bytes that one task reads back, roughly.
+TASK_BYTES = 64 << 20
 _INDEX = "page_id long, file string, frame_start long, frame_bytes long, record_start long, record_bytes long"
 
 
@@ -188,6 +190,10 @@ def read_archives(spark: SparkSession, folder: str, ids: DataFrame | None = None
     index = spark.read.schema(_INDEX).parquet(folder + "/index")
     if ids is not None:
         index = index.join(ids.select("page_id").distinct(), "page_id", "left_semi").select(*index.columns)
-    return (index.repartition("file", "frame_start").sortWithinPartitions("file", "frame_start", "record_start")
+    # the index is tiny beside what it points to, so the number of tasks follows from the frames
+    frames = index.select("file", "frame_start", "frame_bytes").distinct().agg(
+        F.count("*").alias("n"), F.sum("frame_bytes").alias("bytes")).first()
+    tasks = max(min(frames["n"], spark.sparkContext.defaultParallelism), (frames["bytes"] or 0) // TASK_BYTES, 1)
+    return (index.repartition(tasks, "file", "frame_start").sortWithinPartitions("file", "frame_start", "record_start")
             .mapInArrow(_read, "page_id long, record_type string, payload_digest string, payload_bytes long, "
                                "refers_to long, payload binary"))

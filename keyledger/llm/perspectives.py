@@ -19,11 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A sample spans this many turn numbers; longer conversations make several for each speaker.
-PART_TURNS = 1000
 START, END = "<|im_start|>", "<|im_end|>"
 _SAMPLE = pa.schema([
-    ("conv_id", pa.int64()), ("part", pa.int64()), ("speaker", pa.string()), ("n_messages", pa.int64()),
+    ("conv_id", pa.int64()), ("speaker", pa.string()), ("n_messages", pa.int64()),
     ("text", pa.string()),
     ("learned", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
@@ -53,59 +51,29 @@ def render(messages: list[dict], speaker: str) -> tuple[str, list[dict]]:
     return "".join(parts), learned
 
 
-def _earlier_rules(rules: list[dict], part: int, has_no_place: bool) -> list[dict]:
-    """The system messages that stand before a part, each text once, where it was said first."""
-    before = [r for r in rules if has_no_place or r["turn"] is None or r["part"] < part]
-    before.sort(key=lambda r: (r["turn"] is not None, r["turn"] or 0, r["text"] or ""))
-    return [{"role": "system", "text": text} for text in dict.fromkeys(r["text"] for r in before)]
-
-
 def _rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(0, batch.num_rows, 64):
-            for conv_id, part, messages, others, rules in zip(*(c.to_pylist() for c in batch.slice(at, 64).columns)):
-                speakers = sorted({m["role"] for m in messages}.union(others or ()) - {None, "system"})
-                messages = _earlier_rules(rules or [], part, messages[0]["turn"] is None) + messages
-                for first in range(0, len(speakers), 64):
-                    rows = []
-                    for speaker in speakers[first:first + 64]:
-                        text, learned = render(messages, speaker)
-                        rows.append({"conv_id": conv_id, "part": part, "speaker": speaker, "n_messages": len(messages),
-                                     "text": text, "learned": learned})
-                    yield pa.RecordBatch.from_pylist(rows, schema=_SAMPLE)
+        for at in range(batch.num_rows):
+            conv_id, messages = (c[at].as_py() for c in batch.columns)
+            for speaker in sorted({m["role"] for m in messages} - {None, "system"}):
+                text, learned = render(messages, speaker)
+                yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, "speaker": speaker, "n_messages": len(messages),
+                                                   "text": text, "learned": learned}], schema=_SAMPLE)
 
 
 def rotate_perspectives(messages: DataFrame) -> DataFrame:
-    """One sample per conversation, part and speaker from ``messages`` (``conv_id`` long, ``turn`` long, ``role``: who
-    speaks, ``text``): ``conv_id``, ``part``, ``speaker``, ``n_messages``, ``text`` and ``learned`` (start and end of the
-    stretches to learn).
-
-    Messages are ordered by turn, then speaker and text; equal rows count once. A part covers
-    ``PART_TURNS`` turn numbers, so no conversation outgrows a task. Every part is written for all speakers of the
-    conversation, also for those who are silent in it, and starts with the system messages of earlier parts, equal
-    ones once. A message without a turn number has no place in the dialogue: it makes a part of its own, below
-    zero, with all system messages; a system message without one stands at the start of every part. A message
-    without a speaker comes from a nameless user, and a null text is an empty message. A conversation of system
-    messages alone makes no sample.
+    """One sample per conversation and speaker from ``messages`` (``conv_id`` long, ``turn`` long, ``role``: who speaks,
+    ``text``): ``conv_id``, ``speaker``, ``n_messages``, ``text`` and ``learned`` (start and end of the stretches to
+    learn).
+
+    Every sample holds the whole dialogue, however long. Messages are ordered by turn (those without one first), then
+    speaker and text; equal rows count once. A message without a speaker comes from a nameless user, and a null text is
+    an empty message. A conversation of system messages alone makes no sample.
+
+    As a sample is one text, a task holds one conversation and one of its samples at a time: about five times the
+    conversation's characters in bytes.
     """
-    part = F.when(F.col("turn").isNotNull(), F.floor(F.col("turn") / PART_TURNS)).otherwise(
-        -1 - F.pmod(F.xxhash64("role", "text"), F.lit(1 << 40))).cast("long")
-    is_system = F.coalesce(F.col("role") == "system", F.lit(False))
-    everywhere = is_system & F.col("turn").isNull()
-    messages = messages.select("conv_id", "turn", "role", "text", part.alias("part"))
-    # what parts need to know of each other, for conversations that have several
-    shared = (messages.groupBy("conv_id")
-              .agg(F.collect_set(F.when(~everywhere, F.col("part"))).alias("parts"),
-                   F.collect_set(F.when(~is_system, F.col("role"))).alias("speakers"),
-                   F.collect_set(F.when(is_system, F.struct("part", "turn", "text"))).alias("rules"),
-                   F.max(everywhere).alias("everywhere"))
-              .where("size(parts) > 1 or everywhere")
-              .select("conv_id", F.explode("parts").alias("part"), "speakers", "rules"))
-    grouped = (messages.where(~everywhere).distinct()
-               .select("conv_id", "part", F.struct("turn", "role", "text").alias("message"))
-               .unionByName(shared, allowMissingColumns=True).groupBy("conv_id", "part")
-               .agg(F.array_sort(F.collect_list("message")).alias("messages"),
-                    F.first("speakers", ignorenulls=True).alias("speakers"),
-                    F.first("rules", ignorenulls=True).alias("rules")))
-    return grouped.mapInArrow(_rotate, "conv_id long, part long, speaker string, n_messages long, text string, "
+    grouped = (messages.select("conv_id", "turn", "role", "text").distinct()
+               .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("messages")))
+    return grouped.mapInArrow(_rotate, "conv_id long, speaker string, n_messages long, text string, "
                                        "learned array<struct<start:int,end:int>>")

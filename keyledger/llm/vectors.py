@@ -79,6 +79,13 @@ class MultiIndex:
         (first, _), (second, _) = self.moves(rows)
         return first * len(self.books[1]) + second
 
+    def looks_into(self, rows: np.ndarray, cells: np.ndarray, reach: float) -> np.ndarray:
+        """For each row, whether its own entry of ``cells`` is one of those it looks into."""
+        each = np.arange(len(rows))
+        (_, first), (_, second) = self.moves(rows)
+        a, b = np.divmod(cells, len(self.books[1]))
+        return (first[each, a] <= reach) & (second[each, b] <= reach - first[each, a])
+
     def cells_within(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """(row, cell) for all cells that are at most ``reach`` (squared) away, by row and nearest first."""
         (_, first), (_, second) = self.moves(rows)
@@ -171,10 +178,13 @@ def _place(index: MultiIndex, reach: float | None):
     return run
 
 
-def _verify(least: float):
+def _verify(index: MultiIndex, reach: float, least: float):
     def run(table: pa.Table) -> pa.Table:
-        """Links from a block of queries to a block of a cell's own vectors."""
+        """Links from a block of queries to a block of a cell's own vectors. A vector counts the links that it finds
+        itself, and those by which it is found from a cell that it does not look into: so each pair counts once for
+        both."""
         table = table.combine_chunks()
+        here = table["cell"][0].as_py()
         ids, asks = table["vec_id"].to_numpy(), table["asks"].to_numpy(zero_copy_only=False)
         rows = _matrix(table["embedding"].combine_chunks())
         queries, members = np.flatnonzero(asks), np.flatnonzero(~asks)
@@ -184,6 +194,13 @@ def _verify(least: float):
             some = queries[at:at + 512]
             a, b = np.nonzero((rows[some] @ rows[members].T >= least) & (ids[some][:, None] != ids[members]))
             np.add.at(links, some[a], 1)
+            cells = index.cells(rows[some])[a]
+            for first in range(0, len(a), 4096):
+                away = np.arange(first, min(first + 4096, len(a)))
+                away = away[cells[away] != here]
+                if len(away):
+                    left_out = ~index.looks_into(rows[members[b[away]]], cells[away], reach)
+                    np.add.at(links, members[b[away]][left_out], 1)
             found.append((some[a], members[b]))
         left, right = (np.concatenate(x) if found else np.zeros(0, dtype=int) for x in (zip(*found) if found else ((), ())))
         order = np.argsort(ids, kind="stable")
@@ -246,7 +263,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.995)
 
     folder = new_work_dir(spark, "near_vectors")
     (dealt(own, False).unionByName(dealt(asking, True)).groupBy("label", "cell", "blocks", "ask_blocks")
-     .applyInArrow(_verify(least), "vec_id long, links long, linked_to long").write.parquet(folder))
+     .applyInArrow(_verify(index, reach, least), "vec_id long, links long, linked_to long").write.parquet(folder))
     links = spark.read.schema("vec_id long, links long, linked_to long").parquet(folder)
     components = connected_components(links.select("vec_id", "linked_to")).withColumnRenamed("node", "vec_id")
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links")).join(components, "vec_id")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyledger.llm import vectors
 from keyledger.llm.archive import payload_digest, read_archives, write_archives
 from keyledger.llm.decontaminate import decontaminate, find_items, hit_words
 from keyledger.llm.extract import main_text, page_lines, shared_lines
@@ -138,6 +139,7 @@ def test_archives_store_equal_payloads_once(spark):
         payload = (html or "").encode()
         assert (got[i]["payload_bytes"], got[i]["payload_digest"]) == (len(payload), payload_digest(payload))
         assert got[i]["payload"] is None if i < 3 else bytes(got[i]["payload"]) == payload
+    assert read_archives(spark, folder).rdd.getNumPartitions() > 1
     assert read_archives(spark, folder, spark.range(5, 6).toDF("page_id")).count() == 1
 
 
@@ -236,17 +238,35 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert "<|im_start|>user name=anna\nLate?<|im_end|>" in ben["text"] and ben["n_messages"] == 4
 
 
-def test_long_conversations_reach_every_speaker_whole(spark):
+def test_long_conversations_are_written_whole(spark):
     # made-up chat turns
-    turns = [(1, 0, "system", "Be kind."), (1, 1, "anna", "Late?"), (1, 1000, "ben", "No."), (1, 2000, "system", "Be brief."),
-             (1, 3000, "ben", "Bye."), (1, None, "system", "Always."), (1, None, "cleo", "Hm.")]
-    got = {(r["part"], r["speaker"]): r for r in rotate_perspectives(
-        spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
-    parts = sorted({part for part, _ in got})
-    assert parts[1:] == [0, 1, 2, 3] and parts[0] < 0
-    assert set(got) == {(part, speaker) for part in parts for speaker in ("anna", "ben", "cleo")}
-    said = [re.findall("\n(.*)<.im_end", got[part, "anna"]["text"]) for part in parts]
-    assert said == [["Always.", "Be kind.", "Be brief.", "Hm."], ["Always.", "Be kind.", "Late?"],
-                    ["Always.", "Be kind.", "No."], ["Always.", "Be kind.", "Be brief."],
-                    ["Always.", "Be kind.", "Be brief.", "Bye."]]
-    assert [len(got[part, "ben"]["learned"]) for part in parts] == [0, 0, 1, 0, 1]
+    speakers = ["anna", "ben", "system", "cleo"]
+    turns = [(1, t, speakers[t * t % 7 % 4], "no. %d" % t) for t in range(3000)] + [(1, None, "system", "Always.")]
+    got = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted(r["speaker"] for r in got) == sorted({role for _, _, role, _ in turns} - {"system"})
+    for r in got:
+        assert re.findall("\n(.*)<.im_end", r["text"]) == ["Always."] + [text for _, turn, _, text in turns if turn is not None]
+        said = [r["text"][s["start"]:s["end"]].removesuffix("<|im_end|>") for s in r["learned"]]
+        assert said == [text for _, _, role, text in turns if role == r["speaker"]] and r["n_messages"] == 3001
+
+
+def test_links_count_for_both_sides_even_if_one_looks_too_close(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(900, 16))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    aside = rng.normal(size=base.shape)
+    aside -= (aside * base).sum(axis=1, keepdims=True) * base
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate((base, 0.985 * base + (1 - 0.985 ** 2) ** 0.5 * aside))
+    monkeypatch.setattr(vectors, "CELL_VECTORS", 8)
+    # a reach that misses many partners from one side
+    monkeypatch.setattr(vectors, "_measured_reach", lambda *_: 0.002)
+    got = vectors.near_vectors(spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)],
+                                                     "vec_id long, embedding array<double>, label int")).collect()
+    links = {r["vec_id"]: r["n_links"] for r in got}
+    component = {r["vec_id"]: r["component_id"] for r in got}
+    true = (rows @ rows.T >= 0.98).sum(axis=1) - 1
+    assert all(links[i] <= true[i] for i in links)
+    joined = [i for i in range(900) if component[900 + i] == component[i]]
+    assert 0 < len(joined) < 900 and all(links[i] and links[900 + i] for i in joined)
+    assert sum(links.values()) % 2 == 0
