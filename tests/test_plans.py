@@ -66,14 +66,18 @@ def test_python_sees_only_the_payload_and_runs_once(spark, folder):
     assert "substring" not in filter_line
 
 
-def test_positions_are_broadcast_and_the_log_is_not_shuffled(spark, folder):
+def test_few_positions_need_no_join_and_many_are_broadcast(spark, folder, monkeypatch):
+    from keyledger.operators import offsets
     text = plan(jobs.read_from_commits(spark, folder))
+    assert "Join" not in text and "Exchange" not in text
+    few = sorted(tuple(r) for r in jobs.read_from_commits(spark, folder).select("topic", "partition", "offset").collect())
+    monkeypatch.setattr(offsets, "PUSHED_POSITIONS", 0)
+    many = jobs.read_from_commits(spark, folder)
+    text = plan(many)
     assert "BroadcastHashJoin" in text
     # the only shuffle folds the positions table to one row per partition, before it is broadcast
-    assert text.count("Exchange hashpartitioning") == 1
-    exchange = text.splitlines()[[i for i, line in enumerate(text.splitlines()) if "Exchange hashpartitioning" in line][0]]
-    assert "partition" in exchange and "topic" in exchange
-    assert "partial_max(next_offset" in text
+    assert text.count("Exchange hashpartitioning") == 1 and "partial_max(next_offset" in text
+    assert sorted(tuple(r) for r in many.select("topic", "partition", "offset").collect()) == few
 
 
 def test_point_lookup_on_the_feed_reaches_the_scan(spark, folder):
