@@ -79,13 +79,6 @@ class MultiIndex:
         (first, _), (second, _) = self.moves(rows)
         return first * len(self.books[1]) + second
 
-    def looks_into(self, rows: np.ndarray, cells: np.ndarray, reach: float) -> np.ndarray:
-        """For each row, whether its own entry of ``cells`` is one of those it looks into."""
-        each = np.arange(len(rows))
-        (_, first), (_, second) = self.moves(rows)
-        a, b = np.divmod(cells, len(self.books[1]))
-        return (first[each, a] <= reach) & (second[each, b] <= reach - first[each, a])
-
     def cells_within(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
         """(row, cell) for all cells that are at most ``reach`` (squared) away, by row and nearest first."""
         (_, first), (_, second) = self.moves(rows)
@@ -189,18 +182,20 @@ def _verify(index: MultiIndex, reach: float, least: float):
         rows = _matrix(table["embedding"].combine_chunks())
         queries, members = np.flatnonzero(asks), np.flatnonzero(~asks)
         label, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
-        found = []
+        found, moves = [], None
         for at in range(0, len(queries), 512):
             some = queries[at:at + 512]
             a, b = np.nonzero((rows[some] @ rows[members].T >= least) & (ids[some][:, None] != ids[members]))
             np.add.at(links, some[a], 1)
             cells = index.cells(rows[some])[a]
-            for first in range(0, len(a), 4096):
-                away = np.arange(first, min(first + 4096, len(a)))
-                away = away[cells[away] != here]
-                if len(away):
-                    left_out = ~index.looks_into(rows[members[b[away]]], cells[away], reach)
-                    np.add.at(links, members[b[away]][left_out], 1)
+            away = cells != here
+            if away.any():
+                if moves is None:
+                    moves = [beyond for _, beyond in index.moves(rows[members])]
+                one, other = np.divmod(cells[away], len(index.books[1]))
+                member = b[away]
+                unseen = moves[1][member, other] > reach - moves[0][member, one]
+                np.add.at(links, members[member[unseen]], 1)
             found.append((some[a], members[b]))
         left, right = (np.concatenate(x) if found else np.zeros(0, dtype=int) for x in (zip(*found) if found else ((), ())))
         order = np.argsort(ids, kind="stable")
