@@ -6,9 +6,14 @@ representative of each class is compared, so copies cost nothing.
 
 Representatives that agree in a band of MinHash values form coarse groups. Within a group, pairs compare
 their MinHash values a few at a time and are dropped once the posterior probability that they reach the
-threshold is negligible; the rest are verified on their whole shingle sets. A large group is cut into blocks
-of bounded size, and every pair of blocks is a task of its own. Pairs never leave a task: it returns one row
-per document, with the number of its links and one link to the smallest document it is connected to.
+threshold is negligible; the rest are verified on their whole shingle sets.
+
+Dissimilar documents that share a template can be chained into a coarse group that grows with the corpus. A
+group too large for one task is therefore divided first: its documents meet only those of the same band, and
+only pairs that survive the comparison of MinHash values hold a group together. What is still large consists
+of near copies; it is cut into blocks of bounded size, and every pair of blocks is a task of its own. Pairs
+never leave a task: it returns one row per document, with the number of its links and one link to the
+smallest document it is connected to.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ _COMPARED_AT_ONCE = 16
 # A block holds about so many documents and shingles at most (one document at least).
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1 << 19
+# Where only MinHash values are compared, a block holds about so many documents.
+BAND_DOCUMENTS = 8192
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +105,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["doc_id", "shingles", *part.schema.names[2:]])
 
 
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text (second column), which has words, by its MinHash values."""
+    for batch in batches:
+        for first, end, data, offsets in text_slices(batch.column(1)):
+            values = min_hashes(*shingle_sets(data, offsets))
+            yield pa.record_batch({"doc_id": batch.column(0).slice(first, end - first),
+                                   "values": pa.array([row.tobytes() for row in values], pa.binary())})
+
+
 @lru_cache
 def least_matches(threshold: float, tolerance: float = TOLERANCE) -> tuple[int, ...]:
     """After 16, 32, ... compared values: how many must agree for the pair to stay.
@@ -143,6 +159,41 @@ def _smallest_connected(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
     return label
 
 
+def _connect(threshold: float):
+    def run(table: pa.Table) -> pa.Table:
+        """Link the documents of a band that may reach the threshold, directly or over others, to one of them."""
+        ids = table["class_id"].to_numpy()
+        values = np.frombuffer(b"".join(table["values"].to_pylist()), dtype=np.uint32).reshape(len(ids), HASHES)
+        left, linked_to = np.arange(len(ids)), np.arange(len(ids))
+        while len(left):
+            first, left = left[0], left[1:]
+            reached = [first]
+            while reached and len(left):
+                found = _pairs(values, reached.pop(), left, threshold)
+                linked_to[found] = first
+                left = np.setdiff1d(left, found, assume_unique=True)
+                reached.extend(found)
+        some = linked_to != np.arange(len(ids))
+        return pa.table({"doc_id": ids[some], "linked_to": ids[linked_to[some]]})
+    return run
+
+
+def _divided(texts: DataFrame, bands: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``component``: the groups that the documents ``large`` (``class_id``) form when only pairs that may
+    reach the threshold hold them together. Documents without such a pair are left out."""
+    values = (texts.join(large, texts["doc_id"] == large["class_id"]).select("doc_id", "text").dropDuplicates(["doc_id"])
+              .mapInArrow(_values, "doc_id long, values binary").withColumnRenamed("doc_id", "class_id"))
+    held = bands.join(large, "class_id")
+    blocks = (held.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+              .select("band", F.ceil(F.col("n") / BAND_DOCUMENTS).cast("int").alias("blocks")))
+    placed = (held.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("class_id", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    links = (placed.join(values, "class_id").groupBy("band", "low", "high")
+             .applyInArrow(_connect(threshold), "doc_id long, linked_to long"))
+    return connected_components(links)
+
+
 def _verify(threshold: float):
     def run(table: pa.Table) -> pa.Table:
         """Links among the documents of two blocks (or within one, if both are the same)."""
@@ -181,6 +232,12 @@ def _verify(threshold: float):
     return run
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """``component`` and the number of blocks it takes."""
+    return members.groupBy("component").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per row of ``docs`` (``doc_id`` long, ``text`` string): ``doc_id``, ``class_id`` (smallest id
     with the same shingle set), ``n_links`` (other documents with a Jaccard index of ``threshold`` or more,
@@ -209,11 +266,15 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = bands.groupBy("band").agg(F.min("class_id").alias("smallest"), F.max("class_id").alias("largest"))
     shared = shared.where("smallest < largest").select("band", "smallest")
     coarse = connected_components(bands.join(shared, "band").select("class_id", "smallest"))
-    members = coarse.join(classes, coarse["node"] == classes["class_id"]).select(
-        "class_id", "component", "copies", "size")
-    sizes = members.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    placed = (members.join(sizes, "component")
+    (coarse.join(classes, coarse["node"] == classes["class_id"]).select("class_id", "component", "copies", "size")
+     .write.parquet(folder + "/members"))
+    members = spark.read.schema("class_id long, component long, copies long, size long").parquet(folder + "/members")
+    large = members.join(_blocks(members).where("blocks > 1"), "component")
+    if not large.isEmpty():
+        divided = _divided(texts, bands, large.select("class_id"), threshold)
+        members = members.join(_blocks(members).where("blocks = 1"), "component").drop("blocks").unionByName(
+            members.drop("component").join(divided.withColumnRenamed("node", "class_id"), "class_id"))
+    placed = (members.join(_blocks(members), "component")
               .withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int")))
     # Ids of equal rows: any one of the texts will do.
     sets = (texts.join(placed, texts["doc_id"] == placed["class_id"]).dropDuplicates(["doc_id"])

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keyledger.llm import vectors
+from keyledger.llm import similar, vectors
 from keyledger.llm.archive import payload_digest, read_archives, write_archives
 from keyledger.llm.decontaminate import decontaminate, find_items, hit_words
 from keyledger.llm.extract import main_text, page_lines, shared_lines
@@ -101,6 +101,32 @@ def test_similar_documents_have_all_their_links(spark, docs):
     assert similar_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_that_share_a_template_are_not_compared_as_one_group(spark, monkeypatch):
+    rnd = random.Random(8)
+    template = ["t%d" % i for i in range(30)]
+    rows = [" ".join(template + ["w%d" % rnd.randrange(10 ** 6) for _ in range(70)]) for _ in range(3000)]
+    rows += [text + " more" for text in rows[:50]]
+    rows += [" ".join(["near"] * 3 + ["n%d" % i for i in range(100)] + ["end%d" % k]) for k in range(60)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(similar, "BAND_DOCUMENTS", 25)
+    compared = spark.sparkContext.accumulator(0)
+    verify = similar._verify
+
+    def counted(threshold):
+        run = verify(threshold)
+
+        def count(table):
+            compared.add(table.num_rows ** 2 // 2)
+            return run(table)
+        return count
+    monkeypatch.setattr(similar, "_verify", counted)
+    got = {r["doc_id"]: (r["n_links"], r["group_id"]) for r in similar_documents(docs).collect()}
+    pairs = {i: (1, i % 3000) for i in [*range(50), *range(3000, 3050)]}
+    assert got == {i: pairs.get(i, (0, i)) if i < 3050 else (59, 3050) for i in range(len(rows))}
+    assert 0 < compared.value < 20_000
+
+
 def test_piece_ids_are_those_of_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
