@@ -2,10 +2,10 @@
 
 The two halves of the vectors have a codebook each, and the pairs of their centroids form a grid of cells.
 Every vector is kept in its own cell and looks for partners in the cells around it, nearest first: a cell's
-distance is how far the vector would have to move, over both halves, to be assigned there. How far to go is
-measured before: queries that are no near duplicates of each other are compared with all rows, and the reach is
-set so that they find the target share of their partners on average. Copies do not count, as they are always in
-the same cell. Candidates are verified by cosine in double precision.
+distance is how far the vector would have to move, over both halves, to be assigned there. It stops at the distance
+that gives the target recall. This is measured before on made partners: sampled vectors are moved towards other ones,
+so along directions that the data have, until they are only just similar enough. True partners are as near or nearer.
+Candidates are verified by cosine in double precision.
 """
 
 from __future__ import annotations
@@ -22,16 +22,13 @@ from keyledger.session import new_work_dir
 
 # Vectors that the codebooks are learned from at most.
 TRAINING_ROWS = 20_000
-# The reach is measured with so many queries that have partners; up to so many are tried to find them.
-MEASURED_QUERIES = 256
-TRIED_QUERIES = 4096
+# The reach is measured with so many made partners at most.
+MEASURED_PARTNERS = 20_000
 # The grid is made so fine that a cell holds about this many vectors, and cells are compared in such blocks.
 CELL_VECTORS = 200
 BLOCK_VECTORS = 2048
-MOST_CENTROIDS = 1024
-_STEPS = 400
-# Vectors with this cosine or more are copies of each other, but for rounding.
-_COPY = 1 - 1e-12
+# A codebook has a centroid for so many training vectors at most.
+CENTROID_ROWS = 10
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -41,6 +38,22 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows ** 2).sum(axis=1, keepdims=True))
 
 
+def _resized(rows: np.ndarray, length: int) -> np.ndarray:
+    """Rows cut or filled up with zeros. This moves no two of them further apart."""
+    out = np.zeros((len(rows), length))
+    out[:, :rows.shape[1]] = rows[:, :length]
+    return out
+
+
+def _index_rows(column: pa.Array, length: int) -> np.ndarray:
+    """Vectors of any lengths as rows for an index of ``length`` components."""
+    lengths, out = column.value_lengths().to_numpy(), np.empty((len(column), length))
+    for one in np.unique(lengths):
+        at = np.flatnonzero(lengths == one)
+        out[at] = _resized(_matrix(column.take(pa.array(at))), length)
+    return out
+
+
 def learn_centroids(rows: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     """Plain k-means, started from rows spread evenly over the sample."""
     centroids = np.unique(rows[np.linspace(0, len(rows) - 1, min(count, len(rows))).astype(int)], axis=0)
@@ -57,7 +70,7 @@ class MultiIndex:
     """The grid of two codebooks."""
 
     def __init__(self, sample: np.ndarray, centroids: int):
-        self.half = sample.shape[1] // 2
+        self.length, self.half = sample.shape[1], sample.shape[1] // 2
         self.books = [learn_centroids(part, centroids) for part in (sample[:, :self.half], sample[:, self.half:])]
         self._gaps = []
         for book in self.books:
@@ -90,68 +103,23 @@ class MultiIndex:
         return row[order], cell[order]
 
 
-def _partner_moves(index: MultiIndex, queries: np.ndarray, query_labels: np.ndarray, least: float):
-    """Count each query's true partners, without copies of it, by how far away their cells are (in ``_STEPS``
-    steps up to the farthest a partner can be)."""
-    farthest = 2 - 2 * least
-    moves = index.moves(queries)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(queries) * (_STEPS + 1), dtype=np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                rows = _matrix(part.column(2))
-                cosine = rows @ queries.T
-                row, query = np.nonzero((cosine >= least) & (cosine < _COPY)
-                                        & (part.column(1).to_numpy()[:, None] == query_labels))
-                cells = [nearest for nearest, _ in index.moves(rows)]
-                total = sum(beyond[query, cell[row]] for (_, beyond), cell in zip(moves, cells))
-                step = np.minimum(np.ceil(total / farthest * _STEPS), _STEPS).astype(int)
-                counts += np.bincount(query * (_STEPS + 1) + step, minlength=len(counts))
-        held = np.flatnonzero(counts)
-        yield pa.record_batch({"query": held // (_STEPS + 1), "step": held % (_STEPS + 1), "pairs": counts[held]})
-    return run
-
-
-def _unlike(rows: np.ndarray, labels: np.ndarray, least: float) -> np.ndarray:
-    """Places of up to ``TRIED_QUERIES`` rows, none of them a near duplicate of another, so that a large group
-    counts once."""
-    chosen = np.zeros(0, dtype=int)
-    for at in range(0, len(rows), 512):
-        some = np.arange(at, min(at + 512, len(rows)))
-        if len(chosen):
-            near = (rows[some] @ rows[chosen].T >= least) & (labels[some][:, None] == labels[chosen])
-            some = some[~near.any(axis=1)]
-        near = np.tril((rows[some] @ rows[some].T >= least) & (labels[some][:, None] == labels[some]), -1)
-        fresh = np.ones(len(some), dtype=bool)
-        for i in range(len(some)):
-            fresh[i] = not (near[i] & fresh).any()
-        chosen = np.concatenate((chosen, some[fresh]))
-        if len(chosen) >= TRIED_QUERIES:
-            break
-    return chosen[:TRIED_QUERIES]
-
-
-def _measured_reach(usable: DataFrame, index: MultiIndex, rows: np.ndarray, labels: np.ndarray, least: float,
-                    recall: float) -> float:
-    """How far (squared) vectors have to look to find the share ``recall`` of their partners on average. With too
-    few partners to measure by, it is as far as a partner can be."""
-    queries = _unlike(rows, labels, least)
-    shares, measured, at, lot = np.zeros(_STEPS + 1), 0, 0, MEASURED_QUERIES
-    while at < len(queries) and measured < MEASURED_QUERIES:
-        some = queries[at:at + lot]
-        found = (usable.mapInArrow(_partner_moves(index, rows[some], labels[some], least),
-                                   "query long, step long, pairs long")
-                 .groupBy("query", "step").agg(F.sum("pairs").alias("pairs")).toArrow())
-        query, step, pairs = (found[name].to_numpy() for name in ("query", "step", "pairs"))
-        partners = np.bincount(query, pairs, minlength=len(some))
-        shares += np.bincount(step, pairs / partners[query], minlength=_STEPS + 1)
-        measured += np.count_nonzero(partners)
-        at, lot = at + lot, 2 * lot
-    enough = measured >= MEASURED_QUERIES
-    step = int(np.searchsorted(np.cumsum(shares), recall * measured)) + 1 if enough else _STEPS
-    return min(step, _STEPS) / _STEPS * (2 - 2 * least)
+def _reach_for(index: MultiIndex, rows: np.ndarray, least: float, recall: float) -> float:
+    """How far (squared) vectors have to look to find the share ``recall`` of partners with the cosine ``least``."""
+    rows = rows[:MEASURED_PARTNERS]
+    aside = np.random.default_rng(1).permutation(rows)
+    aside = aside - (aside * rows).sum(axis=1, keepdims=True) * rows
+    length = np.sqrt((aside ** 2).sum(axis=1))
+    some = length > 1e-6  # not for copies
+    if not some.any():
+        return 2 - 2 * least
+    rows, aside = rows[some], aside[some] / length[some, None]
+    away = []
+    for at in range(0, len(rows), 1024):
+        part = slice(at, at + 1024)
+        partners = index.moves(least * rows[part] + (1 - least ** 2) ** 0.5 * aside[part])
+        away.append(sum(beyond[np.arange(len(beyond)), cell]
+                        for (_, beyond), (cell, _) in zip(index.moves(rows[part]), partners)))
+    return float(np.quantile(np.concatenate(away), recall, method="higher")) + 1e-12
 
 
 def _place(index: MultiIndex, reach: float | None):
@@ -160,7 +128,7 @@ def _place(index: MultiIndex, reach: float | None):
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
                 part = batch.slice(at, 1024)
-                rows = _matrix(part.column(2))
+                rows = _index_rows(part.column(3), index.length)
                 if reach is None:
                     yield pa.RecordBatch.from_arrays([*part.columns, pa.array(index.cells(rows))],
                                                      names=[*part.schema.names, "cell"])
@@ -187,11 +155,11 @@ def _verify(index: MultiIndex, reach: float, least: float):
             some = queries[at:at + 512]
             a, b = np.nonzero((rows[some] @ rows[members].T >= least) & (ids[some][:, None] != ids[members]))
             np.add.at(links, some[a], 1)
-            cells = index.cells(rows[some])[a]
+            cells = index.cells(_resized(rows[some], index.length))[a]
             away = cells != here
             if away.any():
                 if moves is None:
-                    moves = [beyond for _, beyond in index.moves(rows[members])]
+                    moves = [beyond for _, beyond in index.moves(_resized(rows[members], index.length))]
                 one, other = np.divmod(cells[away], len(index.books[1]))
                 member = b[away]
                 unseen = moves[1][member, other] > reach - moves[0][member, one]
@@ -220,44 +188,45 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.995)
     ``n_links`` (other vectors of the same label with a cosine of ``least`` or more), ``component_id`` (smallest id
     reachable over links) and ``kept`` (it is that one).
 
-    No pair below ``least`` is linked; of its other partners, a vector finds about the share ``recall`` on average. Vectors that are
-    null, zero, or hold null or non-finite components, vectors without a label or id, and vectors of another
-    length than most link with nothing.
+    Only vectors of equal length are compared. No pair below ``least`` is linked; of its other partners, a vector finds
+    about the share ``recall`` or more. Vectors that are null, empty, zero, or hold null or non-finite components, and
+    vectors without a label or id link with nothing.
     """
     spark = vectors.sparkSession
     all_ids = vectors.select("vec_id")
-    usable = vectors.select("vec_id", F.col("label").cast("long").alias("label"),
+    usable = vectors.select("vec_id", F.col("label").cast("long").alias("label"), F.size("embedding").alias("size"),
                             F.col("embedding").cast("array<double>").alias("embedding")).where(
-        "vec_id is not null and label is not null and size(embedding) > 1 and exists(embedding, x -> x != 0) and "
+        "vec_id is not null and label is not null and exists(embedding, x -> x != 0) and "
         "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-    sizes = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    alone = all_ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
+    sizes = usable.groupBy("size").count().withColumn("all", F.expr("sum(count) over ()")).orderBy(
+        F.desc("count"), "size").first()
     if not sizes:
-        return alone
-    usable = usable.where(F.size("embedding") == sizes["size"])
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRAINING_ROWS).toArrow()
-    rows = _matrix(sample["embedding"].combine_chunks())
-    index = MultiIndex(rows, int(np.clip((sizes["count"] / CELL_VECTORS) ** 0.5, 1, MOST_CENTROIDS)))
-
-    reach = _measured_reach(usable, index, rows, sample["label"].to_numpy(), least, recall)
-    kind = "vec_id long, label long, embedding array<double>, cell long"
+        return all_ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                              F.lit(True).alias("kept"))
+    sample = (usable.where(F.col("size") == sizes["size"]).orderBy(F.xxhash64("vec_id"), "vec_id")
+              .select("embedding").limit(TRAINING_ROWS).toArrow())
+    rows = _index_rows(sample["embedding"].combine_chunks(), max(sizes["size"], 2))
+    index = MultiIndex(rows, int(np.clip((sizes["all"] / CELL_VECTORS) ** 0.5, 1, max(len(rows) // CENTROID_ROWS, 1))))
+
+    reach = _reach_for(index, rows, least, recall)
+    kind = "vec_id long, label long, size int, embedding array<double>, cell long"
+    key = ["label", "size", "cell"]
     own = usable.mapInArrow(_place(index, None), kind)
-    blocks = own.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    blocks = own.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     asking = usable.mapInArrow(_place(index, reach), kind)
-    ask_blocks = asking.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("ask_blocks"))
-    cells = blocks.join(ask_blocks, ["label", "cell"])
+    ask_blocks = asking.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("ask_blocks"))
+    cells = blocks.join(ask_blocks, key)
 
     def dealt(df: DataFrame, asks: bool) -> DataFrame:
         """Every block of queries meets every block of the cell's vectors."""
         mine, other = ("ask_blocks", "blocks") if asks else ("blocks", "ask_blocks")
-        return (df.join(cells, ["label", "cell"])
+        return (df.join(cells, key)
                 .withColumn(mine, F.pmod(F.xxhash64("vec_id"), mine).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-                .select("label", "cell", "blocks", "ask_blocks", "vec_id", "embedding", F.lit(asks).alias("asks")))
+                .select(*key, "blocks", "ask_blocks", "vec_id", "embedding", F.lit(asks).alias("asks")))
 
     folder = new_work_dir(spark, "near_vectors")
-    (dealt(own, False).unionByName(dealt(asking, True)).groupBy("label", "cell", "blocks", "ask_blocks")
+    (dealt(own, False).unionByName(dealt(asking, True)).groupBy(*key, "blocks", "ask_blocks")
      .applyInArrow(_verify(index, reach, least), "vec_id long, links long, linked_to long").write.parquet(folder))
     links = spark.read.schema("vec_id long, links long, linked_to long").parquet(folder)
     components = connected_components(links.select("vec_id", "linked_to")).withColumnRenamed("node", "vec_id")
