@@ -42,27 +42,36 @@ _TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "bloc
 # Elements that enclose others and are closed by their own end tag.
 _CONTAINERS = _NOT_TEXT | _ARTICLE | {"form", "div", "section", "header", "ul", "ol", "table", "figure", "blockquote", "details",
                                       "span", "dl"}
-# Class, id or role names made up of these words alone mark an element as no part of the article.
+# A class, id or role name with one of these words marks an element as no part of the article, unless the name also has
+# words that are neither here nor in ``_PLAIN``.
 _MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
           "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead",
           "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notification", "pagination", "popup",
           "promo", "promoted", "recommended", "related", "replies", "responses", "search", "share", "sharing", "sidebar",
-          "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+          "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words for any part of a page.
+_PLAIN = {"area", "bar", "block", "box", "buttons", "container", "content", "form", "inner", "item", "items", "links", "list",
+          "main", "page", "panel", "post", "posts", "reader", "section", "site", "slot", "top", "unit", "user", "wrap", "wrapper"}
+# Where one of these begins, an element around it that is never closed has ended.
+_ARTICLE_STARTS = _ARTICLE | {"h1"}
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
 class _PageReader(HTMLParser):
     """Collects (text, is running text of an article, is in an article) per block."""
 
-    def __init__(self, kept: frozenset[int] = frozenset()) -> None:
-        """``kept``: containers, by number, that are read in spite of their names."""
+    def __init__(self, kept: frozenset[int] = frozenset(), unclosed: frozenset[int] = frozenset()) -> None:
+        """``kept``: containers, by number, that are read in spite of their names; ``unclosed``: skipped ones without
+        an end tag."""
         super().__init__(convert_charrefs=True)
         self.has_plain_article = False
         self.wrapped: list[frozenset[int]] = []  # the containers that keep an article element from being read
-        self._kept, self._count = kept, 0
+        self.unclosed: set[int] = set()
+        self._kept, self._known_unclosed, self._count = kept, unclosed, 0
         self._wraps: list[int] = []
         self.lines: list[tuple[str, bool, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []  # containers: tag, whether it is skipped, and whether by its name
+        # Containers: tag, whether it is skipped, whether by its name, and its number.
+        self._open: list[tuple[str, bool, bool, int]] = []
         self._skipped = self._articles = 0
         self._parts: list[str] = []
         self._block = ""
@@ -72,12 +81,15 @@ class _PageReader(HTMLParser):
             self.end_block(tag)
         elif tag == "br":
             self._parts.append(" ")
+        if tag in _ARTICLE_STARTS and self._known_unclosed:
+            while any(number in self._known_unclosed for *_, number in self._open):
+                self._close()
         if tag in _CONTAINERS:
             self._count += 1
             never = tag in _NOT_TEXT
             wraps = not never and self._count not in self._kept and (
                 tag == "form" or (tag == "header" and not self._articles) or self._is_marked(attrs))
-            self._open.append((tag, never or wraps, wraps))
+            self._open.append((tag, never or wraps, wraps, self._count))
             self._skipped += never or wraps
             if wraps:
                 self._wraps.append(self._count)
@@ -98,26 +110,39 @@ class _PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block("")
-        if any(tag == name for name, _, _ in self._open):
-            while self._close() != tag:
-                pass
+        if any(tag == name for name, *_ in self._open):
+            while self._open[-1][0] != tag:
+                self._leave_unclosed()
+            self._close()
 
     def handle_data(self, data: str) -> None:
         if not self._skipped:
             self._parts.append(data)
 
-    def _close(self) -> str:
-        tag, skipped, wraps = self._open.pop()
+    def end_page(self) -> None:
+        self.close()
+        self.end_block("")
+        while self._open:
+            self._leave_unclosed()
+
+    def _leave_unclosed(self) -> None:
+        _, skipped, _, number = self._open[-1]
+        if skipped:
+            self.unclosed.add(number)
+        self._close()
+
+    def _close(self) -> None:
+        tag, skipped, wraps, _ = self._open.pop()
         self._skipped -= skipped
         if wraps:
             self._wraps.pop()
         self._articles -= tag in _ARTICLE
-        return tag
 
     def _is_marked(self, attrs: list[tuple[str, str | None]]) -> bool:
         names = (_WORD.findall(one) for name, value in attrs if name in ("class", "id", "role") and value
                  for one in value.split())
-        return any(words and all(word.lower() in _MARKS or word.isdigit() for word in words) for words in names)
+        names = ({word.lower() for word in words if not word.isdigit()} for words in names)
+        return any(words & _MARKS and words <= _MARKS | _PLAIN for words in names)
 
     def end_block(self, following: str) -> None:
         text = " ".join("".join(self._parts).split())
@@ -126,11 +151,10 @@ class _PageReader(HTMLParser):
         self._parts, self._block = [], following
 
 
-def _read(html: str, kept: frozenset[int] = frozenset()) -> _PageReader:
-    reader = _PageReader(kept)
+def _read(html: str, kept: frozenset[int] = frozenset(), unclosed: frozenset[int] = frozenset()) -> _PageReader:
+    reader = _PageReader(kept, unclosed)
     reader.feed(html)
-    reader.close()
-    reader.end_block("")
+    reader.end_page()
     return reader
 
 
@@ -141,15 +165,19 @@ def _size(lines: list[tuple[str, bool, bool]], sure: bool) -> int:
 def page_lines(html: str) -> list[dict]:
     """A page's lines in order, without what the markup rules out; ``open`` ones may be template text.
 
+    A skipped element without an end tag ends where an article, a ``main`` element or a first heading begins.
     If all articles stand in elements that would be skipped, the least wrapped ones are read nevertheless. Should
     they hold less than the text around them, they may be teasers, and all of it is left open.
     """
-    reader = _read(html)
+    reader, unclosed = _read(html), frozenset()
+    if reader.unclosed:
+        unclosed = frozenset(reader.unclosed)
+        reader = _read(html, unclosed=unclosed)
     lines = reader.lines
     has_article = any(sure for _, sure, _ in lines)
     if reader.wrapped and not (has_article and reader.has_plain_article):
         fewest = min(map(len, reader.wrapped))
-        wider = _read(html, frozenset().union(*(w for w in reader.wrapped if len(w) == fewest))).lines
+        wider = _read(html, frozenset().union(*(w for w in reader.wrapped if len(w) == fewest)), unclosed).lines
         if _size(wider, True) - _size(lines, True) > _size(lines, has_article):
             lines, has_article = wider, True
         elif not has_article:

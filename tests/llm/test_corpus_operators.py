@@ -192,6 +192,23 @@ def test_articles_are_read_whatever_is_around_them(html):
     assert [line["text"] for line in page_lines("<body>%s<footer>foot</footer></body>" % html)] == ["Own words"]
 
 
+@pytest.mark.parametrize("name", [
+    "comment-list", "post-comments", "comments-section", "user-comments", "cookie-bar", "site-footer", "newsletter-signup",
+    "ad-container", "ad-slot", "related-posts", "share-buttons", "subscribe-box", "promo-box", "sponsored-content"])
+def test_named_parts_within_an_article_go(name):
+    html = '<article><h1>Title</h1><p>Own words</p><div class="x1 %s"><p>Not these</p></div><p>More words</p></article>' % name
+    assert [line["text"] for line in page_lines(html)] == ["Title", "Own words", "More words"]
+
+
+@pytest.mark.parametrize("html", [
+    '<body><nav><ul><li>Home</li></ul><article><p>Own words</p></article><footer>foot</footer></body>',
+    '<body><div><aside>Side<main><p>Own words</p></main></div><nav>menu</nav></body>',
+    '<body><nav><a>Home</a><article><p>Own words</p></article>',
+    '<body><aside><article><p>Teaser</p></article></aside><article><p>Own words</p></article></body>'])
+def test_unclosed_menus_end_where_the_article_begins(html):
+    assert [line["text"] for line in page_lines(html)] == ["Own words"]
+
+
 @pytest.mark.parametrize("lot", [5000, 3])
 def test_pages_are_compared_across_folders_and_beside_copies(spark, monkeypatch, lot):
     monkeypatch.setattr("keyledger.llm.extract.LOT_PAGES", lot)
@@ -211,9 +228,13 @@ def test_near_vectors_link_what_brute_force_links(spark):
     base = rnd.normal(size=(60, 16))
     rows = np.concatenate((base, base[:30] + rnd.normal(size=(30, 16)) * 0.05, base[:5]))
     data = [(i, [float(x) for x in v], i % 2 if i < 60 else (i - 60) % 30 % 2) for i, v in enumerate(rows)]
-    odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, data[0][1], None), (904, [None] * 16, 0)]
+    other_lengths = [(910, [1.0, 2.0, 3.0], 1), (911, [2.0, 4.0, 6.0], 1), (912, [5.0], 1), (913, [7.0], 1), (914, [-7.0], 1),
+                     (915, [1.0] * 40, 1), (916, [3.0] * 40, 1), (917, [1.0, 2.0], 1)]
+    odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, data[0][1], None), (904, [None] * 16, 0),
+           (905, [], 1)]
     got = {r["vec_id"]: r for r in near_vectors(spark.createDataFrame(
-        data + odd, "vec_id long, embedding array<float>, label int")).collect()}
+        data + odd + other_lengths, "vec_id long, embedding array<float>, label int")).collect()}
+    assert [got[i]["component_id"] for i in range(910, 918)] == [910, 910, 912, 912, 914, 915, 915, 917]
     unit = rows.astype(np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     labels = np.array([d[2] for d in data])
@@ -223,6 +244,10 @@ def test_near_vectors_link_what_brute_force_links(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _, _ in odd)
 
 
+def test_near_vectors_without_rows(spark):
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
 @pytest.mark.parametrize("pairs", [500, 40])
 def test_near_vectors_find_partners_beside_a_large_group_of_copies(spark, monkeypatch, pairs):
     monkeypatch.setattr("keyledger.llm.vectors.CELL_VECTORS", 20)
@@ -286,7 +311,7 @@ def test_links_count_for_both_sides_even_if_one_looks_too_close(spark, monkeypat
     rows = np.concatenate((base, 0.985 * base + (1 - 0.985 ** 2) ** 0.5 * aside))
     monkeypatch.setattr(vectors, "CELL_VECTORS", 8)
     # a reach that misses many partners from one side
-    monkeypatch.setattr(vectors, "_measured_reach", lambda *_: 0.002)
+    monkeypatch.setattr(vectors, "_reach_for", lambda *_: 0.002)
     got = vectors.near_vectors(spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)],
                                                      "vec_id long, embedding array<double>, label int")).collect()
     links = {r["vec_id"]: r["n_links"] for r in got}
