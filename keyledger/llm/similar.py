@@ -9,9 +9,9 @@ their MinHash values a few at a time and are dropped once the posterior probabil
 threshold is negligible; the rest are verified on their whole shingle sets.
 
 Dissimilar documents that share a template can be chained into a coarse group that grows with the corpus. A
-group too large for one task is therefore divided first: its documents meet only those of the same band, and
+group of more than a few blocks is therefore divided first: its documents meet only those of the same band, and
 only pairs that survive the comparison of MinHash values hold a group together. What is still large consists
-of near copies; it is cut into blocks of bounded size, and every pair of blocks is a task of its own. Pairs
+of near copies. Groups are cut into blocks of bounded size, and every pair of blocks is a task of its own. Pairs
 never leave a task: it returns one row per document, with the number of its links and one link to the
 smallest document it is connected to.
 """
@@ -41,6 +41,9 @@ _COMPARED_AT_ONCE = 16
 # A block holds about so many documents and shingles at most (one document at least).
 BLOCK_DOCUMENTS = 1024
 BLOCK_SHINGLES = 1 << 19
+# A group of up to so many blocks is compared whole: its documents are sent to so many tasks at most, which costs less than
+# the joins that divide it.
+WHOLE_BLOCKS = 8
 # Where only MinHash values are compared, a block holds about so many documents.
 BAND_DOCUMENTS = 8192
 
@@ -269,10 +272,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     (coarse.join(classes, coarse["node"] == classes["class_id"]).select("class_id", "component", "copies", "size")
      .write.parquet(folder + "/members"))
     members = spark.read.schema("class_id long, component long, copies long, size long").parquet(folder + "/members")
-    large = members.join(_blocks(members).where("blocks > 1"), "component")
+    large = members.join(_blocks(members).where(F.col("blocks") > WHOLE_BLOCKS), "component")
     if not large.isEmpty():
         divided = _divided(texts, bands, large.select("class_id"), threshold)
-        members = members.join(_blocks(members).where("blocks = 1"), "component").drop("blocks").unionByName(
+        members = members.join(_blocks(members).where(F.col("blocks") <= WHOLE_BLOCKS), "component").drop("blocks").unionByName(
             members.drop("component").join(divided.withColumnRenamed("node", "class_id"), "class_id"))
     placed = (members.join(_blocks(members), "component")
               .withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int")))

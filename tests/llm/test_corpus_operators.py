@@ -110,6 +110,7 @@ def test_documents_that_share_a_template_are_not_compared_as_one_group(spark, mo
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
     monkeypatch.setattr(similar, "BLOCK_DOCUMENTS", 16)
     monkeypatch.setattr(similar, "BAND_DOCUMENTS", 25)
+    monkeypatch.setattr(similar, "WHOLE_BLOCKS", 1)
     compared = spark.sparkContext.accumulator(0)
     verify = similar._verify
 
