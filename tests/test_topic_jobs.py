@@ -270,3 +270,11 @@ def test_a_publishing_stream_fails_on_a_lost_row(spark, data_dir, monkeypatch):
     monkeypatch.setattr(publish, "published_rows", lambda *args: whole(*args).where("row_no != 5"))
     with pytest.raises(PublishMismatchError, match="1 of"):
         jobs.publish_stream(spark, data_dir + "/sf0.001")
+
+
+def test_publish_stream_reads_a_table_of_several_files(spark, work):
+    rows = [(n, "user %d" % (n % 3), "name %d" % n) for n in range(20)]
+    spark.createDataFrame(rows, schemas.PUBLISH_ROWS).repartition(3).write.parquet(work + "/publish_rows.parquet")
+    spark.createDataFrame([("user", 0, 41, dt.datetime(2026, 3, 1), None, None)], schemas.RAW).write.parquet(work + "/topic_log.parquet")
+    got = {r["row_no"]: (bytes(r["key"]), bytes(r["value"])) for r in jobs.publish_stream(spark, work).collect()}
+    assert got == {n: (i.encode(), javaser.encode_user(i, name, jobs.USER_CLASS, jobs.USER_UID)) for n, i, name in rows}
