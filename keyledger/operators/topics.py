@@ -9,13 +9,14 @@ from keyledger.functions.murmur import producer_partition
 from keyledger.functions.protobuf import encode_message, has_half_character
 from keyledger.operators.ordered import numbered
 from keyledger.operators.records import with_status
-from keyledger.operators.sizing import broadcast_if_small
+from keyledger.operators.sizing import broadcast_if_small, parts
 from keyledger.sources.topics import RAW_COLUMNS
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """Every record once, however often it was delivered."""
-    return raw.dropDuplicates(["topic", "partition", "offset"])
+    """Every record once, however often it was delivered. Larger topics are sorted in more parts, not in larger ones."""
+    place = ["topic", "partition", "offset"]
+    return raw.repartition(parts(raw), *place).dropDuplicates(place)
 
 
 def repartition_topic(raw: DataFrame, partitions: int) -> DataFrame:

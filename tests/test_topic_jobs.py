@@ -11,7 +11,7 @@ import pytest
 
 from keyledger import schemas
 from keyledger.functions import javaser
-from keyledger.operators import ordered
+from keyledger.operators import ordered, sizing, topics
 from keyledger.plans import jobs
 from tests import brute
 from tests.conftest import normalize
@@ -278,3 +278,11 @@ def test_publish_stream_reads_a_table_of_several_files(spark, work):
     spark.createDataFrame([("user", 0, 41, dt.datetime(2026, 3, 1), None, None)], schemas.RAW).write.parquet(work + "/topic_log.parquet")
     got = {r["row_no"]: (bytes(r["key"]), bytes(r["value"])) for r in jobs.publish_stream(spark, work).collect()}
     assert got == {n: (i.encode(), javaser.encode_user(i, name, jobs.USER_CLASS, jobs.USER_UID)) for n, i, name in rows}
+
+
+def test_larger_topics_are_sorted_in_more_parts(spark, case, monkeypatch):
+    monkeypatch.setattr(sizing, "PART_BYTES", 20_000)
+    log = jobs.topic_log(spark, case[0])
+    found = topics.distinct_records(log)
+    assert found.rdd.getNumPartitions() == sizing.parts(log) > 10
+    assert found.count() == len(once(r for r in brute.rows(case[0], "topic_log") if r["topic"] == "user"))
