@@ -1,8 +1,8 @@
 """Finds mentions of software and content licenses in texts, with built-in Spark expressions only.
 
-A rule is a regular expression over the lower-case words of a text (single spaces between them), with a keyword that
-must be among the words before the expression is tried; texts without any of a few telling strings (``SIGNALS``) are
-passed over. Rules are ordered: of two detections that overlap, one that lies within the other goes, else the one whose
+A rule is a regular expression over the lower-case words of a text (single spaces between them). Every match of it holds
+a word that begins with the rule's keyword, and the signal of the rule's shape, if that has one (``SIGNALS``). So rules are
+tried only in texts with both, and no match is lost. Rules are ordered: of two detections that overlap, one that lies within the other goes, else the one whose
 rule comes later.
 """
 
@@ -43,7 +43,8 @@ SENTENCES = [
 NAMES = [
     ("mit", "mit", "mit"), ("mit", "expat", "expat"), ("mit-0", "mit", "mit no attribution"), ("x11", "x11", "x11"),
     ("isc", "isc", "isc"), ("zlib", "zlib", "zlib(?: libpng)?"), ("libpng", "libpng", "libpng"), ("curl", "curl", "curl"),
-    ("bsd", "bsd", "bsd"), ("bsd-2-clause", "bsd", "(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd", "bsd", "bsd"), ("bsd-2-clause", "bsd", "(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-2-clause", "freebsd", "freebsd"),
     ("bsd-3-clause", "bsd", "(?:(?:new|modified|revised) bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", "(?:original bsd|bsd 4 clause|4 clause bsd)"), ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)"),
     ("apache", "apache", "apache(?: software)?"), ("apache-1.1", "apache", "apache(?: software)?(?: license)?(?: v(?:ersion)?)? ?1 1"),
@@ -88,27 +89,26 @@ NAMES += [("cc-%s%s" % (short, "-" + version if version else ""), keyword,
           for keyword, name in [("cc", "cc " + short.replace("-", " ")),
                                 ("attribution", "(?:creative commons )?%s(?: (?:international|unported))?" % long)]]
 
-# What surrounds a name, strongest first, and how sure it makes that the text states a license.
+# Expressions that a text must match for a name in one of the ``SHAPES`` to be in it.
+_OFFERED = "(?:licen[sc]ed|released|distributed|published|available|provided|covered|governed) (?:under|by) "
+SIGNALS = {"offered": " " + _OFFERED, "license": " licen[sc]e"}
+# What surrounds a name, strongest first, how sure it makes that the text states a license, and its signal.
 SHAPES = [
-    ("(?:licen[sc]ed|released|distributed|published|available|provided|covered|governed) (?:under|by) (?:the )?"
-     "(?:terms of (?:the )?)?(?:a )?%s(?: (?:public )?licen[sc]e)?", 0.9),
-    ("%s (?:public )?licen[sc]e", 0.7),
-    ("licen[sc]e (?:is )?(?:the )?%s", 0.6),
+    (_OFFERED + "(?:the )?(?:terms of (?:the )?)?(?:a )?%s(?: (?:public )?licen[sc]e)?", 0.9, "offered"),
+    ("%s (?:public )?licen[sc]e", 0.7, "license"),
+    ("licen[sc]e (?:is )?(?:the )?%s", 0.6, "license"),
 ]
 # A name with its version needs nothing around it.
 VERSIONED = 0.6
 
-# Rules are tried only where a text holds one of these; most texts do not and are not taken apart.
-SIGNALS = ["licen", "gpl", "cc by", "hereby", "reserved", "public domain", "confidential"]
-
 
 def rules() -> list[dict]:
     """All rules in their order."""
-    every = [(label, keyword, words, 0.95) for label, keyword, words in SENTENCES]
-    every += [(label, keyword, shape % name, sure) for shape, sure in SHAPES for label, keyword, name in NAMES]
-    every += [(label, keyword, name, VERSIONED) for label, keyword, name in NAMES if re.search("\\d\\.\\d$", label)]
-    return [{"no": no, "label": label, "keyword": keyword, "pattern": _over_numbered_words(words), "doubt": 1 - sure}
-            for no, (label, keyword, words, sure) in enumerate(every)]
+    every = [(label, keyword, words, 0.95, None) for label, keyword, words in SENTENCES]
+    every += [(label, keyword, shape % name, sure, signal) for shape, sure, signal in SHAPES for label, keyword, name in NAMES]
+    every += [(label, keyword, name, VERSIONED, None) for label, keyword, name in NAMES if re.search("\\d\\.\\d$", label)]
+    return [{"no": no, "label": label, "keyword": keyword, "pattern": _over_numbered_words(words), "doubt": 1 - sure,
+             "signal": signal} for no, (label, keyword, words, sure, signal) in enumerate(every)]
 
 
 def _over_numbered_words(words: str) -> str:
@@ -124,17 +124,22 @@ def _count(text: Column, character: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(character), F.lit("")))
 
 
-def _detections(found: Column, numbered: Column) -> Column:
-    """Places of all rules whose keyword is in ``found``, ordered by start, then the longest, then by rule."""
-    known = F.from_json(F.lit(json.dumps(rules())),
-                        "array<struct<no int, label string, keyword string, pattern string, doubt double>>")
+def _fitting(found: Column, signals: Column) -> Column:
+    """The rules whose keyword is in ``found`` and whose signal, if any, is in ``signals``."""
+    known = F.from_json(F.lit(json.dumps(rules())), "array<struct<no int, label string, keyword string, pattern string, "
+                                                    "doubt double, signal string>>")
+    return F.filter(known, lambda r: F.array_contains(found, r["keyword"]) & (
+        r["signal"].isNull() | F.array_contains(signals, r["signal"])))
+
 
+def _detections(fitting: Column, numbered: Column) -> Column:
+    """Places of the ``fitting`` rules, ordered by start, then the longest, then by rule."""
     def places(rule: Column) -> Column:
         return F.transform(F.regexp_extract_all(numbered, rule["pattern"], F.lit(0)), lambda match: F.struct(
             _first_word(match).alias("start"), (-_first_word(match) - _count(match, ":")).alias("minus_end"),
             rule["no"].alias("no"), rule["label"].alias("label"), rule["doubt"].alias("doubt")))
 
-    return F.array_sort(F.flatten(F.transform(F.filter(known, lambda r: F.array_contains(found, r["keyword"])), places)))
+    return F.array_sort(F.flatten(F.transform(fitting, places)))
 
 
 def _resolved(detections: Column) -> Column:
@@ -178,10 +183,8 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     capitals = "".join(map(chr, range(65, 91)))
     words = F.trim(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
-    telling = F.lit(False)
-    for signal in SIGNALS:
-        telling = telling | F.contains(c("lower"), F.lit(signal))
     keywords = F.lit(sorted({r["keyword"] for r in rules()} | {"license"}))
+    signals = F.array_compact(F.array(*[F.when(F.rlike(c("lower"), F.lit(words)), name) for name, words in SIGNALS.items()]))
     numbered = F.concat(F.array_join(F.transform(
         c("words"), lambda word, i: F.concat(F.lit(" "), i.cast("string"), F.lit(":"), word)), ""), F.lit(" "))
     base = _over_numbered_words("(?:%s)" % "|".join(PHRASES))
@@ -189,12 +192,15 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     none = F.array().cast("array<string>")
     steps = [
         {"text": words},
-        {"lower": F.lower(c("text"))},  # more than ASCII letters, which only lets a few texts more through
-        {"words": F.when(telling, F.split(F.translate(c("text"), capitals, capitals.lower()), " "))},
-        {"found": F.array_intersect(c("words"), keywords)},
-        {"numbered": F.when(F.size(c("found")) > 0, numbered)},
+        # lower-cases more than ASCII letters, which only lets a few rules more be tried
+        {"lower": F.concat(F.lit(" "), F.lower(c("text")), F.lit(" "))},
+        {"found": F.filter(keywords, lambda keyword: F.contains(c("lower"), F.concat(F.lit(" "), keyword)))},
+        {"fitting": F.when(F.size(c("found")) > 0, _fitting(c("found"), signals))},
+        {"words": F.when((F.size(c("fitting")) > 0) | F.array_contains(c("found"), "license"),
+                         F.split(F.translate(c("text"), capitals, capitals.lower()), " "))},
+        {"numbered": F.when(c("words").isNotNull(), numbered)},
         {"base": F.when(F.array_contains(c("found"), "license"), F.regexp_extract_all(c("numbered"), F.lit(base), F.lit(0))),
-         "rules": _resolved(_detections(c("found"), c("numbered")))},
+         "rules": _resolved(_detections(c("fitting"), c("numbered")))},
         {"starts": F.transform(c("base"), _first_word),
          "phrases": F.coalesce(F.array_sort(F.array_distinct(F.transform(
              c("base"), lambda m: names[F.regexp_replace(F.ltrim(m), "\\d+:", "")]))), none)},

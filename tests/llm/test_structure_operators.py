@@ -161,6 +161,14 @@ def test_longer_and_earlier_rules_decide_overlaps(spark):
     assert all((r["score"] > 0.5) == bool(r["labels"]) and r["score"] < 1 for r in got)
 
 
+def test_rules_are_tried_in_every_text_they_can_match(spark):
+    cases = {"Apache 2.0": {"apache-2.0"}, "Released under MIT.": {"mit"}, "lgpl2.1, GPL2": {"lgpl-2.1", "gpl-2.0"},
+             "FreeBSD license": {"bsd-2-clause"}, "published by Apache2": {"apache-2.0"}, "we submit a permit": set(),
+             "Redistribution and use in source and binary forms, with or without modification": {"bsd"},
+             "has waived all copyright and related or neighboring rights": {"cc0-1.0"}}
+    assert [set(r["labels"]) for r in found_licenses(spark, cases)] == list(cases.values())
+
+
 def test_rules_are_many_and_distinct():
     every = rules()
     assert len(every) > 300 and SIGNALS
