@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import chain, compress
 
 import numpy as np
@@ -43,9 +43,14 @@ class RememberedWords:
 
     def ids(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts that are split into words, one after another, and each text's bounds in them."""
+        ids, ends = self.ids_of_words(chain.from_iterable(texts))
+        return ids, ends[np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))]
+
+    def ids_of_words(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of words, one after another, and each word's bounds in them."""
         if len(self._words) > self._most:
             self._forget_rare()
-        numbers = np.fromiter(map(self._words.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
+        numbers = np.fromiter(map(self._words.__getitem__, words), dtype=np.int64)
         if self._words.new:
             ids, bounds = self._encode(self._words.new)
             self._words.new = []
@@ -54,8 +59,7 @@ class RememberedWords:
         uses = np.bincount(numbers, minlength=len(self._words))
         uses[:len(self._uses)] += self._uses
         self._uses = uses
-        ids, ends = gather(self._ids, self._bounds, numbers)
-        return ids, ends[np.concatenate(([0], np.cumsum([len(t) for t in texts], dtype=np.int64)))]
+        return gather(self._ids, self._bounds, numbers)
 
     def _forget_rare(self) -> None:
         least = 2

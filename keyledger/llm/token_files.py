@@ -18,26 +18,42 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.llm.files import new_file, reading, writing
-from keyledger.llm.remembered import RememberedWords
+from keyledger.llm.remembered import RememberedWords, gather
 from keyledger.llm.simple8b import BLOCK, pack, unpack
+from keyledger.llm.words import text_slices
 
 MAGIC = b"S8BIDS01"
 # A word of its own that is coded as one id; texts that hold it are coded without the memory of words.
 _MARK = "\0"
+# The library is quickest on texts of about so many words.
+_WORDS_AT_ONCE = 100
 _IDS_AT_ONCE = BLOCK * 256
+_TEXT_AT_ONCE = 2 << 20
+_LETTERS = np.isin(np.arange(256), np.frombuffer(ascii_letters.encode(), dtype=np.uint8))
+
+
+def _bytes(text: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text column without nulls, and the offsets of its rows in them."""
+    _, offsets, data = text.buffers()
+    return (np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8),
+            np.frombuffer(offsets, dtype=np.int32)[text.offset:text.offset + len(text) + 1])
 
 
 class WordTokenizer:
-    """Encodes texts with the tokenizers library, each distinct word once.
+    """Encodes texts with the tokenizers library, but each distinct word once, and words that differ only in case or in the
+    punctuation after them from the same parts.
 
-    For tokenizers that drop white space and never join words across it.
+    For tokenizers that drop white space and case, and never join words across white space or letters with the
+    punctuation after them.
     """
 
     def __init__(self, definition: str):
@@ -45,28 +61,57 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_str(definition)
-        self._mark = self._encode(_MARK)
-        if len(self._mark) != 1 or self._encode("a b\nc") != [i for w in "abc" for i in self._encode(w)]:
+        self._mark = self._encode([_MARK])
+        if len(self._mark) != 1 or self._encode(["a b\nc"]) != self._encode(["a", "b", "c"]):
             raise ValueError("this tokenizer does not code words one by one")
+        ends = [*punctuation, punctuation]
+        if self._encode(["The" + end for end in ends]) != self._encode([part for end in ends for part in ("the", end)]):
+            raise ValueError("this tokenizer does not code words apart from their case and the punctuation after them")
+        # These are found as they are written, also within a word.
+        self._added = [t.content.encode().lower().decode() for t in self._library.get_added_tokens_decoder().values()]
         self._remembered = RememberedWords(self._encode_words)
 
-    def _encode(self, text: str) -> list[int]:
-        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _encode(self, texts: list[str]) -> list[int]:
+        return [i for coded in self._library.encode_batch_fast(texts, add_special_tokens=False) for i in coded.ids]
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and each text's bounds in them. Null reads as empty."""
-        return self._remembered.ids([text.replace("\n", " ").split(" ") if text else [] for text in texts])
+        split = pc.split_pattern(pc.replace_substring(texts.cast(pa.string()).fill_null(""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        parts = self._parts(words.dictionary).dictionary_encode()
+        ids, bounds = self._remembered.ids_of_words(parts.dictionary.to_numpy(zero_copy_only=False))
+        ids, bounds = gather(ids, bounds, parts.indices.to_numpy())
+        ids, bounds = gather(ids, bounds[::2], words.indices.to_numpy())
+        return ids, bounds[np.concatenate(([0], np.cumsum(split.value_lengths().to_numpy(), dtype=np.int64)))]
+
+    def _parts(self, words: pa.StringArray) -> pa.StringArray:
+        """Two parts for each word: the punctuation at its end, if a letter stands before it, and what stands before that.
+        ASCII parts are in lower case."""
+        data, offsets = _bytes(words)
+        ends = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words, characters=punctuation)).to_numpy()
+        # Letters up to U+00FF only: others may turn into a letter and a mark, which belongs to the punctuation.
+        last, before = data[np.maximum(ends - 1, 0)], data[np.maximum(ends - 2, 0)]
+        letter = _LETTERS[last] | (before == 0xC3) & (last >= 0x80) & (last != 0x97) & (last != 0xB7)
+        lower = pc.ascii_lower(words)
+        whole = ~letter | (ends == offsets[:-1])
+        for token in self._added:
+            whole |= pc.match_substring(lower, token).to_numpy(zero_copy_only=False)
+        cuts = np.append(np.column_stack((offsets[:-1], np.where(whole, offsets[1:], ends))).ravel(), offsets[-1])
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts.astype(np.int32)), words.buffers()[2])
+        # Marks may join letters of one case only, so words that are not ASCII keep theirs.
+        return pc.if_else(pc.and_(pc.string_is_ascii(parts), np.repeat(~whole, 2)), pc.ascii_lower(parts), parts)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = [w if _MARK not in w else "" for w in words]
-        ids = np.array(self._encode((" %s " % _MARK).join([*plain, ""])), dtype=np.int64)
+        ids = np.array(self._encode([(" %s " % _MARK).join([*plain[at:at + _WORDS_AT_ONCE], ""])
+                                     for at in range(0, len(plain), _WORDS_AT_ONCE)]), dtype=np.int64)
         marks = np.flatnonzero(ids == self._mark[0])
         ids, bounds = np.delete(ids, marks), np.concatenate(([0], marks - np.arange(len(marks))))
         odd = [i for i, w in enumerate(words) if _MARK in w]
         if odd:
             parts = np.split(ids, bounds[1:-1])
             for i in odd:
-                parts[i] = np.array(self._encode(words[i]), dtype=np.int64)
+                parts[i] = np.array(self._encode([words[i]]), dtype=np.int64)
             ids, bounds = np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
         return ids, bounds
 
@@ -121,7 +166,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     definition = Path(tokenizer_file).read_text()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256))
+        batches = (b.slice(at, end - at) for b in batches for at, end, _, _ in text_slices(b.column(1), _TEXT_AT_ONCE))
         first = next(batches, None)
         if first is None:
             return
@@ -129,7 +174,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         with writing(path) as out:
             writer = _Writer(out)
             for batch in chain([first], batches):
-                ids, bounds = tokenizer.encode(batch.column(1).to_pylist())
+                ids, bounds = tokenizer.encode(batch.column(1))
                 writer.add(batch.column(0).to_numpy(), np.insert(ids, bounds[1:], end_id),
                            bounds + np.arange(len(bounds)))
             writer.close()

@@ -4,8 +4,10 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from keyledger.llm.quality import fit_quality, is_held_out, score_quality
 from keyledger.llm.repeats import cut_repeated_passages
 from keyledger.llm.similar import keep_one_of_each_group, similar_documents
 from keyledger.llm.simple8b import BLOCK, pack, unpack
-from keyledger.llm.token_files import read_token_files, write_token_files
+from keyledger.llm.token_files import WordTokenizer, read_token_files, write_token_files
 from keyledger.llm.vectors import near_vectors
 from keyledger.session import new_work_dir
 
@@ -149,6 +151,28 @@ def test_token_files_give_back_the_ids(spark, docs):
         start += len(ids)
 
 
+def test_words_in_parts_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    # made up for the test: marks that join letters of one case only, letters that turn into two, contractions, tokens
+    pieces = [*"aHhJTwİıßΣςÉé×÷ªµ中١9", "\u0331", "\u0301", "\u0307", "\u030c", "\0", "\x85", "\u2028", "\u00a0", "\t", "\r", "\v", "\x1c",
+              "\n", *"   ", *".,!'*$<>|_", "'s", "'RE", "'t", "The", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"]
+    rnd = random.Random(3)
+    rows = [None, "", " ", *("".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 12))) for _ in range(20000))]
+    ids, bounds = WordTokenizer(definition).encode(pa.array(["left out", *rows])[1:])
+    library = Tokenizer.from_str(definition).encode_batch_fast([t or "" for t in rows], add_special_tokens=False)
+    assert [t for t, a, b, e in zip(rows, bounds, bounds[1:], library) if ids[a:b].tolist() != e.ids] == []
+
+
+def test_words_are_coded_once_whatever_their_case_and_punctuation(monkeypatch):
+    coded = []
+    encode = WordTokenizer._encode_words
+    monkeypatch.setattr(WordTokenizer, "_encode_words", lambda self, words: coded.extend(words) or encode(self, words))
+    tokenizer = WordTokenizer(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    tokenizer.encode(pa.array(["Plain plain, plain. PLAIN!", "plain plain... Plain,"]))
+    assert sorted(coded) == ["", "!", ",", ".", "...", "plain"]
+
+
 @pytest.mark.parametrize("most", [1, 2, 1000, 2 ** 62, 2 ** 64 - 1])
 def test_simple8b_round_trip(most):
     values = np.random.default_rng(1).integers(0, most, BLOCK * 2 + 77, dtype=np.uint64, endpoint=True)
