@@ -46,6 +46,9 @@ BLOCK_SHINGLES = 1 << 19
 WHOLE_BLOCKS = 8
 # Where only MinHash values are compared, a block holds about so many documents.
 BAND_DOCUMENTS = 8192
+# Texts are looked up in a bitmap of so many bits before they are shuffled. 4 MB: of the texts that aren't needed, 3% pass if
+# a million are.
+FILTER_BITS = 1 << 25
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,9 +184,21 @@ def _connect(threshold: float):
     return run
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose ``doc_id`` is no ``class_id`` of ``wanted``, and with all others. Few documents
+    are compared at all, so the join that follows has far less to shuffle."""
+    place = F.pmod(F.xxhash64("class_id"), F.lit(FILTER_BITS))
+    bitmap = (wanted.select(place.alias("place")).groupBy(F.expr("place div 64").alias("row"))
+              .agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")))
+    at = F.pmod(F.xxhash64(texts["doc_id"]), F.lit(FILTER_BITS))
+    held = F.getbit(bitmap["bits"], (at % 64).cast("int")) == 1
+    return texts.join(F.broadcast(bitmap), (F.floor(at / 64) == bitmap["row"]) & held, "left_semi")
+
+
 def _divided(texts: DataFrame, bands: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
     """``node``, ``component``: the groups that the documents ``large`` (``class_id``) form when only pairs that may
     reach the threshold hold them together. Documents without such a pair are left out."""
+    texts = _likely(texts, large)
     values = (texts.join(large, texts["doc_id"] == large["class_id"]).select("doc_id", "text").dropDuplicates(["doc_id"])
               .mapInArrow(_values, "doc_id long, values binary").withColumnRenamed("doc_id", "class_id"))
     held = bands.join(large, "class_id")
@@ -280,6 +295,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     placed = (members.join(_blocks(members), "component")
               .withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int")))
     # Ids of equal rows: any one of the texts will do.
+    texts = _likely(texts, members)
     sets = (texts.join(placed, texts["doc_id"] == placed["class_id"]).dropDuplicates(["doc_id"])
             .select("doc_id", "text", "component", "copies", "block", "blocks")
             .mapInArrow(_sets, "doc_id long, shingles array<long>, component long, copies long, block int, blocks int"))

@@ -130,6 +130,15 @@ def test_documents_that_share_a_template_are_not_compared_as_one_group(spark, mo
     assert 0 < compared.value < 20_000
 
 
+@pytest.mark.parametrize("bits", [1 << 25, 256])
+def test_texts_that_are_not_compared_are_left_out_before_the_shuffle(spark, monkeypatch, bits):
+    monkeypatch.setattr(similar, "FILTER_BITS", bits)
+    docs = spark.range(-500, 1500).selectExpr("id as doc_id", "'text ' || id as text")
+    wanted = spark.range(-500, 1500, 40).selectExpr("id as class_id")
+    got = {r["doc_id"] for r in similar._likely(docs, wanted).collect()}
+    assert {*range(-500, 1500, 40)} <= got and len(got) < (60 if bits > 256 else 600)
+
+
 def test_piece_ids_are_those_of_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
